@@ -130,3 +130,50 @@ def mark_excluded(providers: DataFrame, exclusions: DataFrame) -> DataFrame:
     j = conform_providers(providers).join(ids, F.col("npi") == F.col("_x_npi"), "left")
     marked = F.coalesce(F.col("is_excluded"), F.lit(False)) | F.col("_x_npi").isNotNull()
     return j.select(*[marked.alias(c) if c == "is_excluded" else F.col(c) for c in schemas.PROVIDER_COLUMNS])
+
+
+# Reference SQL (DuckDB) for the provider operators.
+
+MARK_EXCLUDED_SQL = """
+SELECT npi,
+       is_excluded OR npi IN (SELECT npi FROM exclusion_list WHERE npi IS NOT NULL AND npi <> '0') AS is_excluded
+FROM providers
+"""
+
+ENRICHMENT_QUEUE_SQL = """
+SELECT p.npi, COALESCE(fc.c, 0) AS flag_count
+FROM providers p
+LEFT JOIN (SELECT npi, COUNT(*) AS c FROM risk_flags WHERE npi IS NOT NULL GROUP BY 1) fc ON fc.npi = p.npi
+WHERE p.auth_official_name IS NULL
+ORDER BY flag_count DESC, p.npi
+LIMIT 100
+"""
+
+
+def upsert_providers_sql(as_of: str) -> str:
+    return f"""
+WITH e AS (SELECT DISTINCT npi, name, specialty, city, state, postalcode, orgtype FROM entity_extract)
+SELECT COALESCE(p.npi, e.npi) AS npi,
+       CASE WHEN e.npi IS NOT NULL THEN e.name ELSE p.name END AS name,
+       CASE WHEN e.npi IS NOT NULL THEN e.specialty ELSE p.taxonomy_desc END AS taxonomy_desc,
+       CASE WHEN e.npi IS NOT NULL THEN e.orgtype ELSE p.org_type END AS org_type,
+       CASE WHEN e.npi IS NOT NULL THEN e.city ELSE p.city END AS city,
+       CASE WHEN e.npi IS NOT NULL THEN e.state ELSE p.state END AS state,
+       CASE WHEN e.npi IS NOT NULL THEN e.postalcode ELSE p.postal_code END AS postal_code,
+       CASE WHEN p.npi IS NULL THEN false ELSE p.is_excluded END AS is_excluded,
+       CASE WHEN p.npi IS NULL THEN 0.0 ELSE p.risk_score END AS risk_score,
+       p.auth_official_name,
+       CASE WHEN p.npi IS NULL THEN TIMESTAMP '{as_of}' ELSE p.last_updated END AS last_updated
+FROM providers p FULL OUTER JOIN e ON p.npi = e.npi
+"""
+
+
+def backfill_providers_sql(as_of: str) -> str:
+    return f"""
+SELECT npi, name, taxonomy_desc, is_excluded, risk_score, last_updated FROM providers
+UNION ALL
+SELECT DISTINCT billing_provider_npi_num, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), false, 0.0,
+       TIMESTAMP '{as_of}'
+FROM payments
+WHERE billing_provider_npi_num IS NOT NULL AND billing_provider_npi_num NOT IN (SELECT npi FROM providers)
+"""

@@ -160,3 +160,15 @@ def cohort_entities(cohort: DataFrame, registry: DataFrame) -> DataFrame:
     return flat.select(
         "npi", "name", F.col("taxonomy_desc").alias("specialty"), "city", "state", "postal_code", "org_type"
     )
+
+
+REGISTRY_QUARANTINE_SQL = """
+SELECT npi, cause FROM (
+  SELECT npi,
+         CASE WHEN payload IS NULL THEN 'null_payload'
+              WHEN NOT json_valid(payload) THEN 'unparseable'
+              WHEN json_type(payload, '$.results') IS DISTINCT FROM 'ARRAY'
+                   OR json_array_length(payload, '$.results') = 0 THEN 'no_results' END AS cause
+  FROM registry)
+WHERE cause IS NOT NULL
+"""

@@ -427,3 +427,13 @@ SELECT billing_npi AS npi, '{DENSITY}' AS flag_type,
 FROM spend
 WHERE unique_beneficiaries > 0 AND CAST(total_claims AS DOUBLE) / unique_beneficiaries > 20 AND total_paid > 10000
 """
+
+
+def screen_all_sql(as_of: str) -> str:
+    """Reference SQL for :func:`screen_all` with run time ``as_of`` (ISO text)."""
+    parts = [
+        PRICE_OUTLIERS_SQL, CONCENTRATION_FLAGS_SQL, NEW_ENTRANTS_SQL,
+        VOLUME_OUTLIERS_SQL, PERCENTILE_OUTLIERS_SQL, CLAIM_DENSITY_SQL,
+    ]
+    union = "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)
+    return f"SELECT npi, flag_type, flag_score, reason, TIMESTAMP '{as_of}' AS detected_at FROM ({union})"

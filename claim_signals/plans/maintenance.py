@@ -120,3 +120,11 @@ def run_screening(payments: DataFrame, providers: DataFrame, scope_zips: DataFra
     model_flags = ml_screening(spend, marked, as_of, bench, params)
     flags = _snapshot(rule_flags.unionByName(model_flags.select(*schemas.FLAG_COLUMNS)), f"{out_dir}/flags")
     return ScreeningRun(spend, exclusions, marked, bench, flags)
+
+
+REFRESH_EXCLUSIONS_SQL = """
+SELECT (SELECT COUNT(*) FROM exclusion_list) AS listed_rows,
+       (SELECT COUNT(*) FROM providers
+        WHERE is_excluded OR npi IN (SELECT npi FROM exclusion_list WHERE npi IS NOT NULL AND npi <> '0'))
+         AS excluded_providers
+"""

@@ -108,3 +108,16 @@ def outlier_study(spend: DataFrame, providers: DataFrame, registry_docs: DataFra
         .join(peaks.select("npi", "spike_month", "spike_factor"), "npi", "left")
         .withColumn("signature_codes", F.coalesce(F.col("signature_codes"), F.lit(0).cast("long")))
     )
+
+
+SPENDING_STUDY_SQL = r"""
+WITH kept AS (
+  SELECT billing_provider_npi_num AS npi, CAST(trim(total_paid) AS DOUBLE) AS total_paid FROM payment_extract
+  WHERE regexp_full_match(trim(total_paid), '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')),
+totals AS (SELECT npi, CAST(SUM(CAST(round(total_paid * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS total_paid
+           FROM kept GROUP BY 1)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_paid DESC, npi) AS INTEGER) AS rank, npi, total_paid,
+       100.0 * total_paid / NULLIF((SELECT CAST(SUM(CAST(round(total_paid * 100) AS BIGINT)) AS DOUBLE) / 100.0
+                                    FROM kept), 0) AS pct_of_total
+FROM totals ORDER BY total_paid DESC, npi LIMIT 10
+"""

@@ -78,3 +78,37 @@ def read_entities(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     return raw.select(*[F.col(header).cast("string").alias(dst) for header, dst in schemas.ENTITY_HEADERS.items()])
 
+
+
+# Reference SQL (DuckDB) for the file operators.
+
+INGEST_EXCLUSIONS_SQL = """
+SELECT lastname AS last_name, firstname AS first_name, midname AS mid_name, busname AS bus_name,
+       general AS general_specialty, specialty, upin, npi, dob, address, city, state, zip,
+       excltype AS excl_type, excldate AS excl_date, reindate AS rein_date, waiverdate AS waiver_date,
+       wvrstate AS wvr_state
+FROM exclusion_list
+"""
+
+_CLEANED = r"""
+SELECT billing_provider_npi_num, servicing_provider_npi_num, hcpcs_code, claim_from_month,
+       CAST(trim(total_paid) AS DOUBLE) AS total_paid, total_claims, total_unique_beneficiaries
+FROM payment_extract
+WHERE regexp_full_match(trim(total_paid), '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')
+"""
+
+CLEAN_PAID_SQL = _CLEANED
+
+LOAD_SPEND_EXTRACT_SQL = f"""
+SELECT billing_provider_npi_num AS billing_npi, servicing_provider_npi_num AS servicing_npi, hcpcs_code,
+       CAST(strptime(claim_from_month || '-01', '%Y-%m-%d') AS DATE) AS period,
+       CAST(NULL AS VARCHAR) AS state, CAST(NULL AS VARCHAR) AS county, total_paid,
+       CAST(trim(total_claims) AS BIGINT) AS total_claims,
+       CAST(trim(total_unique_beneficiaries) AS BIGINT) AS unique_beneficiaries
+FROM ({_CLEANED})
+"""
+
+ENTITY_FILE_ROUNDTRIP_SQL = """
+SELECT npi, name, specialty AS taxonomy_desc, city, state, postalcode AS postal_code, orgtype AS org_type
+FROM entity_extract
+"""

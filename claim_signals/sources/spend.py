@@ -113,3 +113,18 @@ def read_payments_csv(spark, path: str) -> DataFrame:
             for f in schemas.RAW_PAYMENTS.fields
         ]
     )
+
+
+INGEST_SPEND_SQL = """
+SELECT billing_provider_npi_num AS billing_npi,
+       servicing_provider_npi_num AS servicing_npi,
+       hcpcs_code,
+       CAST(strptime(claim_from_month || '-01', '%Y-%m-%d') AS DATE) AS period,
+       (SELECT MIN(state) FROM scope_zips) AS state,
+       (SELECT MIN(county) FROM scope_zips) AS county,
+       total_paid,
+       total_claims,
+       total_unique_beneficiaries AS unique_beneficiaries
+FROM payments
+WHERE billing_provider_npi_num IN (SELECT npi FROM providers)
+"""
