@@ -282,7 +282,10 @@ def percentile_outliers_approx(spend: DataFrame, providers: DataFrame, params: S
     est = _join_on_keys(_join_on_keys(large_candidates, sketches, PEER_KEYS), large, PEER_KEYS)
     below = F.size(F.filter(F.col("_q"), lambda q: q < F.col("total_paid")))
     level = F.when(below > 0, F.lit(APPROX_GRID_START) + (below - 1).cast("double") * F.lit(APPROX_GRID_STEP))
-    rank = F.least(F.lit(1.0), level * F.col("_nn").cast("double") / (F.col("_n") - 1).cast("double"))
+    # least() skips nulls, so rows below the grid keep a null rank explicitly
+    rank = F.when(
+        below > 0, F.least(F.lit(1.0), level * F.col("_nn").cast("double") / (F.col("_n") - 1).cast("double"))
+    )
     est = est.withColumn("_rank", rank).where(F.col("_rank") >= F.lit(p.percentile_rank))
     reason = F.concat(
         F.lit("Paid is in the top "), fmt((F.lit(1.0) - F.col("_rank")) * F.lit(100.0), 2),

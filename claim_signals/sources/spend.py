@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claim_signals import schemas
-from claim_signals.functions.exprs import month_start
 
 MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
 
@@ -34,8 +33,13 @@ WITH spend AS (
 
 
 def strict_month(text: Column) -> Column:
-    """Month start of a ``YYYY-MM`` text; any other value fails the query."""
-    return F.when(text.rlike(MONTH_PATTERN), month_start(text)).otherwise(
+    """Month start of a ``YYYY-MM`` text; any other value fails the query.
+
+    The text is validated by pattern and the date built from its digits,
+    which is cheaper than a formatter parse on every row.
+    """
+    start = F.make_date(F.substring(text, 1, 4).cast("int"), F.substring(text, 6, 2).cast("int"), F.lit(1))
+    return F.when(text.rlike(MONTH_PATTERN), start).otherwise(
         F.raise_error(F.concat(F.lit("unparseable claim month: "), F.coalesce(text, F.lit("<null>"))))
     )
 
