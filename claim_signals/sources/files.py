@@ -67,15 +67,22 @@ def load_spend_extract(cleaned: DataFrame) -> DataFrame:
     )
 
 
+# Null marker of the entity CSV; empty text is written as a quoted "".
+CSV_NULL = "\\N"
+
+
 def write_entities(entities: DataFrame, path: str) -> None:
-    """Write entity rows (provider column names) as the seven-column entity CSV."""
+    """Write entity rows (provider column names) as the seven-column entity CSV.
+
+    Nulls are written as ``\\N`` so that they stay distinct from empty text.
+    """
     out = entities.select(*[F.col(src).alias(header) for header, src in schemas.ENTITY_HEADERS.items()])
-    out.write.mode("overwrite").option("header", True).option("emptyValue", '""').csv(path)
+    out.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL).csv(path)
 
 
 def read_entities(spark: SparkSession, path: str) -> DataFrame:
     """Read an entity CSV by header name into provider column names, all text."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("nullValue", CSV_NULL).csv(path)
     return raw.select(*[F.col(header).cast("string").alias(dst) for header, dst in schemas.ENTITY_HEADERS.items()])
 
 
