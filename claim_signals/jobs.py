@@ -20,7 +20,7 @@ from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
 from claim_signals.plans import maintenance, screening, studies
 from claim_signals.sources import files
 from claim_signals.sources.spend import ingest_spend as ingest_spend_op
-from claim_signals.sources.spend import scoped_spend
+from claim_signals.sources.spend import canonical_spend, scoped_spend
 from claim_signals.sources.tables import new_run_dir, read_table
 
 # Run time stamped on flags and provider updates by the jobs below, fixed so
@@ -52,6 +52,13 @@ class Inputs:
         """In-scope spend: payments rows billed by a known provider."""
         return scoped_spend(self.table("payments"), self.table("providers"))
 
+    @property
+    def all_spend(self) -> DataFrame:
+        """Canonical spend of every billing NPI, for operators that join the
+        provider table themselves (their inner join already keeps only known
+        providers, so a separate scope join would be redundant)."""
+        return canonical_spend(self.table("payments"))
+
     @property
     def exclusions(self) -> DataFrame:
         return files.ingest_exclusions(self.table("exclusion_list"))
@@ -62,7 +69,7 @@ class Inputs:
 
 def peer_benchmarks(spark, data_dir):
     t = Inputs(spark, data_dir)
-    return bench_ops.peer_benchmarks(t.spend, t.providers)
+    return bench_ops.peer_benchmarks(t.all_spend, t.providers)
 
 
 def code_benchmarks(spark, data_dir):
@@ -71,52 +78,52 @@ def code_benchmarks(spark, data_dir):
 
 def price_outliers(spark, data_dir):
     t = Inputs(spark, data_dir)
-    return screens.price_outliers(t.spend, t.providers)
+    return screens.price_outliers(t.all_spend, t.providers)
 
 
 def concentration_flags(spark, data_dir):
     t = Inputs(spark, data_dir)
-    return screens.concentration_flags(t.spend, t.providers)
+    return screens.concentration_flags(t.all_spend, t.providers)
 
 
 def new_entrants(spark, data_dir):
     t = Inputs(spark, data_dir)
-    return screens.new_entrants(t.spend, t.providers)
+    return screens.new_entrants(t.all_spend, t.providers)
 
 
 def new_entrants_first_month(spark, data_dir):
     t = Inputs(spark, data_dir)
-    return screens.new_entrants(t.spend, t.providers, basis="first_month")
+    return screens.new_entrants(t.all_spend, t.providers, basis="first_month")
 
 
 def volume_outliers(spark, data_dir):
     t = Inputs(spark, data_dir)
-    return screens.volume_outliers(t.spend, t.providers)
+    return screens.volume_outliers(t.all_spend, t.providers)
 
 
 def percentile_outliers(spark, data_dir):
     t = Inputs(spark, data_dir)
-    return screens.percentile_outliers(t.spend, t.providers)
+    return screens.percentile_outliers(t.all_spend, t.providers)
 
 
 def percentile_outliers_approx(spark, data_dir):
     t = Inputs(spark, data_dir)
-    return screens.percentile_outliers_approx(t.spend, t.providers)
+    return screens.percentile_outliers_approx(t.all_spend, t.providers)
 
 
 def claim_density(spark, data_dir):
     t = Inputs(spark, data_dir)
-    return screens.claim_density(t.spend, t.providers)
+    return screens.claim_density(t.all_spend, t.providers)
 
 
 def screen_all(spark, data_dir):
     t = Inputs(spark, data_dir)
-    return screens.screen_all(t.spend, t.providers, RUN_AS_OF)
+    return screens.screen_all(t.all_spend, t.providers, RUN_AS_OF)
 
 
 def review_priorities(spark, data_dir):
     t = Inputs(spark, data_dir)
-    return screening.review_priorities(t.spend, t.providers, RUN_AS_OF)
+    return screening.review_priorities(t.all_spend, t.providers, RUN_AS_OF)
 
 
 # ----------------------------------------------------- features and model

@@ -36,14 +36,6 @@ def one_row(*parts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, aligned).agg(*[F.max(c).alias(c) for c in columns])
 
 
-def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Attach a one-row DataFrame of scalars to every row.
-
-    The scalar side has exactly one row, so broadcasting it is size-bounded.
-    """
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(scalars.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
 def provider_paid(spend: DataFrame) -> DataFrame:
     return spend.groupBy(F.col("billing_npi").alias("npi")).agg(
         (F.sum(cents("total_paid")).cast("double") / F.lit(100.0)).alias("total_paid")
@@ -53,13 +45,11 @@ def provider_paid(spend: DataFrame) -> DataFrame:
 def spend_outliers(spend: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) -> DataFrame:
     """Providers whose lifetime paid is more than ``spend_z`` sample deviations above the mean."""
     totals = provider_paid(spend)
-    stats = totals.agg(F.avg("total_paid").alias("_mean"), F.stddev_samp("total_paid").alias("_sd"))
-    z = F.try_divide(F.col("total_paid") - F.col("_mean"), F.col("_sd"))
-    return (
-        with_scalars(totals, stats)
-        .where((F.col("_sd") > 0) & (z > F.lit(params.spend_z)))
-        .select("npi", "total_paid", z.alias("z_score"))
-    )
+    # mean and deviation over all providers as one scalar subquery
+    stats = totals.agg(F.struct(F.avg("total_paid").alias("m"), F.stddev_samp("total_paid").alias("sd"))).scalar()
+    mean, sd = stats.getField("m"), stats.getField("sd")
+    z = F.try_divide(F.col("total_paid") - mean, sd)
+    return totals.where((sd > 0) & (z > F.lit(params.spend_z))).select("npi", "total_paid", z.alias("z_score"))
 
 
 def spend_overview(spend: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) -> DataFrame:
@@ -75,14 +65,14 @@ def spend_overview(spend: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) -
 def top_providers(spend: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) -> DataFrame:
     """The ``top_n`` providers by lifetime paid and their percent of all paid."""
     totals = provider_paid(spend)
-    grand = spend.agg((F.sum(cents("total_paid")).cast("double") / F.lit(100.0)).alias("_grand"))
+    grand = spend.agg(F.sum(cents("total_paid")).cast("double") / F.lit(100.0)).scalar()
     order = [F.col("total_paid").desc(), F.col("npi").asc()]
     top = totals.orderBy(*order).limit(params.top_n)
-    return with_scalars(top, grand).select(
+    return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"),
         "npi",
         "total_paid",
-        (F.lit(100.0) * F.try_divide(F.col("total_paid"), F.col("_grand"))).alias("pct_of_total"),
+        (F.lit(100.0) * F.try_divide(F.col("total_paid"), grand)).alias("pct_of_total"),
     )
 
 

@@ -196,43 +196,42 @@ def _group_sizes(rows: DataFrame) -> DataFrame:
     )
 
 
-def _exact_ranks(candidates: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Exact percent rank of candidate rows.
+def _exact_rank(candidates: DataFrame) -> Column:
+    """Exact percent rank of candidate rows that carry their group sizes.
 
     The percent rank of paid ``x`` in a group of ``n`` rows (``nn`` non-null,
     nulls ordered last) is ``(nn - ge(x)) / (n - 1)``, where ``ge(x)`` counts
     rows paying at least ``x``. Every such row also pays above the floor, so
-    ``ge`` is computed from the candidates alone: only distinct candidate
-    amounts are sorted, never the whole group.
+    ``ge`` is counted over the candidates alone: only rows above the floor are
+    sorted, never the whole group.
     """
-    values = candidates.groupBy(*PEER_KEYS, "total_paid").agg(F.count(F.lit(1)).alias("_cnt"))
     w = (
         Window.partitionBy(*PEER_KEYS)
         .orderBy(F.col("total_paid").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    values = _join_on_keys(values.withColumn("_ge", F.sum("_cnt").over(w)), sizes, PEER_KEYS)
-    rank = F.when(
-        F.col("_n") > 1, (F.col("_nn") - F.col("_ge")).cast("double") / (F.col("_n") - 1).cast("double")
+    ge = F.count(F.lit(1)).over(w)
+    return F.when(
+        F.col("_n") > 1, (F.col("_nn") - ge).cast("double") / (F.col("_n") - 1).cast("double")
     ).otherwise(F.lit(0.0))
-    return values.select(*PEER_KEYS, "total_paid", rank.alias("_rank"))
 
 
-def _percentile_flags(candidates: DataFrame, ranked_values: DataFrame, p: ScreeningParams) -> DataFrame:
-    top = ranked_values.where(F.col("_rank") >= F.lit(p.percentile_rank))
-    hit = _join_on_keys(candidates, top, PEER_KEYS + ["total_paid"])
-    rank = F.col("_rank")
-    reason = F.concat(
+def _percentile_reason(rank: Column) -> Column:
+    return F.concat(
         F.lit("Paid is in the top "), fmt((F.lit(1.0) - rank) * F.lit(100.0), 2),
         F.lit("% of "), F.col("taxonomy_desc"), F.lit(" peers for code "), F.col("hcpcs_code"),
     )
-    return _flags(hit, PERCENTILE, rank, reason)
+
+
+def _percentile_hits(ranked: DataFrame, p: ScreeningParams) -> DataFrame:
+    hit = ranked.where(F.col("_rank") >= F.lit(p.percentile_rank))
+    return _flags(hit, PERCENTILE, F.col("_rank"), _percentile_reason(F.col("_rank")))
 
 
 def _percentile(rows: DataFrame, p: ScreeningParams) -> DataFrame:
-    sizes = _group_sizes(rows)
     candidates = rows.where(F.col("total_paid") > F.lit(p.percentile_paid_floor))
-    return _percentile_flags(candidates, _exact_ranks(candidates, sizes), p)
+    sized = _join_on_keys(candidates, _group_sizes(rows), PEER_KEYS)
+    return _percentile_hits(sized.withColumn("_rank", _exact_rank(sized)), p)
 
 
 def percentile_outliers(spend: DataFrame, providers: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) -> DataFrame:
@@ -245,7 +244,7 @@ def percentile_outliers(spend: DataFrame, providers: DataFrame, params: Screenin
     return _percentile(with_provider(spend, providers), params)
 
 
-# Grid of quantiles kept per large group by the approximate screen.
+# Grid of quantiles kept per group by the approximate screen.
 APPROX_GRID_START = 0.985
 APPROX_GRID_STEP = 0.0002
 APPROX_ACCURACY = 100_000
@@ -256,42 +255,36 @@ def percentile_outliers_approx(spend: DataFrame, providers: DataFrame, params: S
                                exact_max_rows: int = APPROX_EXACT_MAX_ROWS) -> DataFrame:
     """Percentile screen with bounded memory for very large or skewed groups.
 
-    Groups of at most ``exact_max_rows`` rows are ranked exactly. Larger groups
-    keep a mergeable quantile sketch (partial aggregation, so a hot group is
-    summarised on every executor before the shuffle); a candidate's rank is
-    read from a grid of quantiles from 0.985 to 1 in steps of 0.0002 at
-    relative accuracy 1e-5, so its error stays below 0.0003.
+    One aggregation pass keeps, per group, its size and a mergeable quantile
+    sketch (combined on every executor before the shuffle, so a hot group
+    never lands whole in one task). Groups of at most ``exact_max_rows`` rows
+    are then ranked exactly; in larger groups a candidate's rank is read from
+    a grid of quantiles from 0.985 to 1 in steps of 0.0002 at relative
+    accuracy 1e-5, so its error stays below 0.0003.
     """
     p = params
     rows = with_provider(spend, providers)
-    sizes = _group_sizes(rows)
-    small = sizes.where(F.col("_n") <= exact_max_rows)
-    large = sizes.where(F.col("_n") > exact_max_rows)
-    candidates = rows.where(F.col("total_paid") > F.lit(p.percentile_paid_floor))
-
-    small_candidates = _join_on_keys(candidates, small.select(*PEER_KEYS), PEER_KEYS, "left_semi")
-    exact = _percentile_flags(small_candidates, _exact_ranks(small_candidates, small), p)
-
     n_grid = int(round((1.0 - APPROX_GRID_START) / APPROX_GRID_STEP)) + 1
     grid = [min(1.0, APPROX_GRID_START + i * APPROX_GRID_STEP) for i in range(n_grid)]
-    large_rows = _join_on_keys(rows, large.select(*PEER_KEYS), PEER_KEYS, "left_semi")
-    sketches = large_rows.groupBy(*PEER_KEYS).agg(
-        F.percentile_approx("total_paid", grid, APPROX_ACCURACY).alias("_q")
+    stats = rows.groupBy(*PEER_KEYS).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count("total_paid").alias("_nn"),
+        F.percentile_approx("total_paid", grid, APPROX_ACCURACY).alias("_q"),
     )
-    large_candidates = _join_on_keys(candidates, large.select(*PEER_KEYS), PEER_KEYS, "left_semi")
-    est = _join_on_keys(_join_on_keys(large_candidates, sketches, PEER_KEYS), large, PEER_KEYS)
+    candidates = rows.where(F.col("total_paid") > F.lit(p.percentile_paid_floor))
+    sized = _join_on_keys(candidates, stats, PEER_KEYS)
+
+    small = sized.where(F.col("_n") <= exact_max_rows)
+    exact = _percentile_hits(small.withColumn("_rank", _exact_rank(small)), p)
+
     below = F.size(F.filter(F.col("_q"), lambda q: q < F.col("total_paid")))
-    level = F.when(below > 0, F.lit(APPROX_GRID_START) + (below - 1).cast("double") * F.lit(APPROX_GRID_STEP))
-    # least() skips nulls, so rows below the grid keep a null rank explicitly
+    level = F.lit(APPROX_GRID_START) + (below - 1).cast("double") * F.lit(APPROX_GRID_STEP)
+    # least() skips nulls, so rows under the grid keep a null rank explicitly
     rank = F.when(
         below > 0, F.least(F.lit(1.0), level * F.col("_nn").cast("double") / (F.col("_n") - 1).cast("double"))
     )
-    est = est.withColumn("_rank", rank).where(F.col("_rank") >= F.lit(p.percentile_rank))
-    reason = F.concat(
-        F.lit("Paid is in the top "), fmt((F.lit(1.0) - F.col("_rank")) * F.lit(100.0), 2),
-        F.lit("% of "), F.col("taxonomy_desc"), F.lit(" peers for code "), F.col("hcpcs_code"),
-    )
-    return exact.unionByName(_flags(est, PERCENTILE, F.col("_rank"), reason))
+    large = sized.where(F.col("_n") > exact_max_rows).withColumn("_rank", rank)
+    return exact.unionByName(_percentile_hits(large, p))
 
 
 # -------------------------------------------------------- claim density
