@@ -416,3 +416,12 @@ def run_screening(spark, data_dir):
         t.table("payments"), t.table("providers"), t.table("scope_zips"), t.table("exclusion_list"),
         RUN_AS_OF, new_run_dir(spark, "run_screening"),
     ).flags
+
+
+def flag_digest(spark, data_dir):
+    return investigate.flag_digest(Inputs(spark, data_dir).flags)
+
+
+def peer_group_sizes(spark, data_dir):
+    t = Inputs(spark, data_dir)
+    return bench_ops.peer_group_sizes(t.all_spend, t.providers)

@@ -147,6 +147,20 @@ def research_leads(providers: DataFrame, flags: DataFrame, spend: DataFrame,
     )
 
 
+def flag_digest(flags: DataFrame) -> DataFrame:
+    """Stored flags rolled up per provider and flag type, for triage across runs.
+
+    Repeated screening runs append flags; the digest shows how often each kind
+    was raised, when first and last, and its largest score.
+    """
+    return flags.where(F.col("npi").isNotNull()).groupBy("npi", "flag_type").agg(
+        F.count(F.lit(1)).alias("n_flags"),
+        F.min("detected_at").alias("first_detected"),
+        F.max("detected_at").alias("last_detected"),
+        F.max("flag_score").alias("max_score"),
+    )
+
+
 def listed_ids(exclusions: DataFrame) -> DataFrame:
     """Exclusion rows that carry a usable NPI (not null and not '0')."""
     return exclusions.where(F.col("npi").isNotNull() & (F.col("npi") != F.lit("0")))
@@ -216,6 +230,12 @@ FROM providers p JOIN fc ON fc.npi = p.npi LEFT JOIN sp ON sp.npi = p.npi
 ORDER BY fc.flag_count DESC, sp.s DESC NULLS LAST, p.npi LIMIT 20
 """
 
+FLAG_DIGEST_SQL = """
+SELECT npi, flag_type, COUNT(*) AS n_flags, MIN(detected_at) AS first_detected,
+       MAX(detected_at) AS last_detected, MAX(flag_score) AS max_score
+FROM risk_flags WHERE npi IS NOT NULL GROUP BY 1, 2
+"""
+
 EXCLUSION_MATCHES_SQL = """
 SELECT p.npi, p.name, COUNT(*) AS listed_rows, MAX(e.excldate) AS latest_excl_date
 FROM providers p JOIN exclusion_list e ON e.npi = p.npi
