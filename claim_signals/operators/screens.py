@@ -228,10 +228,52 @@ def _percentile_hits(ranked: DataFrame, p: ScreeningParams) -> DataFrame:
     return _flags(hit, PERCENTILE, F.col("_rank"), _percentile_reason(F.col("_rank")))
 
 
+def _split_rank(hot: DataFrame, p: ScreeningParams) -> Column:
+    """Exact percent rank for groups with very many candidates, without
+    sorting any group in one task.
+
+    Candidates of each such group are cut into value buckets at quantiles of
+    a mergeable sketch. A row's ``ge`` is the count of rows paying at least as
+    much in its own bucket (a window over one bucket) plus the sizes of all
+    higher buckets (a small aggregate), so the result stays exact.
+    """
+    buckets = p.percentile_split_buckets
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = hot.groupBy(*PEER_KEYS).agg(F.percentile_approx("total_paid", cuts, 10_000).alias("_bounds"))
+    bucketed = _join_on_keys(hot, bounds, PEER_KEYS).withColumn(
+        "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("total_paid")))
+    )
+    sizes = bucketed.groupBy(*PEER_KEYS, "_bucket").agg(F.count(F.lit(1)).alias("_bucket_n"))
+    above = Window.partitionBy(*PEER_KEYS).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_bucket_n").over(above), F.lit(0)))
+    local = (
+        Window.partitionBy(*PEER_KEYS, "_bucket")
+        .orderBy(F.col("total_paid").desc())
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ranked = _join_on_keys(
+        bucketed.withColumn("_ge_local", F.count(F.lit(1)).over(local)),
+        offsets.select(*PEER_KEYS, "_bucket", "_offset"),
+        PEER_KEYS + ["_bucket"],
+    )
+    ge = F.col("_ge_local") + F.col("_offset")
+    rank = F.when(
+        F.col("_n") > 1, (F.col("_nn") - ge).cast("double") / (F.col("_n") - 1).cast("double")
+    ).otherwise(F.lit(0.0))
+    return ranked.withColumn("_rank", rank)
+
+
 def _percentile(rows: DataFrame, p: ScreeningParams) -> DataFrame:
-    candidates = rows.where(F.col("total_paid") > F.lit(p.percentile_paid_floor))
-    sized = _join_on_keys(candidates, _group_sizes(rows), PEER_KEYS)
-    return _percentile_hits(sized.withColumn("_rank", _exact_rank(sized)), p)
+    above_floor = F.col("total_paid") > F.lit(p.percentile_paid_floor)
+    sizes = rows.groupBy(*PEER_KEYS).agg(
+        F.count(F.lit(1)).alias("_n"), F.count("total_paid").alias("_nn"), F.count_if(above_floor).alias("_nc")
+    )
+    sized = _join_on_keys(rows.where(above_floor), sizes, PEER_KEYS)
+    usual = sized.where(F.col("_nc") <= p.percentile_split_rows)
+    hot = sized.where(F.col("_nc") > p.percentile_split_rows)
+    return _percentile_hits(usual.withColumn("_rank", _exact_rank(usual)), p).unionByName(
+        _percentile_hits(_split_rank(hot, p), p)
+    )
 
 
 def percentile_outliers(spend: DataFrame, providers: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) -> DataFrame:
@@ -239,7 +281,9 @@ def percentile_outliers(spend: DataFrame, providers: DataFrame, params: Screenin
 
     Ranks are exact: ascending by paid with nulls last, ties share the lowest
     rank and a lone row ranks 0. A null taxonomy forms its own group. The
-    paid floor applies after ranking.
+    paid floor applies after ranking. Only rows above the floor are sorted,
+    and groups with more than ``percentile_split_rows`` of them are sorted in
+    value buckets, so no group is ever sorted whole in one task.
     """
     return _percentile(with_provider(spend, providers), params)
 

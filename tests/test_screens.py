@@ -115,6 +115,28 @@ def test_percentile_nulls_rank_last_and_floor_applies_after_ranking(spark):
     assert screens.percentile_outliers(spend(spark, rows), p).count() == 0
 
 
+def test_split_ranking_of_hot_groups_is_exact(spark, data_root):
+    from claim_signals.jobs import Inputs
+
+    t = Inputs(spark, f"{data_root}/sf0.01")
+    usual = screens.percentile_outliers(t.all_spend, t.providers)
+    split = screens.percentile_outliers(
+        t.all_spend, t.providers, ScreeningParams(percentile_split_rows=2, percentile_split_buckets=4)
+    )
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, usual.collect()))
+    # groups with many tied amounts straddling bucket cuts
+    p = providers(spark, [(f"P{i}", f"p{i}", "Clinic") for i in range(10)])
+    rows = [(f"P{i % 10}", "X1", "2021-01", 50_000 + 1_000 * (i % 7), 1, 1) for i in range(300)]
+    rows += [("P1", "X1", "2021-01", 99_000, 1, 1), ("P2", "X1", "2021-01", 99_000, 1, 1), ("P3", "X1", "2021-01", 99_500, 1, 1)]
+    s = spend(spark, rows)
+    usual = screens.percentile_outliers(s, p, ScreeningParams(percentile_rank=0.9))
+    split = screens.percentile_outliers(
+        s, p, ScreeningParams(percentile_rank=0.9, percentile_split_rows=5, percentile_split_buckets=8)
+    )
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, usual.collect()))
+    assert usual.count() > 0
+
+
 def test_approximate_percentile_matches_exact_within_bound(spark):
     p = providers(spark, [(f"P{i}", f"p{i}", "Clinic") for i in range(40)])
     big = [(f"P{i % 40}", "X1", "2021-01", 40_000 + (i * 7919) % 30_011, 1, 1) for i in range(3000)]
