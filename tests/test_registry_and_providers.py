@@ -115,3 +115,84 @@ def test_mark_excluded_never_clears_and_ignores_placeholders(spark):
     ex = ingest_exclusions(spark.createDataFrame(listed, ", ".join(f"{c} string" for c in cols)))
     out = {r["npi"]: r["is_excluded"] for r in ops.mark_excluded(p, ex).collect()}
     assert out == {"1": True, "2": True, "0": False, "3": False}
+
+
+MISSING = object()
+
+
+def _flatten_by_hand(npi, payload):
+    """Plain-Python statement of the flattening rules, used as a brute-force check."""
+    if payload is None:
+        return None
+    try:
+        doc = json.loads(payload)
+    except ValueError:
+        return None
+    results = doc.get("results") if isinstance(doc, dict) else None
+    if not isinstance(results, list) or not results:
+        return None
+    r = results[0] if isinstance(results[0], dict) else {}
+    basic = r.get("basic") or {}
+
+    def text(v):
+        return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+
+    def person(a, b):
+        return " ".join(x for x in (text(a), text(b)) if x is not None).strip()
+
+    org = basic.get("organization_name")
+    name = org if org not in (None, "") else person(basic.get("first_name"), basic.get("last_name"))
+    taxes = r.get("taxonomies") if isinstance(r.get("taxonomies"), list) else []
+    prim = [t for t in taxes if isinstance(t, dict) and t.get("primary") is True]
+    tax = prim[0] if prim else (taxes[0] if taxes else MISSING)
+
+    def field_or_unknown(obj, key):
+        if obj is MISSING or not isinstance(obj, dict) or key not in obj:
+            return "Unknown"
+        return text(obj[key])
+
+    addrs = r.get("addresses") if isinstance(r.get("addresses"), list) else []
+
+    def pick(purpose):
+        hits = [a for a in addrs if isinstance(a, dict) and a.get("address_purpose") == purpose]
+        return hits[0] if hits else (addrs[0] if addrs else MISSING)
+
+    loc, mail = pick("LOCATION"), pick("MAILING")
+    official = person(basic.get("authorized_official_first_name"), basic.get("authorized_official_last_name"))
+
+    def mailing(key):
+        return None if mail is MISSING or not isinstance(mail, dict) else text(mail.get(key))
+
+    return (
+        npi, name, field_or_unknown(tax, "desc"), field_or_unknown(r, "enumeration_type"),
+        field_or_unknown(loc, "city"), field_or_unknown(loc, "state"), field_or_unknown(loc, "postal_code"),
+        official or None, text(basic.get("authorized_official_title_or_position")),
+        text(basic.get("authorized_official_telephone_number")),
+        mailing("address_1"), mailing("city"), mailing("state"), mailing("postal_code"),
+    )
+
+
+def test_flatten_matches_brute_force_on_test_tables(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        reg = spark.read.parquet(f"{data_root}/{folder}/registry.parquet")
+        want = [_flatten_by_hand(r["npi"], r["payload"]) for r in reg.collect()]
+        want = sorted((w for w in want if w is not None), key=str)
+        got = sorted(map(tuple, registry.flatten_registry(reg).collect()), key=str)
+        assert got == want
+
+
+def test_scope_matches_brute_force_on_test_tables(spark, data_root):
+    reg = spark.read.parquet(f"{data_root}/sf0.01/registry.parquet")
+    zips = spark.read.parquet(f"{data_root}/sf0.01/scope_zips.parquet")
+    county = {r["zip"] for r in zips.collect()}
+    want = set()
+    for r in reg.collect():
+        try:
+            doc = json.loads(r["payload"]) if r["payload"] is not None else None
+        except ValueError:
+            continue
+        for res in (doc or {}).get("results") or []:
+            for a in (res or {}).get("addresses") or []:
+                if str((a or {}).get("postal_code") or "")[:5] in county:
+                    want.add(r["npi"])
+    assert {r["npi"] for r in registry.scope_providers(reg, zips).collect()} == want
