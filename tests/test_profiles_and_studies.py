@@ -121,3 +121,12 @@ def test_peak_spike_earliest_month_wins_a_tie(spark):
     ).withColumn("period", F.to_date("period"))
     peaks = explore.peak_spikes(series, p).collect()
     assert [(r["spike_month"], r["amount"], r["name"]) for r in peaks] == [("2021-06", 600.0, "Alpha")]
+
+
+def test_forest_labels_about_three_percent_of_providers(spark, data_root):
+    from claim_signals import jobs
+
+    scored = jobs.isolation_forest(spark, f"{data_root}/sf0.01")
+    n, k = scored.count(), scored.where("is_outlier").count()
+    assert n > 300
+    assert 0.02 <= k / n <= 0.04
