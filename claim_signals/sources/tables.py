@@ -48,9 +48,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of a job."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{storage_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the checkpoint folder (reliable, not local)."""
-    storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -102,3 +102,36 @@ def test_stream_load_survives_restart_without_loss_or_repeats(spark, scratch_dir
     batch = ingest_spend(payments(spark, wave1 + wave2), prov, zips)
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
     assert streamed.where(F.col("billing_npi") == "Z").count() == 0
+
+
+def test_save_table_fills_defaults_and_appends(spark, scratch_dir):
+    from claim_signals.sources.store import save_table
+
+    path = os.path.join(scratch_dir, "flags")
+    first = spark.createDataFrame([("A", "RULE", 1.5)], "npi string, flag_type string, flag_score double")
+    save_table(first, "flags", path, "overwrite", as_of=AS_OF)
+    save_table(first, "flags", path, "append", as_of=AS_OF)
+    back = spark.read.parquet(path).collect()
+    assert [tuple(r) for r in back] == [("A", "RULE", 1.5, None, AS_OF)] * 2
+    provs = os.path.join(scratch_dir, "providers")
+    save_table(spark.createDataFrame([("Z",)], "npi string"), "providers", provs, as_of=AS_OF)
+    row = spark.read.parquet(provs).first()
+    assert (row["is_excluded"], row["risk_score"], row["last_updated"], row["name"]) == (False, 0.0, AS_OF, None)
+
+
+def test_csv_readers_keep_ids_as_text(spark, scratch_dir):
+    from claim_signals.sources.files import read_exclusions_csv
+    from claim_signals.sources.spend import read_payments_csv
+
+    pay = os.path.join(scratch_dir, "pay.csv")
+    with open(pay, "w") as fh:
+        fh.write("BILLING_PROVIDER_NPI_NUM,SERVICING_PROVIDER_NPI_NUM,HCPCS_CODE,CLAIM_FROM_MONTH,TOTAL_PAID,"
+                 "TOTAL_CLAIMS,TOTAL_UNIQUE_BENEFICIARIES\n0000000001,,A0001,2021-01,12.5,3,2\n")
+    rows = read_payments_csv(spark, pay).collect()
+    assert tuple(rows[0]) == ("0000000001", None, "A0001", "2021-01", 12.5, 3, 2)
+    ex = os.path.join(scratch_dir, "ex.csv")
+    with open(ex, "w") as fh:
+        fh.write(",".join(f"H{i}" for i in range(18)) + "\n")
+        fh.write('LAST,FIRST,,,GEN,SPEC,,0000000000,19600101,"1 MAIN, STE 2",TOWN,OR,97301,EX,20200101,00000000,00000000,\n')
+    row = read_exclusions_csv(spark, ex).first()
+    assert (row["npi"], row["address"], row["excl_date"]) == ("0000000000", "1 MAIN, STE 2", "20200101")
