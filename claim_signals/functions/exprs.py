@@ -46,12 +46,6 @@ def fmt(x: Column, places: int) -> Column:
     return round_half_up(x, places).cast(f"decimal(38,{places})").cast("string")
 
 
-def month_start(text: Column | str) -> Column:
-    """First day of a ``YYYY-MM`` month; an unparseable value fails the query."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.to_date(c, "yyyy-MM")
-
-
 def month_text(d: Column | str) -> Column:
     c = F.col(d) if isinstance(d, str) else d
     return F.date_format(c, "yyyy-MM")

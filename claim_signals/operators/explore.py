@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claim_signals.functions.exprs import cents, month_text, safe_div
+from claim_signals.functions.exprs import cents, money_sum, month_text, safe_div
 from claim_signals.functions.sqltext import sql_money_sum
 from claim_signals.operators.benchmarks import code_benchmarks
 from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
@@ -38,7 +38,7 @@ def one_row(*parts: DataFrame) -> DataFrame:
 
 def provider_paid(spend: DataFrame) -> DataFrame:
     return spend.groupBy(F.col("billing_npi").alias("npi")).agg(
-        (F.sum(cents("total_paid")).cast("double") / F.lit(100.0)).alias("total_paid")
+        money_sum("total_paid").alias("total_paid")
     )
 
 
@@ -55,7 +55,7 @@ def spend_outliers(spend: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) -
 def spend_overview(spend: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) -> DataFrame:
     """Total paid, distinct billing providers and the number of spend outliers."""
     head = spend.agg(
-        (F.sum(cents("total_paid")).cast("double") / F.lit(100.0)).alias("total_spend"),
+        money_sum("total_paid").alias("total_spend"),
         F.count_distinct("billing_npi").alias("billing_providers"),
     )
     outliers = spend_outliers(spend, params).agg(F.count(F.lit(1)).alias("outlier_count"))
@@ -65,7 +65,7 @@ def spend_overview(spend: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) -
 def top_providers(spend: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) -> DataFrame:
     """The ``top_n`` providers by lifetime paid and their percent of all paid."""
     totals = provider_paid(spend)
-    grand = spend.agg(F.sum(cents("total_paid")).cast("double") / F.lit(100.0)).scalar()
+    grand = spend.agg(money_sum("total_paid")).scalar()
     order = [F.col("total_paid").desc(), F.col("npi").asc()]
     top = totals.orderBy(*order).limit(params.top_n)
     return top.select(
@@ -149,7 +149,7 @@ def spike_series(spend: DataFrame, cohort: DataFrame | None = None,
     current one; the mean is null until the window is full.
     """
     monthly = in_cohort(spend, cohort).groupBy(F.col("billing_npi").alias("npi"), "period").agg(
-        (F.sum(cents("total_paid")).cast("double") / F.lit(100.0)).alias("spend")
+        money_sum("total_paid").alias("spend")
     )
     w = Window.partitionBy("npi").orderBy("period").rowsBetween(-(params.spike_window - 1), Window.currentRow)
     mean = F.when(F.count(F.lit(1)).over(w) == params.spike_window, F.avg("spend").over(w))

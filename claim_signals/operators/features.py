@@ -10,23 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claim_signals.functions.exprs import cents, price, safe_div
+from claim_signals.functions.exprs import money_sum, price, safe_div
 from claim_signals.functions.sqltext import sql_money_sum
 from claim_signals.operators.benchmarks import PEER_KEYS, with_provider
 from claim_signals.sources.spend import SCOPED_SPEND_SQL
 
 
-def _dollars(cents_sum):
-    return cents_sum.cast("double") / F.lit(100.0)
-
-
 def provider_monthly(spend: DataFrame) -> DataFrame:
     """Paid, claims and beneficiaries per provider and month.
 
     Beneficiaries are added across codes, so they are not distinct people.
     """
     return spend.groupBy(F.col("billing_npi").alias("npi"), "period").agg(
-        _dollars(F.sum(cents("total_paid"))).alias("monthly_paid"),
+        money_sum("total_paid").alias("monthly_paid"),
         F.sum("total_claims").cast("long").alias("monthly_claims"),
         F.sum("unique_beneficiaries").cast("long").alias("monthly_beneficiaries"),
     )
@@ -61,10 +57,10 @@ def provider_features(spend: DataFrame, providers: DataFrame, benchmarks: DataFr
     rows = with_provider(spend, providers).where(F.col("taxonomy_desc").isNotNull())
     j = rows.join(benchmarks.select(*PEER_KEYS, "avg_price_per_claim"), PEER_KEYS, "inner")
     base = j.groupBy(F.col("billing_npi").alias("npi")).agg(
-        _dollars(F.sum(cents("total_paid"))).alias("total_paid"),
+        money_sum("total_paid").alias("total_paid"),
         F.count_distinct("period").cast("double").alias("active_months"),
         F.count_distinct("hcpcs_code").cast("double").alias("unique_codes"),
-        safe_div(_dollars(F.sum(cents("total_paid"))), F.sum("total_claims")).alias("avg_price_per_claim"),
+        safe_div(money_sum("total_paid"), F.sum("total_claims")).alias("avg_price_per_claim"),
         F.avg(safe_div(price(), F.col("avg_price_per_claim"))).alias("avg_peer_price_ratio"),
     )
     stats = provider_stats(provider_monthly(spend))
@@ -75,7 +71,7 @@ def provider_features(spend: DataFrame, providers: DataFrame, benchmarks: DataFr
 def provider_totals(spend: DataFrame) -> DataFrame:
     """Lifetime spend profile of each provider."""
     return spend.groupBy(F.col("billing_npi").alias("npi")).agg(
-        _dollars(F.sum(cents("total_paid"))).alias("total_paid"),
+        money_sum("total_paid").alias("total_paid"),
         F.sum("total_claims").cast("long").alias("total_claims"),
         F.min("period").alias("first_period"),
         F.max("period").alias("last_period"),

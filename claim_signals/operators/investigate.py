@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claim_signals import schemas
-from claim_signals.functions.exprs import cents, percent_encode
+from claim_signals.functions.exprs import money_sum, percent_encode
 from claim_signals.functions.sqltext import sql_money_sum
 from claim_signals.operators.explore import in_cohort, one_row
 from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
@@ -26,7 +26,7 @@ SEARCH_URL = "https://www.google.com/search?q="
 
 def _paid_by_provider(spend: DataFrame, name: str = "total_spend") -> DataFrame:
     return spend.groupBy(F.col("billing_npi").alias("npi")).agg(
-        (F.sum(cents("total_paid")).cast("double") / F.lit(100.0)).alias(name)
+        money_sum("total_paid").alias(name)
     )
 
 
@@ -37,7 +37,7 @@ def _flag_counts(flags: DataFrame) -> DataFrame:
 def summary(spend: DataFrame, providers: DataFrame, flags: DataFrame) -> DataFrame:
     """Total in-scope spend, provider rows and stored flag rows, as one row."""
     return one_row(
-        spend.agg((F.sum(cents("total_paid")).cast("double") / F.lit(100.0)).alias("total_spend")),
+        spend.agg(money_sum("total_paid").alias("total_spend")),
         providers.agg(F.count(F.lit(1)).alias("total_providers")),
         flags.agg(F.count(F.lit(1)).alias("total_flags")),
     )
@@ -62,7 +62,7 @@ def spend_trend(spend: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
     return (
         in_cohort(spend, cohort)
         .groupBy(F.col("billing_npi").alias("npi"), "period")
-        .agg((F.sum(cents("total_paid")).cast("double") / F.lit(100.0)).alias("spend"))
+        .agg(money_sum("total_paid").alias("spend"))
         .orderBy("npi", "period")
     )
 
@@ -110,7 +110,7 @@ def provider_dossiers(providers: DataFrame, flags: DataFrame, spend: DataFrame,
     )
     paid = spend.join(ids.withColumnRenamed("npi", "billing_npi"), "billing_npi", "left_semi")
     monthly = paid.groupBy(F.col("billing_npi").alias("npi"), "period").agg(
-        F.coalesce(F.sum(cents("total_paid")).cast("double") / F.lit(100.0), F.lit(0.0)).alias("spend")
+        F.coalesce(money_sum("total_paid"), F.lit(0.0)).alias("spend")
     )
     trends = monthly.groupBy("npi").agg(F.sort_array(F.collect_list(F.struct("period", "spend"))).alias("spend_trend"))
     out = (

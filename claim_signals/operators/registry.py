@@ -14,24 +14,6 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
 
-FLAT_COLUMNS = [
-    "npi",
-    "name",
-    "taxonomy_desc",
-    "org_type",
-    "city",
-    "state",
-    "postal_code",
-    "auth_official_name",
-    "auth_official_title",
-    "auth_official_phone",
-    "mailing_address",
-    "mailing_city",
-    "mailing_state",
-    "mailing_zip",
-]
-
-
 def _get(v: Column, path: str, type_: str = "string") -> Column:
     return F.try_variant_get(v, path, type_)
 

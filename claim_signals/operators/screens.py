@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claim_signals import schemas
-from claim_signals.functions.exprs import cents, fmt, month_text, price, safe_div
+from claim_signals.functions.exprs import cents, fmt, money_sum, month_text, price, safe_div
 from claim_signals.functions.sqltext import sql_fmt, sql_money_sum
 from claim_signals.operators.benchmarks import PEER_KEYS, peer_benchmarks, with_provider
 from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
@@ -88,7 +88,7 @@ def price_outliers(spend: DataFrame, providers: DataFrame, benchmarks: DataFrame
 def _concentration(rows: DataFrame, p: ScreeningParams) -> DataFrame:
     totals = (
         rows.groupBy("billing_npi")
-        .agg((F.sum(cents("total_paid")).cast("double") / F.lit(100.0)).alias("_provider_total"))
+        .agg(money_sum("total_paid").alias("_provider_total"))
         .where(F.col("_provider_total") > F.lit(p.concentration_min_total))
     )
     # A qualifying row pays more than share x floor; filtering on a lower
@@ -127,7 +127,7 @@ def _new_entrants(rows: DataFrame, p: ScreeningParams, basis: str) -> DataFrame:
     if basis == "total":
         agg = rows.groupBy("billing_npi").agg(
             F.min("period").alias("_first"),
-            (F.sum(cents("total_paid")).cast("double") / F.lit(100.0)).alias("_amount"),
+            money_sum("total_paid").alias("_amount"),
         )
         lead = F.lit("Total paid of $")
         tail = F.lit("k since first billing in ")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claim_signals import schemas
-from claim_signals.functions.exprs import cents
+from claim_signals.functions.exprs import money_sum
 from claim_signals.operators import forest
 from claim_signals.operators.benchmarks import peer_benchmarks
 from claim_signals.operators.features import provider_features
@@ -29,7 +29,7 @@ def review_priorities(spend: DataFrame, providers: DataFrame, as_of: dt.datetime
     flags = screen_all(spend, providers, as_of, params=params)
     counts = flags.groupBy("npi").agg(F.count(F.lit(1)).alias("flag_count"))
     totals = spend.groupBy(F.col("billing_npi").alias("npi")).agg(
-        (F.sum(cents("total_paid")).cast("double") / F.lit(100.0)).alias("total_spend")
+        money_sum("total_paid").alias("total_spend")
     )
     board = (
         counts.join(providers.select("npi", "name", "taxonomy_desc", "risk_score"), "npi", "inner")

@@ -92,7 +92,6 @@ FLAGS = T.StructType(
     ]
 )
 FLAG_COLUMNS = FLAGS.fieldNames()
-RULE_FLAG_COLUMNS = FLAG_COLUMNS[:4]
 
 # Exclusion list columns in file order; the file is bound by position.
 EXCLUSION_COLUMNS = [
