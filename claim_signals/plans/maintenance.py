@@ -23,10 +23,19 @@ from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
 from claim_signals.plans.screening import ml_screening
 from claim_signals.sources import files
 from claim_signals.sources.spend import ingest_spend, read_spend, write_spend
+from claim_signals.sources.store import TABLE_SCHEMAS, save_table
 
 
 def _snapshot(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Replace the table at ``path`` (named by its last segment) and read it back.
+
+    Canonical tables are conformed to their declared schema on the way out.
+    """
+    table = path.rstrip("/").rsplit("/", 1)[-1]
+    if table in TABLE_SCHEMAS:
+        save_table(df, table, path, "overwrite")
+    else:
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
