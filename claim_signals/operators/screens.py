@@ -232,17 +232,24 @@ def _split_rank(hot: DataFrame, p: ScreeningParams) -> Column:
     """Exact percent rank for groups with very many candidates, without
     sorting any group in one task.
 
-    Candidates of each such group are cut into value buckets at quantiles of
-    a mergeable sketch. A row's ``ge`` is the count of rows paying at least as
-    much in its own bucket (a window over one bucket) plus the sizes of all
-    higher buckets (a small aggregate), so the result stays exact.
+    Candidates of each such group are cut into value buckets of equal width
+    on a log scale between the group's smallest and largest candidate (money
+    amounts spread over orders of magnitude). A row's ``ge`` is the count of
+    rows paying at least as much in its own bucket (a window over one bucket)
+    plus the sizes of all higher buckets (a small aggregate), so the result
+    stays exact. Bucket edges come from min and max, which do not depend on
+    the order partial results are merged in, so a recomputed task after an
+    executor loss assigns every row to the same bucket.
     """
     buckets = p.percentile_split_buckets
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = hot.groupBy(*PEER_KEYS).agg(F.percentile_approx("total_paid", cuts, 10_000).alias("_bounds"))
-    bucketed = _join_on_keys(hot, bounds, PEER_KEYS).withColumn(
-        "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("total_paid")))
-    )
+    paid = F.col("total_paid")
+    scale = F.when(F.col("_lo") > 0, F.ln(paid)).otherwise(paid)
+    lo = F.when(F.col("_lo") > 0, F.ln(F.col("_lo"))).otherwise(F.col("_lo"))
+    hi = F.when(F.col("_lo") > 0, F.ln(F.col("_hi"))).otherwise(F.col("_hi"))
+    position = F.try_divide(scale - lo, hi - lo)
+    bucket = F.least(F.lit(buckets - 1), F.floor(F.coalesce(position, F.lit(0.0)) * F.lit(float(buckets))).cast("int"))
+    bounds = hot.groupBy(*PEER_KEYS).agg(F.min("total_paid").alias("_lo"), F.max("total_paid").alias("_hi"))
+    bucketed = _join_on_keys(hot, bounds, PEER_KEYS).withColumn("_bucket", bucket)
     sizes = bucketed.groupBy(*PEER_KEYS, "_bucket").agg(F.count(F.lit(1)).alias("_bucket_n"))
     above = Window.partitionBy(*PEER_KEYS).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_bucket_n").over(above), F.lit(0)))
