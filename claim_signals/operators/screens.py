@@ -250,20 +250,26 @@ def _split_rank(hot: DataFrame, p: ScreeningParams) -> Column:
     bucket = F.least(F.lit(buckets - 1), F.floor(F.coalesce(position, F.lit(0.0)) * F.lit(float(buckets))).cast("int"))
     bounds = hot.groupBy(*PEER_KEYS).agg(F.min("total_paid").alias("_lo"), F.max("total_paid").alias("_hi"))
     bucketed = _join_on_keys(hot, bounds, PEER_KEYS).withColumn("_bucket", bucket)
-    sizes = bucketed.groupBy(*PEER_KEYS, "_bucket").agg(F.count(F.lit(1)).alias("_bucket_n"))
+    # equal amounts collapse to one counted value first (partial aggregation),
+    # so ties never pile up in one window partition
+    values = bucketed.groupBy(*PEER_KEYS, "_bucket", "_n", "_nn", "total_paid").agg(
+        F.count(F.lit(1)).alias("_cnt")
+    )
+    sizes = values.groupBy(*PEER_KEYS, "_bucket").agg(F.sum("_cnt").alias("_bucket_n"))
     above = Window.partitionBy(*PEER_KEYS).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_bucket_n").over(above), F.lit(0)))
     local = (
         Window.partitionBy(*PEER_KEYS, "_bucket")
         .orderBy(F.col("total_paid").desc())
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranked = _join_on_keys(
-        bucketed.withColumn("_ge_local", F.count(F.lit(1)).over(local)),
+    ranked_values = _join_on_keys(
+        values.withColumn("_ge_local", F.sum("_cnt").over(local)),
         offsets.select(*PEER_KEYS, "_bucket", "_offset"),
         PEER_KEYS + ["_bucket"],
-    )
-    ge = F.col("_ge_local") + F.col("_offset")
+    ).select(*PEER_KEYS, "total_paid", (F.col("_ge_local") + F.col("_offset")).alias("_ge"))
+    ranked = _join_on_keys(bucketed, ranked_values, PEER_KEYS + ["total_paid"])
+    ge = F.col("_ge")
     rank = F.when(
         F.col("_n") > 1, (F.col("_nn") - ge).cast("double") / (F.col("_n") - 1).cast("double")
     ).otherwise(F.lit(0.0))
