@@ -130,3 +130,35 @@ def test_forest_labels_about_three_percent_of_providers(spark, data_root):
     n, k = scored.count(), scored.where("is_outlier").count()
     assert n > 300
     assert 0.02 <= k / n <= 0.04
+
+
+def test_outlier_study_writes_reports_and_one_row_per_cohort_npi(spark, data_root, scratch_dir):
+    import os
+
+    from claim_signals.jobs import Inputs
+    from claim_signals.plans import studies
+
+    t = Inputs(spark, f"{data_root}/sf0.01")
+    cohort = t.table("cohort")
+    out = studies.outlier_study(t.spend, t.providers, t.table("registry"), cohort, scratch_dir)
+    rows = out.collect()
+    assert sorted(r["npi"] for r in rows) == sorted({r["npi"] for r in cohort.collect()})
+    for report in ("entities", "signature_codes", "peak_spikes"):
+        assert any(f.endswith(".csv") for f in os.listdir(os.path.join(scratch_dir, report)))
+    assert all(r["signature_codes"] >= 0 for r in rows)
+
+
+def test_code_and_spike_studies_use_the_spend_outliers(spark, data_root):
+    from claim_signals.jobs import Inputs
+    from claim_signals.plans import studies
+
+    t = Inputs(spark, f"{data_root}/sf0.01")
+    outliers = {r["npi"] for r in explore.spend_outliers(t.spend).collect()}
+    code = studies.code_study(t.spend, t.providers)
+    assert {r["npi"] for r in code.signatures.collect()} <= outliers
+    paid = [r["total_paid"] for r in code.signatures.collect()]
+    assert paid == sorted(paid, reverse=True)
+    assert code.findings.count() <= 2
+    spikes = studies.spike_study(t.spend, t.providers).collect()
+    assert {r["npi"] for r in spikes} <= outliers
+    assert all(2.0 < r["spike_factor"] <= 6.0 for r in spikes)
