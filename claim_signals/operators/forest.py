@@ -187,6 +187,11 @@ def isolation_forest(features: DataFrame, columns: list[str] | None = None,
         return features.select("npi", F.lit(0.5).alias("anomaly_score"), F.lit(False).alias("is_outlier"))
     psi = min(params.sample_size, n_rows)
     nodes = fit_forest(features, columns, n_rows, params)
+    # a binary tree on psi rows has at most 2 * psi - 1 nodes: the broadcast
+    # size is fixed by the parameters, whatever the size of the data
+    max_nodes = params.n_trees * (2 * psi - 1)
+    if len(nodes) > max_nodes:
+        raise RuntimeError(f"forest has {len(nodes)} nodes, above the bound of {max_nodes}")
     forest_bc = spark.sparkContext.broadcast(_pack(nodes))
     c_psi = float(average_path_length([psi])[0])
     scored = features.mapInPandas(
