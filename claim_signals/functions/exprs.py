@@ -6,6 +6,8 @@ code generation; none calls back into Python.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,15 @@ def fmt(x: Column, places: int) -> Column:
     return round_half_up(x, places).cast(f"decimal(38,{places})").cast("string")
 
 
+def run_time(as_of: dt.datetime) -> Column:
+    """A wall-clock run time as TIMESTAMP_NTZ, independent of any time zone.
+
+    Built from text, so neither the Python process zone nor the session zone
+    can shift it.
+    """
+    return F.to_timestamp_ntz(F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+
+
 def month_text(d: Column | str) -> Column:
     c = F.col(d) if isinstance(d, str) else d
     return F.date_format(c, "yyyy-MM")

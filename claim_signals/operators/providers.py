@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claim_signals import schemas
+from claim_signals.functions.exprs import run_time
 from claim_signals.operators.investigate import listed_ids
 from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
 
 
 def _as_of(as_of: dt.datetime):
-    return F.lit(as_of).cast("timestamp_ntz")
+    return run_time(as_of)
 
 
 def conform_providers(providers: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claim_signals import schemas
-from claim_signals.functions.exprs import cents, fmt, money_sum, month_text, price, safe_div
+from claim_signals.functions.exprs import cents, fmt, money_sum, month_text, price, run_time, safe_div
 from claim_signals.functions.sqltext import sql_fmt, sql_money_sum
 from claim_signals.operators.benchmarks import PEER_KEYS, peer_benchmarks, with_provider
 from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
@@ -385,7 +385,7 @@ def screen_all(spend: DataFrame, providers: DataFrame, as_of: dt.datetime, bench
         _density(rows, params),
     ]
     flags = reduce(DataFrame.unionByName, parts)
-    return flags.withColumn("detected_at", F.lit(as_of).cast("timestamp_ntz")).select(*schemas.FLAG_COLUMNS)
+    return flags.withColumn("detected_at", run_time(as_of)).select(*schemas.FLAG_COLUMNS)
 
 
 # ------------------------------------------------------- reference SQL

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claim_signals import schemas
-from claim_signals.functions.exprs import money_sum
+from claim_signals.functions.exprs import money_sum, run_time
 from claim_signals.operators import forest
 from claim_signals.operators.benchmarks import peer_benchmarks
 from claim_signals.operators.features import provider_features
@@ -50,7 +50,7 @@ def ml_screening(spend: DataFrame, providers: DataFrame, as_of: dt.datetime,
     bench = benchmarks if benchmarks is not None else peer_benchmarks(spend, providers)
     features = provider_features(spend, providers, bench)
     scored = forest.isolation_forest(features, forest.FEATURE_COLUMNS, params)
-    return forest.ml_flags(scored).withColumn("detected_at", F.lit(as_of).cast("timestamp_ntz"))
+    return forest.ml_flags(scored).withColumn("detected_at", run_time(as_of))
 
 
 def replace_model_flags(existing: DataFrame, model_flags: DataFrame) -> DataFrame:

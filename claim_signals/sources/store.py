@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claim_signals import schemas
+from claim_signals.functions.exprs import run_time
 from claim_signals.sources.spend import write_spend
 
 TABLE_SCHEMAS = {
@@ -38,7 +39,7 @@ def conform(df: DataFrame, table: str, as_of: dt.datetime | None = None) -> Data
         elif f.name in COLUMN_DEFAULTS:
             c = F.lit(COLUMN_DEFAULTS[f.name])
         elif f.name in RUN_TIME_COLUMNS and as_of is not None:
-            c = F.lit(as_of)
+            c = run_time(as_of)
         else:
             c = F.lit(None)
         cols.append(c.cast(f.dataType).alias(f.name))

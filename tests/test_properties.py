@@ -65,3 +65,15 @@ def test_screens_do_not_depend_on_partitioning(spark, data_root, partitions):
     b2 = sorted(map(tuple, benchmarks.peer_benchmarks(t.all_spend.repartition(partitions), t.providers).select(
         "taxonomy_desc", "period", "hcpcs_code", "total_peer_claims", "peer_count").collect()), key=str)
     assert b1 == b2
+
+
+def test_run_time_does_not_shift_with_the_session_zone(spark):
+    from claim_signals.functions.exprs import run_time
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "Asia/Kolkata", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert spark.range(1).select(run_time(AS_OF).alias("t")).first()["t"] == AS_OF
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
