@@ -425,3 +425,8 @@ def flag_digest(spark, data_dir):
 def peer_group_sizes(spark, data_dir):
     t = Inputs(spark, data_dir)
     return bench_ops.peer_group_sizes(t.all_spend, t.providers)
+
+
+def exclusion_reinstatements(spark, data_dir):
+    t = Inputs(spark, data_dir)
+    return investigate.exclusion_reinstatements(t.providers, t.exclusions)

@@ -174,6 +174,32 @@ def exclusion_matches(providers: DataFrame, exclusions: DataFrame) -> DataFrame:
     return providers.select("npi", "name").join(listed, "npi", "inner")
 
 
+def _dated(c: str):
+    """A real list date: not null, not empty and not the all-zero placeholder."""
+    return F.col(c).isNotNull() & (F.col(c) != F.lit("")) & (F.col(c) != F.lit("00000000"))
+
+
+def exclusion_reinstatements(providers: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Listed providers whose listing carries a reinstatement or waiver date.
+
+    The exclusion marker is never cleared automatically, so these are the
+    marks a reviewer may need to revisit. One row per provider with at least
+    one such listing.
+    """
+    listed = listed_ids(exclusions).groupBy("npi").agg(
+        F.count(F.lit(1)).alias("listed_rows"),
+        F.count_if(_dated("rein_date")).alias("reinstated_rows"),
+        F.count_if(_dated("waiver_date")).alias("waived_rows"),
+        F.max(F.when(_dated("rein_date"), F.col("rein_date"))).alias("latest_rein_date"),
+        F.max(F.when(_dated("waiver_date"), F.col("waiver_date"))).alias("latest_waiver_date"),
+    )
+    return (
+        providers.select("npi", "name", "is_excluded")
+        .join(listed, "npi", "inner")
+        .where((F.col("reinstated_rows") > 0) | (F.col("waived_rows") > 0))
+    )
+
+
 def check_integrity(providers: DataFrame, spend_ids: DataFrame, flags: DataFrame) -> DataFrame:
     """Key violations: null or repeated provider ids, spend or flags without a provider.
 
@@ -258,3 +284,19 @@ SELECT 'flag_without_provider', npi, COUNT(*) FROM risk_flags
 WHERE npi IS NOT NULL AND npi NOT IN (SELECT npi FROM providers WHERE npi IS NOT NULL)
 GROUP BY 2
 """
+
+EXCLUSION_REINSTATEMENTS_SQL = """
+WITH e AS (SELECT * FROM exclusion_list WHERE npi IS NOT NULL AND npi <> '0'),
+listed AS (
+  SELECT npi, COUNT(*) AS listed_rows,
+         COUNT(*) FILTER (WHERE reindate IS NOT NULL AND reindate <> '' AND reindate <> '00000000') AS reinstated_rows,
+         COUNT(*) FILTER (WHERE waiverdate IS NOT NULL AND waiverdate <> '' AND waiverdate <> '00000000') AS waived_rows,
+         MAX(CASE WHEN reindate IS NOT NULL AND reindate <> '' AND reindate <> '00000000' THEN reindate END) AS latest_rein_date,
+         MAX(CASE WHEN waiverdate IS NOT NULL AND waiverdate <> '' AND waiverdate <> '00000000' THEN waiverdate END)
+           AS latest_waiver_date
+  FROM e GROUP BY 1)
+SELECT p.npi, p.name, p.is_excluded, l.listed_rows, l.reinstated_rows, l.waived_rows, l.latest_rein_date,
+       l.latest_waiver_date
+FROM providers p JOIN listed l ON l.npi = p.npi
+WHERE l.reinstated_rows > 0 OR l.waived_rows > 0
+"""
