@@ -135,3 +135,21 @@ def test_csv_readers_keep_ids_as_text(spark, scratch_dir):
         fh.write('LAST,FIRST,,,GEN,SPEC,,0000000000,19600101,"1 MAIN, STE 2",TOWN,OR,97301,EX,20200101,00000000,00000000,\n')
     row = read_exclusions_csv(spark, ex).first()
     assert (row["npi"], row["address"], row["excl_date"]) == ("0000000000", "1 MAIN, STE 2", "20200101")
+
+
+def test_exclusion_reinstatements_list_dated_marks(spark):
+    from claim_signals.sources.files import ingest_exclusions
+
+    prov = providers(spark, [("1", "One", "X", None, True), ("2", "Two", "X", None, True), ("3", "Three", "X")])
+    cols = ", ".join(f"c{i:02d} string" for i in range(18))
+
+    def row(npi, rein, waiver):
+        return ("", "", "", "", "", "", "", npi, "", "", "", "", "", "EX", "20150101", rein, waiver, "")
+
+    ex = ingest_exclusions(spark.createDataFrame(
+        [row("1", "20200101", "00000000"), row("1", "00000000", "00000000"), row("2", "00000000", ""),
+         row("3", "00000000", "20210505"), row("9", "20200101", "00000000")], cols))
+    out = {r["npi"]: r for r in investigate.exclusion_reinstatements(prov, ex).collect()}
+    assert sorted(out) == ["1", "3"]
+    assert (out["1"]["listed_rows"], out["1"]["reinstated_rows"], out["1"]["latest_rein_date"]) == (2, 1, "20200101")
+    assert (out["3"]["waived_rows"], out["3"]["latest_waiver_date"], out["3"]["latest_rein_date"]) == (1, "20210505", None)
