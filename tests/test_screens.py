@@ -196,3 +196,17 @@ def test_bad_month_fails_the_load(spark):
 
     with pytest.raises((PySparkException, Py4JJavaError)):
         spend(spark, [("A", "X1", "2021-13", 1, 1, 1)]).collect()
+
+
+def test_peer_group_sizes_say_where_screens_can_fire(spark):
+    ids = [f"P{i:02d}" for i in range(27)]
+    p = providers(spark, [(i, i, "Clinic") for i in ids])
+    rows = [(i, "X1", "2021-01", 100, 1, 1) for i in ids]
+    rows += [(i, "X2", "2021-01", 100, 1, 1) for i in ids[:26]] + [("P00", "X2", "2021-01", 100, 0, 1)]
+    rows += [(i, "X3", "2021-01", 100, 1, 1) for i in ids[:10]]
+    sizes = {r["hcpcs_code"]: r for r in benchmarks.peer_group_sizes(spend(spark, rows), p).collect()}
+    assert (sizes["X1"]["price_can_fire"], sizes["X1"]["volume_can_fire"]) == (True, True)
+    # 27 rows but only 26 priced (one has no claims)
+    assert (sizes["X2"]["n_rows"], sizes["X2"]["priced_rows"], sizes["X2"]["price_can_fire"]) == (27, 26, False)
+    assert (sizes["X3"]["peer_count"], sizes["X3"]["volume_can_fire"]) == (10, False)
+    assert benchmarks.min_rows_for_z(5.0) == 27
