@@ -210,3 +210,13 @@ def test_peer_group_sizes_say_where_screens_can_fire(spark):
     assert (sizes["X2"]["n_rows"], sizes["X2"]["priced_rows"], sizes["X2"]["price_can_fire"]) == (27, 26, False)
     assert (sizes["X3"]["peer_count"], sizes["X3"]["volume_can_fire"]) == (10, False)
     assert benchmarks.min_rows_for_z(5.0) == 27
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_first_month_entrants_are_lifetime_entrants_on_test_tables(spark, data_root, folder):
+    from claim_signals.jobs import Inputs
+
+    t = Inputs(spark, f"{data_root}/{folder}")
+    first = screens.new_entrants(t.all_spend, t.providers, basis="first_month").select("npi")
+    total = screens.new_entrants(t.all_spend, t.providers).select("npi")
+    assert first.subtract(total).count() == 0
