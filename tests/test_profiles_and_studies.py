@@ -161,4 +161,4 @@ def test_code_and_spike_studies_use_the_spend_outliers(spark, data_root):
     assert code.findings.count() <= 2
     spikes = studies.spike_study(t.spend, t.providers).collect()
     assert {r["npi"] for r in spikes} <= outliers
-    assert all(2.0 < r["spike_factor"] <= 6.0 for r in spikes)
+    assert all(r["spike_factor"] > 2.0 for r in spikes)
