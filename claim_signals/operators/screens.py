@@ -85,11 +85,18 @@ def price_outliers(spend: DataFrame, providers: DataFrame, benchmarks: DataFrame
 # -------------------------------------------------------- concentration
 
 
-def _concentration(rows: DataFrame, p: ScreeningParams) -> DataFrame:
-    totals = (
-        rows.groupBy("billing_npi")
-        .agg(money_sum("total_paid").alias("_provider_total"))
-        .where(F.col("_provider_total") > F.lit(p.concentration_min_total))
+def _provider_rollup(rows: DataFrame) -> DataFrame:
+    """Lifetime paid and first billed month per provider, shared by the
+    concentration and new-entrant screens (one aggregation for both)."""
+    return rows.groupBy("billing_npi").agg(
+        money_sum("total_paid").alias("_provider_total"), F.min("period").alias("_first")
+    )
+
+
+def _concentration(rows: DataFrame, p: ScreeningParams, rollup: DataFrame | None = None) -> DataFrame:
+    rollup = rollup if rollup is not None else _provider_rollup(rows)
+    totals = rollup.select("billing_npi", "_provider_total").where(
+        F.col("_provider_total") > F.lit(p.concentration_min_total)
     )
     # A qualifying row pays more than share x floor; filtering on a lower
     # bound first keeps the join to a handful of rows.
@@ -121,14 +128,12 @@ def concentration_flags(spend: DataFrame, providers: DataFrame, params: Screenin
 # ---------------------------------------------------------- new entrants
 
 
-def _new_entrants(rows: DataFrame, p: ScreeningParams, basis: str) -> DataFrame:
+def _new_entrants(rows: DataFrame, p: ScreeningParams, basis: str, rollup: DataFrame | None = None) -> DataFrame:
     after = F.lit(p.new_entrant_after).cast("date")
     limit_k = fmt(F.lit(p.new_entrant_spend / 1000.0), 0)
     if basis == "total":
-        agg = rows.groupBy("billing_npi").agg(
-            F.min("period").alias("_first"),
-            money_sum("total_paid").alias("_amount"),
-        )
+        rollup = rollup if rollup is not None else _provider_rollup(rows)
+        agg = rollup.select("billing_npi", "_first", F.col("_provider_total").alias("_amount"))
         lead = F.lit("Total paid of $")
         tail = F.lit("k since first billing in ")
     elif basis == "first_month":
@@ -376,10 +381,11 @@ def screen_all(spend: DataFrame, providers: DataFrame, as_of: dt.datetime, bench
     """
     rows = with_provider(spend, providers, ["taxonomy_desc", "name"])
     bench = benchmarks if benchmarks is not None else peer_benchmarks(spend, providers)
+    rollup = _provider_rollup(rows)
     parts = [
         _price_outliers(rows, bench, params),
-        _concentration(rows, params),
-        _new_entrants(rows, params, "total"),
+        _concentration(rows, params, rollup),
+        _new_entrants(rows, params, "total", rollup),
         _volume(rows, bench, params),
         _percentile(rows, params),
         _density(rows, params),
