@@ -281,11 +281,15 @@ def _split_rank(hot: DataFrame, p: ScreeningParams) -> Column:
     return ranked.withColumn("_rank", rank)
 
 
-def _percentile(rows: DataFrame, p: ScreeningParams) -> DataFrame:
+def _size_columns(p: ScreeningParams) -> list[Column]:
     above_floor = F.col("total_paid") > F.lit(p.percentile_paid_floor)
-    sizes = rows.groupBy(*PEER_KEYS).agg(
-        F.count(F.lit(1)).alias("_n"), F.count("total_paid").alias("_nn"), F.count_if(above_floor).alias("_nc")
-    )
+    return [F.count(F.lit(1)).alias("_n"), F.count("total_paid").alias("_nn"), F.count_if(above_floor).alias("_nc")]
+
+
+def _percentile(rows: DataFrame, p: ScreeningParams, sizes: DataFrame | None = None) -> DataFrame:
+    above_floor = F.col("total_paid") > F.lit(p.percentile_paid_floor)
+    if sizes is None:
+        sizes = rows.groupBy(*PEER_KEYS).agg(*_size_columns(p))
     sized = _join_on_keys(rows.where(above_floor), sizes, PEER_KEYS)
     usual = sized.where(F.col("_nc") <= p.percentile_split_rows)
     hot = sized.where(F.col("_nc") > p.percentile_split_rows)
@@ -376,18 +380,31 @@ def screen_all(spend: DataFrame, providers: DataFrame, as_of: dt.datetime, bench
                params: ScreeningParams = DEFAULT_PARAMS) -> DataFrame:
     """Bag union of the six rule screens, stamped with the run time ``as_of``.
 
-    The spend-provider join is written once and shared by every screen, and
-    the peer benchmarks are shared by the price and volume screens.
+    The spend-provider join is written once and shared by every screen; one
+    peer-group aggregation feeds the price, volume and percentile screens and
+    one per-provider aggregation the concentration and new-entrant screens.
     """
     rows = with_provider(spend, providers, ["taxonomy_desc", "name"])
-    bench = benchmarks if benchmarks is not None else peer_benchmarks(spend, providers)
+    sizes = None
+    if benchmarks is None:
+        # one aggregation per peer group serves the benchmarks and the
+        # percentile screen's group sizes (null taxonomy kept only for sizes)
+        peer = rows.groupBy(*PEER_KEYS).agg(
+            F.avg(price()).alias("avg_price_per_claim"),
+            F.stddev_samp(price()).alias("stddev_price_per_claim"),
+            F.sum("total_claims").cast("long").alias("total_peer_claims"),
+            F.count_distinct("billing_npi").alias("peer_count"),
+            *_size_columns(params),
+        )
+        benchmarks = peer.where(F.col("taxonomy_desc").isNotNull()).drop("_n", "_nn", "_nc")
+        sizes = peer.select(*PEER_KEYS, "_n", "_nn", "_nc")
     rollup = _provider_rollup(rows)
     parts = [
-        _price_outliers(rows, bench, params),
+        _price_outliers(rows, benchmarks, params),
         _concentration(rows, params, rollup),
         _new_entrants(rows, params, "total", rollup),
-        _volume(rows, bench, params),
-        _percentile(rows, params),
+        _volume(rows, benchmarks, params),
+        _percentile(rows, params, sizes),
         _density(rows, params),
     ]
     flags = reduce(DataFrame.unionByName, parts)
