@@ -17,6 +17,7 @@ from claim_signals import jobs
 
 
 def job_names() -> list[str]:
+    """Names of the runnable jobs."""
     return sorted(
         name
         for name, fn in vars(jobs).items()
@@ -25,6 +26,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="claim_signals", description="Run one claims screening job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("data_dir", help="folder holding one Parquet table per input")

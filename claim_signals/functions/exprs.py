@@ -58,6 +58,7 @@ def run_time(as_of: dt.datetime) -> Column:
 
 
 def month_text(d: Column | str) -> Column:
+    """A date as ``yyyy-MM`` text."""
     c = F.col(d) if isinstance(d, str) else d
     return F.date_format(c, "yyyy-MM")
 

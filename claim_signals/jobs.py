@@ -68,60 +68,72 @@ class Inputs:
 
 
 def peer_benchmarks(spark, data_dir):
+    """Price and volume benchmark of every peer group (taxonomy, month, code)."""
     t = Inputs(spark, data_dir)
     return bench_ops.peer_benchmarks(t.all_spend, t.providers)
 
 
 def code_benchmarks(spark, data_dir):
+    """Claim-weighted paid per claim of every procedure code over county spend."""
     return bench_ops.code_benchmarks(Inputs(spark, data_dir).spend)
 
 
 def price_outliers(spark, data_dir):
+    """Flags for rows priced far above their peer mean."""
     t = Inputs(spark, data_dir)
     return screens.price_outliers(t.all_spend, t.providers)
 
 
 def concentration_flags(spark, data_dir):
+    """Flags for single rows that make up most of a large provider's lifetime paid."""
     t = Inputs(spark, data_dir)
     return screens.concentration_flags(t.all_spend, t.providers)
 
 
 def new_entrants(spark, data_dir):
+    """Flags for providers first billing after the cutoff with large lifetime paid."""
     t = Inputs(spark, data_dir)
     return screens.new_entrants(t.all_spend, t.providers)
 
 
 def new_entrants_first_month(spark, data_dir):
+    """New-entrant flags judged on the first billed month's paid only."""
     t = Inputs(spark, data_dir)
     return screens.new_entrants(t.all_spend, t.providers, basis="first_month")
 
 
 def volume_outliers(spark, data_dir):
+    """Flags for rows whose claims far exceed the peer claims per provider."""
     t = Inputs(spark, data_dir)
     return screens.volume_outliers(t.all_spend, t.providers)
 
 
 def percentile_outliers(spark, data_dir):
+    """Flags for rows in the top percent rank of paid within their peer group (exact)."""
     t = Inputs(spark, data_dir)
     return screens.percentile_outliers(t.all_spend, t.providers)
 
 
 def percentile_outliers_approx(spark, data_dir):
+    """Percentile flags with bounded rank error for very large peer groups."""
     t = Inputs(spark, data_dir)
     return screens.percentile_outliers_approx(t.all_spend, t.providers)
 
 
 def claim_density(spark, data_dir):
+    """Flags for rows with many claims per beneficiary and sizeable paid."""
     t = Inputs(spark, data_dir)
     return screens.claim_density(t.all_spend, t.providers)
 
 
 def screen_all(spark, data_dir):
+    """All six rule screens as one bag of flags stamped with the run time."""
     t = Inputs(spark, data_dir)
     return screens.screen_all(t.all_spend, t.providers, RUN_AS_OF)
 
 
 def review_priorities(spark, data_dir):
+    """Leaderboard of providers to review first, ranked on fresh rule flags."""
     t = Inputs(spark, data_dir)
     return screening.review_priorities(t.all_spend, t.providers, RUN_AS_OF)
 
@@ -130,32 +142,39 @@ def review_priorities(spark, data_dir):
 
 
 def provider_monthly(spark, data_dir):
+    """Monthly paid, claims and beneficiaries per provider."""
     return features.provider_monthly(Inputs(spark, data_dir).spend)
 
 
 def provider_stats(spark, data_dir):
+    """Spend volatility and claims per beneficiary per provider."""
     return features.provider_stats(features.provider_monthly(Inputs(spark, data_dir).spend))
 
 
 def provider_features(spark, data_dir):
+    """The seven model features per provider."""
     t = Inputs(spark, data_dir)
     spend = t.spend
     return features.provider_features(spend, t.providers, bench_ops.peer_benchmarks(spend, t.providers))
 
 
 def provider_totals(spark, data_dir):
+    """Lifetime spend profile per provider."""
     return features.provider_totals(Inputs(spark, data_dir).spend)
 
 
 def repeated_spend_grain(spark, data_dir):
+    """Provider-code-month combinations found on more than one spend row."""
     return features.repeated_spend_grain(Inputs(spark, data_dir).spend)
 
 
 def isolation_forest(spark, data_dir, params: ScreeningParams = DEFAULT_PARAMS):
+    """Isolation-forest scores and outlier labels per provider."""
     return forest.isolation_forest(provider_features(spark, data_dir), features.FEATURE_COLUMNS, params)
 
 
 def ml_flags(spark, data_dir):
+    """One model flag per provider the forest labels an outlier."""
     return forest.ml_flags(isolation_forest(spark, data_dir))
 
 
@@ -174,33 +193,40 @@ def ml_screening(spark, data_dir):
 
 
 def spend_overview(spark, data_dir):
+    """County headline: total paid, billing providers, spend outlier count."""
     return explore.spend_overview(Inputs(spark, data_dir).spend)
 
 
 def top_providers(spark, data_dir):
+    """The providers with the largest lifetime paid and their share of all paid."""
     return explore.top_providers(Inputs(spark, data_dir).spend)
 
 
 def spend_outliers(spark, data_dir):
+    """Providers whose lifetime paid lies far above the mean provider."""
     return explore.spend_outliers(Inputs(spark, data_dir).spend)
 
 
 def code_mix(spark, data_dir):
+    """Per-code profile of the cohort against county code benchmarks."""
     t = Inputs(spark, data_dir)
     return explore.code_mix(t.spend, t.table("cohort"))
 
 
 def signature_codes(spark, data_dir):
+    """Codes that dominate a cohort provider's billing or are priced far above the county."""
     t = Inputs(spark, data_dir)
     return explore.signature_codes(explore.code_mix(t.spend, t.table("cohort")), t.providers)
 
 
 def notable_findings(spark, data_dir):
+    """The highest price ratio and highest spend share among signature codes."""
     t = Inputs(spark, data_dir)
     return explore.notable_findings(explore.signature_codes(explore.code_mix(t.spend, t.table("cohort")), t.providers))
 
 
 def code_study(spark, data_dir):
+    """Signature codes of the spend outliers; the two notable findings are written as a report."""
     t = Inputs(spark, data_dir)
     result = studies.code_study(t.spend, t.providers)
     studies.write_reports(new_run_dir(spark, "code_study"), findings=result.findings)
@@ -208,21 +234,25 @@ def code_study(spark, data_dir):
 
 
 def spike_series(spark, data_dir):
+    """Monthly spend of cohort providers against their trailing six-month mean."""
     t = Inputs(spark, data_dir)
     return explore.spike_series(t.spend, t.table("cohort"))
 
 
 def peak_spikes(spark, data_dir):
+    """Each cohort provider's largest monthly spike above twice the trailing mean."""
     t = Inputs(spark, data_dir)
     return explore.peak_spikes(explore.spike_series(t.spend, t.table("cohort")), t.providers)
 
 
 def spike_study(spark, data_dir):
+    """Peak spikes of the spend outliers, largest first."""
     t = Inputs(spark, data_dir)
     return studies.spike_study(t.spend, t.providers)
 
 
 def outlier_study(spark, data_dir):
+    """End-to-end review of the cohort, with report tables written alongside."""
     t = Inputs(spark, data_dir)
     return studies.outlier_study(
         t.spend, t.providers, t.table("registry"), t.table("cohort"), new_run_dir(spark, "outlier_study")
@@ -230,6 +260,7 @@ def outlier_study(spark, data_dir):
 
 
 def spending_study(spark, data_dir):
+    """Top providers of the analyst's text extract; headline and rejects written as reports."""
     t = Inputs(spark, data_dir)
     result = studies.spending_study(t.table("payment_extract"))
     studies.write_reports(new_run_dir(spark, "spending_study"), headline=result.headline, rejects=result.rejects)
@@ -240,36 +271,43 @@ def spending_study(spark, data_dir):
 
 
 def summary(spark, data_dir):
+    """Dashboard headline: total spend, provider rows and stored flag rows."""
     t = Inputs(spark, data_dir)
     return investigate.summary(t.spend, t.providers, t.flags)
 
 
 def flagged_providers(spark, data_dir):
+    """Leaderboard of providers with stored flags."""
     t = Inputs(spark, data_dir)
     return investigate.flagged_providers(t.providers, t.flags, t.spend)
 
 
 def spend_trend(spark, data_dir):
+    """Paid per observed month of each cohort provider."""
     t = Inputs(spark, data_dir)
     return investigate.spend_trend(t.spend, t.table("cohort"))
 
 
 def provider_dossiers(spark, data_dir):
+    """Full review record of each cohort provider."""
     t = Inputs(spark, data_dir)
     return investigate.provider_dossiers(t.providers, t.flags, t.spend, t.table("cohort"))
 
 
 def research_leads(spark, data_dir):
+    """Top flagged providers with official, mailing address and a search link."""
     t = Inputs(spark, data_dir)
     return investigate.research_leads(t.providers, t.flags, t.spend)
 
 
 def exclusion_matches(spark, data_dir):
+    """Providers on the exclusion list, with listing count and latest date."""
     t = Inputs(spark, data_dir)
     return investigate.exclusion_matches(t.providers, t.exclusions)
 
 
 def check_integrity(spark, data_dir):
+    """Key violations across providers, spend and flags."""
     t = Inputs(spark, data_dir)
     spend_ids = t.table("payments").select(F.col("billing_provider_npi_num").alias("npi"))
     return investigate.check_integrity(t.table("providers"), spend_ids, t.flags)
@@ -279,6 +317,7 @@ def check_integrity(spark, data_dir):
 
 
 def scope_providers(spark, data_dir):
+    """NPIs registered at a county ZIP code, also written as JSON Lines."""
     t = Inputs(spark, data_dir)
     ids = registry.scope_providers(t.table("registry"), t.table("scope_zips"))
     out = new_run_dir(spark, "scope_providers")
@@ -287,6 +326,7 @@ def scope_providers(spark, data_dir):
 
 
 def flatten_registry(spark, data_dir):
+    """One flat record per usable registry document; unusable rows are quarantined."""
     t = Inputs(spark, data_dir)
     reg = t.table("registry")
     registry.registry_quarantine(reg).write.mode("overwrite").parquet(
@@ -296,15 +336,18 @@ def flatten_registry(spark, data_dir):
 
 
 def registry_quarantine(spark, data_dir):
+    """Registry rows that yield no record, with the cause."""
     return registry.registry_quarantine(Inputs(spark, data_dir).table("registry"))
 
 
 def cohort_entities(spark, data_dir):
+    """Entity records for the cohort from the registry."""
     t = Inputs(spark, data_dir)
     return registry.cohort_entities(t.table("cohort"), t.table("registry"))
 
 
 def cohort_enrichment(spark, data_dir):
+    """Cohort entity records written as the entity CSV and read back."""
     t = Inputs(spark, data_dir)
     return studies.cohort_enrichment(t.table("cohort"), t.table("registry"), new_run_dir(spark, "cohort_enrichment"))
 
@@ -313,16 +356,19 @@ def cohort_enrichment(spark, data_dir):
 
 
 def enrichment_queue(spark, data_dir):
+    """Providers without an official, most-flagged first."""
     t = Inputs(spark, data_dir)
     return provider_ops.enrichment_queue(t.providers, t.flags)
 
 
 def apply_enrichment(spark, data_dir):
+    """Providers with registry attributes overwritten from fresh registry records."""
     t = Inputs(spark, data_dir)
     return provider_ops.apply_enrichment(t.providers, registry.flatten_registry(t.table("registry")), RUN_AS_OF)
 
 
 def enrich_providers_batch(spark, data_dir):
+    """Registry enrichment of the queued providers, written as a new snapshot."""
     t = Inputs(spark, data_dir)
     return maintenance.enrich_providers_batch(
         t.providers, t.flags, t.table("registry"), RUN_AS_OF, new_run_dir(spark, "enrich_providers_batch")
@@ -330,6 +376,7 @@ def enrich_providers_batch(spark, data_dir):
 
 
 def upsert_providers(spark, data_dir):
+    """Providers inserted or updated from the entity file by NPI."""
     t = Inputs(spark, data_dir)
     out = provider_ops.upsert_providers(t.providers, t.table("entity_extract"), RUN_AS_OF)
     return out.select(
@@ -339,6 +386,7 @@ def upsert_providers(spark, data_dir):
 
 
 def backfill_providers(spark, data_dir):
+    """Providers plus stub rows for unknown billing NPIs."""
     t = Inputs(spark, data_dir)
     ids = t.table("payments").select(F.col("billing_provider_npi_num").alias("npi"))
     out = provider_ops.backfill_providers(t.providers, ids, RUN_AS_OF)
@@ -346,11 +394,13 @@ def backfill_providers(spark, data_dir):
 
 
 def mark_excluded(spark, data_dir):
+    """Exclusion marker of every provider after matching the exclusion list."""
     t = Inputs(spark, data_dir)
     return provider_ops.mark_excluded(t.providers, t.exclusions).select("npi", "is_excluded")
 
 
 def build_providers(spark, data_dir):
+    """Provider dimension built from registry answers, written as a new snapshot."""
     t = Inputs(spark, data_dir)
     return maintenance.build_providers(
         t.table("registry"), t.table("scope_zips"), t.table("payments"), t.providers, RUN_AS_OF,
@@ -359,6 +409,7 @@ def build_providers(spark, data_dir):
 
 
 def migrate_extracts(spark, data_dir):
+    """Entity file and text extract moved into the provider and spend tables."""
     t = Inputs(spark, data_dir)
     return maintenance.migrate_extracts(
         t.table("entity_extract"), t.table("payment_extract"), t.providers, RUN_AS_OF,
@@ -370,6 +421,7 @@ def migrate_extracts(spark, data_dir):
 
 
 def ingest_spend(spark, data_dir):
+    """County spend loaded from the national file and written partitioned by month."""
     t = Inputs(spark, data_dir)
     return maintenance.load_spend_table(
         ingest_spend_op(t.table("payments"), t.table("providers"), t.table("scope_zips")),
@@ -378,6 +430,7 @@ def ingest_spend(spark, data_dir):
 
 
 def ingest_exclusions(spark, data_dir):
+    """Exclusion list loaded by column position and written as the exclusions table."""
     t = Inputs(spark, data_dir)
     out = new_run_dir(spark, "ingest_exclusions")
     t.exclusions.write.mode("overwrite").parquet(out)
@@ -385,21 +438,25 @@ def ingest_exclusions(spark, data_dir):
 
 
 def refresh_exclusions(spark, data_dir):
+    """Reloaded exclusion list and marked providers; reports the counts."""
     t = Inputs(spark, data_dir)
     return maintenance.refresh_exclusions(t.table("exclusion_list"), t.providers, new_run_dir(spark, "refresh_exclusions"))
 
 
 def clean_paid(spark, data_dir):
+    """Extract rows whose paid amount is a number."""
     kept, _ = files.clean_paid(Inputs(spark, data_dir).table("payment_extract"))
     return kept
 
 
 def load_spend_extract(spark, data_dir):
+    """Cleaned extract written as the canonical spend table."""
     kept, _ = files.clean_paid(Inputs(spark, data_dir).table("payment_extract"))
     return maintenance.load_spend_table(files.load_spend_extract(kept), new_run_dir(spark, "load_spend_extract"))
 
 
 def entity_file_roundtrip(spark, data_dir):
+    """Entity rows written to the entity CSV and read back."""
     t = Inputs(spark, data_dir)
     entities = t.table("entity_extract").select(
         "npi", "name", F.col("specialty").alias("taxonomy_desc"), "city", "state",
@@ -411,6 +468,7 @@ def entity_file_roundtrip(spark, data_dir):
 
 
 def run_screening(spark, data_dir):
+    """Full refresh from raw tables to flags; returns the written flags."""
     t = Inputs(spark, data_dir)
     return maintenance.run_screening(
         t.table("payments"), t.table("providers"), t.table("scope_zips"), t.table("exclusion_list"),
@@ -419,14 +477,17 @@ def run_screening(spark, data_dir):
 
 
 def flag_digest(spark, data_dir):
+    """Stored flags per provider and flag type across runs."""
     return investigate.flag_digest(Inputs(spark, data_dir).flags)
 
 
 def peer_group_sizes(spark, data_dir):
+    """Peer group sizes and whether the price and volume screens can fire there."""
     t = Inputs(spark, data_dir)
     return bench_ops.peer_group_sizes(t.all_spend, t.providers)
 
 
 def exclusion_reinstatements(spark, data_dir):
+    """Exclusion marks whose listing carries a reinstatement or waiver date."""
     t = Inputs(spark, data_dir)
     return investigate.exclusion_reinstatements(t.providers, t.exclusions)

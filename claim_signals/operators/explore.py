@@ -37,6 +37,7 @@ def one_row(*parts: DataFrame) -> DataFrame:
 
 
 def provider_paid(spend: DataFrame) -> DataFrame:
+    """Lifetime paid per billing provider, summed exactly."""
     return spend.groupBy(F.col("billing_npi").alias("npi")).agg(
         money_sum("total_paid").alias("total_paid")
     )
@@ -77,6 +78,8 @@ def top_providers(spend: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) ->
 
 
 def in_cohort(spend: DataFrame, cohort: DataFrame | None) -> DataFrame:
+    """Spend rows whose billing NPI is in the cohort (exact text); all rows
+    when no cohort is given. A semi join, so repeated entries add nothing."""
     if cohort is None:
         return spend
     ids = cohort.select(F.col("npi").alias("_cohort_npi"))

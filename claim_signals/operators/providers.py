@@ -152,6 +152,7 @@ LIMIT 100
 
 
 def upsert_providers_sql(as_of: str) -> str:
+    """Reference SQL for :func:`upsert_providers` with run time ``as_of``."""
     return f"""
 WITH e AS (SELECT DISTINCT npi, name, specialty, city, state, postalcode, orgtype FROM entity_extract)
 SELECT COALESCE(p.npi, e.npi) AS npi,
@@ -170,6 +171,7 @@ FROM providers p FULL OUTER JOIN e ON p.npi = e.npi
 
 
 def backfill_providers_sql(as_of: str) -> str:
+    """Reference SQL for :func:`backfill_providers` with run time ``as_of``."""
     return f"""
 SELECT npi, name, taxonomy_desc, is_excluded, risk_score, last_updated FROM providers
 UNION ALL

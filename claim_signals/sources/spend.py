@@ -104,6 +104,7 @@ def write_spend(spend: DataFrame, path: str) -> None:
 
 
 def read_spend(spark, path: str) -> DataFrame:
+    """Read a spend table under its declared schema."""
     return spark.read.schema(schemas.SPEND).parquet(path).select(*schemas.SPEND_COLUMNS)
 
 
