@@ -162,3 +162,23 @@ def test_code_and_spike_studies_use_the_spend_outliers(spark, data_root):
     spikes = studies.spike_study(t.spend, t.providers).collect()
     assert {r["npi"] for r in spikes} <= outliers
     assert all(r["spike_factor"] > 2.0 for r in spikes)
+
+
+def test_model_flags_replace_earlier_model_flags(spark):
+    import datetime as dt
+
+    from claim_signals import schemas
+    from claim_signals.plans.screening import replace_model_flags
+
+    old = dt.datetime(2024, 1, 1)
+    existing = spark.createDataFrame(
+        [("A", "ML_ISOLATION_FOREST", 1.0, "old", old), ("A", "ML_ISOLATION_FOREST", 1.0, "old", old),
+         ("B", "CLAIM_MILL_RATIO", 25.0, "kept", old), (None, None, None, None, old)],
+        schemas.FLAGS,
+    )
+    fresh = spark.createDataFrame([("C", "ML_ISOLATION_FOREST", 1.0, "new", old)], schemas.FLAGS)
+    once = replace_model_flags(existing, fresh)
+    twice = replace_model_flags(once, fresh)
+    for table in (once, twice):
+        rows = sorted((r["npi"] or "", r["flag_type"] or "") for r in table.collect())
+        assert rows == [("", ""), ("B", "CLAIM_MILL_RATIO"), ("C", "ML_ISOLATION_FOREST")]
