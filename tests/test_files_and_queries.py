@@ -153,3 +153,15 @@ def test_exclusion_reinstatements_list_dated_marks(spark):
     assert sorted(out) == ["1", "3"]
     assert (out["1"]["listed_rows"], out["1"]["reinstated_rows"], out["1"]["latest_rein_date"]) == (2, 1, "20200101")
     assert (out["3"]["waived_rows"], out["3"]["latest_waiver_date"], out["3"]["latest_rein_date"]) == (1, "20210505", None)
+
+
+def test_scope_labels_need_exactly_one_county(spark):
+    import pytest
+
+    from claim_signals.sources.spend import scope_labels
+
+    one = spark.createDataFrame([("97301", "MERIDIAN", "OR"), ("97302", "MERIDIAN", "OR")], "zip string, county string, state string")
+    assert tuple(scope_labels(one)) == ("OR", "MERIDIAN")
+    two = spark.createDataFrame([("97301", "MERIDIAN", "OR"), ("98001", "OTHER", "WA")], "zip string, county string, state string")
+    with pytest.raises(ValueError):
+        scope_labels(two)
