@@ -10,7 +10,7 @@
    than its sketch, they lie within both sketches but for a chance below one in
    a million.)
 3. Each list is sorted by the value that follows the run, and each class is
-   linked with its neighbour and with the head of the list. So a list of n
+   linked with its neighbour and with the smallest class of the list. So a list of n
    classes gives at most 2 n candidates, and large groups are linked through
    many different lists.
 4. The sketch of the union estimates the likeness and drops clear misses.
@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,10 +77,10 @@ def _lists(classes: DataFrame) -> DataFrame:
 
 
 def _candidates(lists: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of classes next to each other in a list, or at its head, whose sizes allow the likeness."""
-    order = Window.partitionBy("list").orderBy("following", "id")
+    """Distinct pairs of classes next to each other in a list, or with its smallest class, whose sizes allow the likeness."""
+    whole = Window.partitionBy("list")
     row = F.struct("id", "n_shingles")
-    near = lists.select("id", "n_shingles", F.lag(row).over(order).alias("before"), F.first(row).over(order).alias("head"))
+    near = lists.select("id", "n_shingles", F.lag(row).over(whole.orderBy("following", "id")).alias("before"), F.min(row).over(whole).alias("head"))
     pairs = near.where("before is not null").select("id", "n_shingles", F.explode(F.array_distinct(F.array("before", "head"))).alias("other"))
     allowed = 100 * F.least("n_shingles", "other.n_shingles") >= percent * F.greatest("n_shingles", "other.n_shingles")
     return pairs.where(allowed).select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
@@ -108,9 +109,18 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs whose full sets have the likeness."""
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            yield pa.record_batch([batch.column(0), pa.array([packer.compress((t.as_py() or "").encode()) for t in batch.column(1)], pa.binary())], names=["id", "text"])
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array([_binary(v) for v in shingle_sets(batch.column(1), width)], pa.binary())], names=["id", "values"])
+            for i in range(0, batch.num_rows, 1000):
+                part = batch.slice(i, 1000)
+                texts = pa.array([unpacker.decompress(t).decode() for t in part.column(1).to_pylist()], pa.large_string())
+                yield pa.record_batch([part.column(0), pa.array([_binary(v) for v in shingle_sets(texts, width)], pa.binary())], names=["id", "values"])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +133,8 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
 
     id_type = documents.schema["id"].dataType.simpleString()
     named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = written(documents.join(named, "id", "left_semi").mapInArrow(sets, f"id {id_type}, values binary").dropDuplicates(["id"]), "sets")
+    packed = documents.mapInArrow(squeeze, f"id {id_type}, text binary")  # texts are shuffled whatever the number of pairs
+    full = written(packed.join(named.hint("merge"), "id", "left_semi").mapInArrow(sets, f"id {id_type}, values binary").dropDuplicates(["id"]), "sets")
     joined = pairs.join(full.toDF("a", "one"), "a").join(full.toDF("b", "other"), "b")
     return joined.mapInArrow(confirm, f"a {id_type}, b {id_type}")
 
