@@ -50,41 +50,39 @@ def _bits(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             contexts.append(mix(context + np.uint64(back)))
     values = letters[:, None] >> np.arange(7, -1, -1, dtype=np.uint64) & np.uint64(1)
     nodes = (letters[:, None] | np.uint64(256)) >> np.arange(8, 0, -1, dtype=np.uint64)
-    slots = np.stack([(mix(c[:, None] + nodes * np.uint64(0xD6E8FEB86659FD93)) & np.uint64(SLOTS - 1)).astype(np.int64).ravel() for c in contexts])
+    nodes *= np.uint64(0xD6E8FEB86659FD93)
+    slots = np.stack([((c[:, None] ^ nodes) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - SLOTS.bit_length())).view(np.int64).ravel() for c in contexts])
     return slots, values.ravel().astype(np.int64), np.repeat(np.arange(len(words)), 8 * lengths)
 
 
-def _stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
-
-
 class Mixer:
     """Weights by gate, and the rates observed by gate and mixed probability."""
 
     def __init__(self, counts: np.ndarray, weights: np.ndarray | None = None, rates: np.ndarray | None = None):
         gates = len(ORDERS) + 1
         self.counts = counts  # by predictor, slot and value of the bit
-        self.weights = np.full((gates, len(ORDERS)), 1 / len(ORDERS)) if weights is None else weights
+        self.odds: np.ndarray | None = None
+        self.weights = np.full((gates, len(ORDERS)), 1 / len(ORDERS), np.float32) if weights is None else weights.astype(np.float32)
         self.rates = np.zeros((gates * CELLS, 2)) if rates is None else rates
 
-    def inputs(self, slots: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The predictors' log odds and the gate of each bit. ``own``: the bits' values, if the word itself was counted and must not predict itself."""
-        seen = np.stack([c[s] for c, s in zip(self.counts, slots)]).astype(float)
-        if own is not None:
-            seen[:, np.arange(len(own)), own] = np.maximum(0, seen[:, np.arange(len(own)), own] - 1)
-        gate = (seen.sum(axis=2) > 0).sum(axis=0)
-        return _stretch((seen[:, :, 1] + 0.05) / (seen.sum(axis=2) + 0.1)), gate
-
-    def mixed(self, odds: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The mixed probability of a 1, and its cell in the table of rates."""
-        p = 1 / (1 + np.exp(-np.clip((self.weights[gate].T * odds).sum(axis=0), -12, 12)))
-        return p, gate * CELLS + np.clip((_stretch(p) + 12) * (CELLS / 24), 0, CELLS - 1).astype(int)
-
-    def learn(self, words: list[bytes], rate: float = 0.02) -> None:
-        """Predict the words' bits, then correct the weights by the errors."""
+    @staticmethod
+    def _log_odds(counts: np.ndarray) -> np.ndarray:
+        """The log odds of a 1 after the given counts; 0 only where nothing was seen."""
+        odds = np.log((counts[..., 1] + np.float32(0.05)) / (counts[..., 0] + np.float32(0.05)))
+        return np.where((odds == 0) & (counts[..., 0] > 0), np.float32(1e-6), odds)
+
+    def mixed(self, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The mixed probability of a 1, its gate, and its cell in the table of rates."""
+        gate = np.count_nonzero(odds, axis=0)
+        total = sum(w[gate] * line for w, line in zip(self.weights.T, odds)).clip(-11.9, 11.9)
+        return 1 / (1 + np.exp(-total)), gate, gate * CELLS + ((total + 12) * (CELLS / 24)).astype(np.int64)
+
+    def learn(self, words: list[bytes], rate: float = 0.05) -> None:
+        """Predict the words' bits without their own counts, then correct the weights by the errors."""
         slots, values, _ = _bits(words)
-        odds, gate = self.inputs(slots, values)
-        p, cell = self.mixed(odds, gate)
+        own = np.stack([values == 0, values == 1], axis=1)
+        odds = np.stack([self._log_odds(np.maximum(c[s] - own, 0).astype(np.float32)) for c, s in zip(self.counts, slots)])
+        p, gate, cell = self.mixed(odds)
         self.rates[:, 0] += np.bincount(cell, values, len(self.rates))
         self.rates[:, 1] += np.bincount(cell, minlength=len(self.rates))
         many = np.maximum(1, np.bincount(gate, minlength=len(self.weights)))
@@ -93,10 +91,12 @@ class Mixer:
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """The log10 probability of each word's spelling."""
+        if self.odds is None:
+            self.odds = self._log_odds(self.counts.astype(np.float32))
         slots, values, word = _bits(words)
-        p, cell = self.mixed(*self.inputs(slots))
-        ones, all_ = self.rates[cell].T
-        p = (p + (ones + 2 * p) / (all_ + 2)) / 2
+        p, _, cell = self.mixed(np.stack([o[s] for o, s in zip(self.odds, slots)]))
+        ones, seen = self.rates[:, 0][cell], self.rates[:, 1][cell]
+        p = (p + (ones + 2 * p) / (seen + 2)) / 2
         return np.bincount(word, np.log10(np.where(values == 1, p, 1 - p)), len(words))
 
 
