@@ -35,7 +35,7 @@ def _encoding(ranks: str):
 
 def attribute(token_ends: np.ndarray, section_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each token the section it counts for, and whether it crosses a boundary. Both lie end to end from byte 0."""
-    starts = np.concatenate(([0], token_ends[:-1]))
+    starts = np.concatenate(([0], token_ends))[:-1]
     first = np.searchsorted(section_ends, starts, "right")
     last = np.searchsorted(section_ends, token_ends, "left")
     chosen = first.copy()

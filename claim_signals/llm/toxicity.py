@@ -34,7 +34,8 @@ LEVELS = (1.5, 3.0)
 LEAST = 4  # toxic texts that use a stem of the lexicon
 
 _WORD = re.compile(r"[^\W_]+")
-_DISGUISED = re.compile(r"[^\W\d_]+(?:[@$!*013457.\-]+[^\W\d_]+)+")
+_SIGN = re.compile(r"[@$!*013457][^\W\d_]")
+_DISGUISED = re.compile(r"[^\W\d_]+(?:[@$!*013457]+[^\W\d_]+)+")
 
 
 def _stems(word: str) -> list[str]:
@@ -59,8 +60,8 @@ class Features:
     def __call__(self, text: str) -> list[float]:
         lower = text.lower()
         words = _WORD.findall(lower)
-        disguised = _DISGUISED.findall(lower)
-        words += [x for d in disguised if "$" in d or "@" in d or re.search(r"[\d!*]", d) for x in (d.translate(DISGUISES), re.sub(r"[\W\d_]", "", d))]
+        disguised = _DISGUISED.findall(lower) if _SIGN.search(lower) else []
+        words += [x for d in disguised for x in (d.translate(DISGUISES), re.sub(r"[\W\d_]", "", d))]
         weights = list(map(self.weight, words))
         hits = [i for i, w in enumerate(weights) if w >= LEVELS[0]]
         close = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1]) for i in hits)
