@@ -29,7 +29,7 @@ from claim_signals.llm.words import blocks, mix, word_hashes
 ORDERS = (1, 2, 3, 4, 6)
 SLOTS = 1 << 19
 CELLS = 24
-BATCH = 4000
+BATCH, LEARNED_AT_ONCE = 4000, 500  # words
 #: Words of at least this share of all tokens are looked up in each task; there are at most 500,000.
 FREQUENT = 2e-6
 #: So many languages, the commonest, have counts of their own; their share in a word's probability is ``OWN``.
@@ -77,7 +77,7 @@ class Mixer:
         total = sum(w[gate] * line for w, line in zip(self.weights.T, odds)).clip(-11.9, 11.9)
         return 1 / (1 + np.exp(-total)), gate, gate * CELLS + ((total + 12) * (CELLS / 24)).astype(np.int64)
 
-    def learn(self, words: list[bytes], rate: float = 0.05) -> None:
+    def learn(self, words: list[bytes], rate: float = 0.5) -> None:
         """Predict the words' bits without their own counts, then correct the weights by the errors."""
         slots, values, _ = _bits(words)
         own = np.stack([values == 0, values == 1], axis=1)
@@ -163,8 +163,8 @@ def _trained(words: DataFrame, counts: np.ndarray) -> Mixer:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, seen = Mixer(counts), 0
         for batch in batches:
-            for i in range(0, batch.num_rows, BATCH):
-                part = batch.column(0).slice(i, BATCH).to_pylist()
+            for i in range(0, batch.num_rows, LEARNED_AT_ONCE):
+                part = batch.column(0).slice(i, LEARNED_AT_ONCE).to_pylist()
                 mixer.learn(part)
                 seen += len(part)
         if seen:
