@@ -116,10 +116,10 @@ def test_toxicity_on_held_out_texts(spark, documents):
 
 
 def test_language_model_counts_and_held_out_gain(documents):
-    r = random.Random(4)
-    make = lambda: " ".join("".join(r.choice(["ba", "ko", "li"]) for _ in range(r.randrange(1, 9))) for _ in range(80))
-    texts = ["", None, "One ONE two", *(make() for _ in range(200))]
-    got = context_mixing.language_model_scores(documents(*texts), F.col("doc_id") % 10 == 0).orderBy("doc_id").collect()
+    speech = lambda i: " ".join(w + "xy"[i % 2] for w in words(i, 80, 60))
+    texts = ["", None, "One ONE two", *(speech(i // 10) for i in range(3, 400))]
+    docs = documents(*texts).withColumn("lang", F.when(F.col("doc_id") >= 3, (F.floor(F.col("doc_id") / 10) % 2).cast("string")))
+    got = context_mixing.language_model_scores(docs, F.col("doc_id") % 10 == 0).orderBy("doc_id").collect()
     split = [(t or "").encode().lower().split() + [b""] for t in texts]
     counts = Counter(w for i, t in enumerate(split) if i % 10 for w in t)
     total = sum(counts.values())
@@ -128,7 +128,7 @@ def test_language_model_counts_and_held_out_gain(documents):
         assert (row.doc_id, row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (i, i % 10 == 0, len(tokens), sum(w in counts for w in tokens), total)
         assert row.base_score == pytest.approx(base) and row.score < 0
     held = [x for x in got if x.held_out and x.n_tokens > 1]
-    assert sum(x.score for x in held) > sum(x.base_score for x in held)
+    assert sum(x.score - x.base_score for x in held) > 0.2 * sum(x.n_tokens for x in held)
     assert context_mixing.language_model_scores(documents(), F.lit(False)).count() == 0
 
 
