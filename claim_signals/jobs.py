@@ -21,13 +21,18 @@ from claim_signals.plans import maintenance, screening, studies
 from claim_signals.sources import files
 from claim_signals.sources.spend import ingest_spend as ingest_spend_op
 from claim_signals.sources.spend import canonical_spend, scoped_spend
-from claim_signals.sources.tables import new_run_dir, read_table
+from claim_signals.sources.tables import new_run_dir, publish, read_table, stored
 
 # Run time stamped on flags and provider updates by the jobs below, fixed so
 # that repeated runs over the same tables give the same rows.
 RUN_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
+# Provider columns with the registry's attributes first, the screening state last.
+STATE_COLUMNS = ["is_excluded", "risk_score", "last_updated"]
+ENRICHED_COLUMNS = [c for c in schemas.PROVIDER_COLUMNS if c not in STATE_COLUMNS] + STATE_COLUMNS
+
+
 class Inputs:
     """Lazy access to the input tables of one folder."""
 
@@ -59,6 +64,11 @@ class Inputs:
         providers, so a separate scope join would be redundant)."""
         return canonical_spend(self.table("payments"))
 
+    def known(self, per_provider: DataFrame) -> DataFrame:
+        """Rows whose ``npi`` is a known provider. Sums over ``all_spend`` are
+        cut to scope this way, after they are formed, so that no spend row is shuffled."""
+        return per_provider.join(self.table("providers").select("npi"), "npi", "left_semi")
+
     @property
     def exclusions(self) -> DataFrame:
         return files.ingest_exclusions(self.table("exclusion_list"))
@@ -68,9 +78,9 @@ class Inputs:
 
 
 def peer_benchmarks(spark, data_dir):
-    """Price and volume benchmark of every peer group (taxonomy, month, code)."""
+    """Price and volume benchmark of every peer group (taxonomy, month, code); replaces the stored benchmarks."""
     t = Inputs(spark, data_dir)
-    return bench_ops.peer_benchmarks(t.all_spend, t.providers)
+    return publish(bench_ops.peer_benchmarks(t.all_spend, t.providers), "benchmarks")
 
 
 def code_benchmarks(spark, data_dir):
@@ -127,9 +137,9 @@ def claim_density(spark, data_dir):
 
 
 def screen_all(spark, data_dir):
-    """All six rule screens as one bag of flags stamped with the run time."""
+    """All six rule screens as one bag of flags stamped with the run time; replaces the stored flags."""
     t = Inputs(spark, data_dir)
-    return screens.screen_all(t.all_spend, t.providers, RUN_AS_OF)
+    return publish(screens.screen_all(t.all_spend, t.providers, RUN_AS_OF), "flags")
 
 
 def review_priorities(spark, data_dir):
@@ -143,12 +153,13 @@ def review_priorities(spark, data_dir):
 
 def provider_monthly(spark, data_dir):
     """Monthly paid, claims and beneficiaries per provider."""
-    return features.provider_monthly(Inputs(spark, data_dir).spend)
+    t = Inputs(spark, data_dir)
+    return t.known(features.provider_monthly(t.all_spend))
 
 
 def provider_stats(spark, data_dir):
     """Spend volatility and claims per beneficiary per provider."""
-    return features.provider_stats(features.provider_monthly(Inputs(spark, data_dir).spend))
+    return features.provider_stats(provider_monthly(spark, data_dir))
 
 
 def provider_features(spark, data_dir):
@@ -160,12 +171,14 @@ def provider_features(spark, data_dir):
 
 def provider_totals(spark, data_dir):
     """Lifetime spend profile per provider."""
-    return features.provider_totals(Inputs(spark, data_dir).spend)
+    t = Inputs(spark, data_dir)
+    return t.known(features.provider_totals(t.all_spend))
 
 
 def repeated_spend_grain(spark, data_dir):
     """Provider-code-month combinations found on more than one spend row."""
-    return features.repeated_spend_grain(Inputs(spark, data_dir).spend)
+    t = Inputs(spark, data_dir)
+    return t.known(features.repeated_spend_grain(t.all_spend))
 
 
 def isolation_forest(spark, data_dir, params: ScreeningParams = DEFAULT_PARAMS):
@@ -182,10 +195,8 @@ def ml_screening(spark, data_dir):
     """Model flags, written into a new flags snapshot that replaces earlier model flags."""
     t = Inputs(spark, data_dir)
     model = screening.ml_screening(t.spend, t.providers, RUN_AS_OF)
-    out = new_run_dir(spark, "ml_screening")
-    model.write.mode("overwrite").parquet(f"{out}/model_flags")
-    model = spark.read.parquet(f"{out}/model_flags")
-    screening.replace_model_flags(t.flags, model).write.mode("overwrite").parquet(f"{out}/flags")
+    model = stored(model, "ml_screening")
+    publish(screening.replace_model_flags(t.flags, model), "flags")
     return model
 
 
@@ -364,7 +375,8 @@ def enrichment_queue(spark, data_dir):
 def apply_enrichment(spark, data_dir):
     """Providers with registry attributes overwritten from fresh registry records."""
     t = Inputs(spark, data_dir)
-    return provider_ops.apply_enrichment(t.providers, registry.flatten_registry(t.table("registry")), RUN_AS_OF)
+    updated = provider_ops.apply_enrichment(t.providers, registry.flatten_registry(t.table("registry")), RUN_AS_OF)
+    return updated.select(*ENRICHED_COLUMNS)
 
 
 def enrich_providers_batch(spark, data_dir):
@@ -372,7 +384,7 @@ def enrich_providers_batch(spark, data_dir):
     t = Inputs(spark, data_dir)
     return maintenance.enrich_providers_batch(
         t.providers, t.flags, t.table("registry"), RUN_AS_OF, new_run_dir(spark, "enrich_providers_batch")
-    )
+    ).select(*ENRICHED_COLUMNS)
 
 
 def upsert_providers(spark, data_dir):
@@ -444,8 +456,9 @@ def refresh_exclusions(spark, data_dir):
 
 
 def clean_paid(spark, data_dir):
-    """Extract rows whose paid amount is a number."""
-    kept, _ = files.clean_paid(Inputs(spark, data_dir).table("payment_extract"))
+    """Extract rows whose paid amount is a number; the others are stored as rejects."""
+    kept, rejects = files.clean_paid(Inputs(spark, data_dir).table("payment_extract"))
+    publish(rejects, "payment_rejects")
     return kept
 
 

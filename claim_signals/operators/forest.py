@@ -196,7 +196,7 @@ def isolation_forest(features: DataFrame, columns: list[str] | None = None,
     c_psi = float(average_path_length([psi])[0])
     scored = features.mapInPandas(
         lambda it: _score_batches(it, columns, forest_bc, c_psi), "npi string, anomaly_score double"
-    )
+    ).checkpoint(eager=True)  # scored once, for the cut and for the result
     # the cut is a scalar subquery over the same scores, so nothing is collected
     cut = scored.agg(F.percentile_approx("anomaly_score", 1.0 - params.contamination, QUANTILE_ACCURACY)).scalar()
     return scored.select("npi", "anomaly_score", (F.col("anomaly_score") > cut).alias("is_outlier"))

@@ -44,6 +44,7 @@ def parse_registry(registry: DataFrame) -> DataFrame:
     ``unparseable`` or ``no_results`` (missing or empty results); it is null
     for usable rows.
     """
+    registry.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # JSON allows a repeated key; the last one counts
     doc = F.try_parse_json(F.col("payload"))
     parsed = registry.select("npi", "payload", doc.alias("_doc"))
     results = F.try_variant_get(F.col("_doc"), "$.results", "array<variant>")

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from claim_signals import schemas
 from claim_signals.functions.exprs import cents, fmt, money_sum, month_text, price, run_time, safe_div
 from claim_signals.functions.sqltext import sql_fmt, sql_money_sum
-from claim_signals.operators.benchmarks import PEER_KEYS, peer_benchmarks, with_provider
+from claim_signals.operators.benchmarks import PEER_KEYS, benchmarks_of, peer_benchmarks, with_provider
 from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
 from claim_signals.sources.spend import SCOPED_SPEND_SQL
+from claim_signals.sources.tables import stored
 
 PRICE = "PRICE_Z_SCORE_OUTLIER"
 CONCENTRATION = "EXTREME_CONCENTRATION"
@@ -195,12 +196,6 @@ def volume_outliers(spend: DataFrame, providers: DataFrame, benchmarks: DataFram
 # ----------------------------------------------------------- percentile
 
 
-def _group_sizes(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PEER_KEYS).agg(
-        F.count(F.lit(1)).alias("_n"), F.count("total_paid").alias("_nn")
-    )
-
-
 def _exact_rank(candidates: DataFrame) -> Column:
     """Exact percent rank of candidate rows that carry their group sizes.
 
@@ -234,10 +229,9 @@ def _percentile_hits(ranked: DataFrame, p: ScreeningParams) -> DataFrame:
 
 
 def _split_rank(hot: DataFrame, p: ScreeningParams) -> Column:
-    """Exact percent rank for groups with very many candidates, without
-    sorting any group in one task.
+    """Exact percent rank without sorting any group in one task.
 
-    Candidates of each such group are cut into value buckets of equal width
+    The candidates of each group are cut into value buckets of equal width
     on a log scale between the group's smallest and largest candidate (money
     amounts spread over orders of magnitude). A row's ``ge`` is the count of
     rows paying at least as much in its own bucket (a window over one bucket)
@@ -284,14 +278,10 @@ def _split_rank(hot: DataFrame, p: ScreeningParams) -> Column:
 def _percentile(rows: DataFrame, p: ScreeningParams) -> DataFrame:
     above_floor = F.col("total_paid") > F.lit(p.percentile_paid_floor)
     sizes = rows.groupBy(*PEER_KEYS).agg(
-        F.count(F.lit(1)).alias("_n"), F.count("total_paid").alias("_nn"), F.count_if(above_floor).alias("_nc")
+        F.count(F.lit(1)).alias("_n"), F.count("total_paid").alias("_nn")
     )
     sized = _join_on_keys(rows.where(above_floor), sizes, PEER_KEYS)
-    usual = sized.where(F.col("_nc") <= p.percentile_split_rows)
-    hot = sized.where(F.col("_nc") > p.percentile_split_rows)
-    return _percentile_hits(usual.withColumn("_rank", _exact_rank(usual)), p).unionByName(
-        _percentile_hits(_split_rank(hot, p), p)
-    )
+    return _percentile_hits(_split_rank(sized, p), p)
 
 
 def percentile_outliers(spend: DataFrame, providers: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) -> DataFrame:
@@ -300,8 +290,7 @@ def percentile_outliers(spend: DataFrame, providers: DataFrame, params: Screenin
     Ranks are exact: ascending by paid with nulls last, ties share the lowest
     rank and a lone row ranks 0. A null taxonomy forms its own group. The
     paid floor applies after ranking. Only rows above the floor are sorted,
-    and groups with more than ``percentile_split_rows`` of them are sorted in
-    value buckets, so no group is ever sorted whole in one task.
+    in value buckets, so no group is ever sorted whole in one task.
     """
     return _percentile(with_provider(spend, providers), params)
 
@@ -376,11 +365,12 @@ def screen_all(spend: DataFrame, providers: DataFrame, as_of: dt.datetime, bench
                params: ScreeningParams = DEFAULT_PARAMS) -> DataFrame:
     """Bag union of the six rule screens, stamped with the run time ``as_of``.
 
-    The spend-provider join is written once and shared by every screen, and
-    the peer benchmarks are shared by the price and volume screens.
+    The rows with their provider's attributes are stored once, so spend is read
+    and joined once for all screens; so are the peer benchmarks.
     """
-    rows = with_provider(spend, providers, ["taxonomy_desc", "name"])
-    bench = benchmarks if benchmarks is not None else peer_benchmarks(spend, providers)
+    used = ["billing_npi", "period", "hcpcs_code", "total_paid", "total_claims", "unique_beneficiaries", "taxonomy_desc", "name"]
+    rows = stored(with_provider(spend, providers, ["taxonomy_desc", "name"]).select(*used), "screened_rows")
+    bench = benchmarks if benchmarks is not None else stored(benchmarks_of(rows), "screened_benchmarks")
     rollup = _provider_rollup(rows)
     parts = [
         _price_outliers(rows, bench, params),
@@ -396,30 +386,6 @@ def screen_all(spend: DataFrame, providers: DataFrame, as_of: dt.datetime, bench
 
 # ------------------------------------------------------- reference SQL
 
-_PEERS = """
-, rows AS (SELECT s.*, p.taxonomy_desc, p.name FROM spend s JOIN providers p ON s.billing_npi = p.npi)
-, bench AS (
-  SELECT taxonomy_desc, period, hcpcs_code,
-         AVG(total_paid / NULLIF(total_claims, 0)) AS mean,
-         STDDEV_SAMP(total_paid / NULLIF(total_claims, 0)) AS sd,
-         SUM(total_claims) AS peer_claims,
-         COUNT(DISTINCT billing_npi) AS peers
-  FROM rows WHERE taxonomy_desc IS NOT NULL GROUP BY 1, 2, 3)
-, j AS (
-  SELECT r.*, b.mean, b.sd, b.peers, CAST(b.peer_claims AS DOUBLE) / NULLIF(b.peers, 0) AS m,
-         r.total_paid / NULLIF(r.total_claims, 0) AS price
-  FROM rows r JOIN bench b USING (taxonomy_desc, period, hcpcs_code))
-"""
-
-PRICE_OUTLIERS_SQL = SCOPED_SPEND_SQL + _PEERS + f"""
-SELECT billing_npi AS npi, '{PRICE}' AS flag_type, (price - mean) / NULLIF(sd, 0) AS flag_score,
-       'Paid per claim of $' || {sql_fmt('price', 2)} || ' for code ' || hcpcs_code || ' is '
-       || {sql_fmt('(price - mean) / NULLIF(sd, 0)', 1)}
-       || ' standard deviations above the peer mean of $' || {sql_fmt('mean', 2)} AS reason
-FROM j
-WHERE price - mean > 5.0 * sd AND total_paid > 20000 AND peers >= 3
-"""
-
 CONCENTRATION_FLAGS_SQL = SCOPED_SPEND_SQL + f"""
 , rows AS (SELECT s.*, p.taxonomy_desc, p.name FROM spend s JOIN providers p ON s.billing_npi = p.npi)
 , tot AS (SELECT billing_npi, {sql_money_sum('total_paid')} AS total FROM rows GROUP BY 1)
@@ -456,15 +422,6 @@ SELECT billing_npi AS npi, '{NEW_ENTRANT}' AS flag_type, 1.0 AS flag_score,
 FROM agg WHERE first_period > DATE '2020-01-01' AND amount > 1000000
 """
 
-VOLUME_OUTLIERS_SQL = SCOPED_SPEND_SQL + _PEERS + f"""
-SELECT billing_npi AS npi, '{VOLUME}' AS flag_type, CAST(total_claims AS DOUBLE) / NULLIF(m, 0) AS flag_score,
-       CAST(total_claims AS VARCHAR) || ' claims for code ' || hcpcs_code || ' are '
-       || {sql_fmt('CAST(total_claims AS DOUBLE) / NULLIF(m, 0)', 1)} || ' times the peer mean of '
-       || {sql_fmt('m', 1)} || ' claims per provider' AS reason
-FROM j
-WHERE total_claims > 10.0 * m AND total_claims > 500 AND peers >= 5
-"""
-
 PERCENTILE_OUTLIERS_SQL = SCOPED_SPEND_SQL + f"""
 , rows AS (SELECT s.*, p.taxonomy_desc FROM spend s JOIN providers p ON s.billing_npi = p.npi)
 , ranked AS (
@@ -486,13 +443,3 @@ SELECT billing_npi AS npi, '{DENSITY}' AS flag_type,
 FROM spend
 WHERE unique_beneficiaries > 0 AND CAST(total_claims AS DOUBLE) / unique_beneficiaries > 20 AND total_paid > 10000
 """
-
-
-def screen_all_sql(as_of: str) -> str:
-    """Reference SQL for :func:`screen_all` with run time ``as_of`` (ISO text)."""
-    parts = [
-        PRICE_OUTLIERS_SQL, CONCENTRATION_FLAGS_SQL, NEW_ENTRANTS_SQL,
-        VOLUME_OUTLIERS_SQL, PERCENTILE_OUTLIERS_SQL, CLAIM_DENSITY_SQL,
-    ]
-    union = "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)
-    return f"SELECT npi, flag_type, flag_score, reason, TIMESTAMP '{as_of}' AS detected_at FROM ({union})"

@@ -47,7 +47,6 @@ class ScreeningParams:
     percentile_rank: float = 0.99
     percentile_paid_floor: float = 50_000.0
     # peer groups with more rows above the floor are ranked in value buckets
-    percentile_split_rows: int = 1_000_000
     percentile_split_buckets: int = 128
     # claim density screen
     density_ratio: float = 20.0

@@ -73,17 +73,16 @@ def build_providers(registry_docs: DataFrame, scope_zips: DataFrame, payments: D
                     as_of: dt.datetime, out_dir: str) -> DataFrame:
     """Build the provider dimension from registry answers.
 
-    County NPIs are found in the registry (written as JSON Lines), providers
-    billing in the spend file from a county address get stub rows, and every
+    County NPIs are found in the registry (written as JSON Lines), these and
+    all unknown billers in the spend file get stub rows, and every
     provider with a registry record gets its name, taxonomy, addresses and
     official filled in.
     """
     scope = registry.scope_providers(registry_docs, scope_zips)
     scope.write.mode("overwrite").json(f"{out_dir}/scope_npis")
     scope = payments.sparkSession.read.schema("npi string").json(f"{out_dir}/scope_npis")
-    billers = payments.select(F.col("billing_provider_npi_num").alias("npi")).distinct()
-    county_billers = billers.join(scope, "npi", "left_semi")
-    base = provider_ops.backfill_providers(providers, scope.unionByName(county_billers), as_of)
+    billers = payments.select(F.col("billing_provider_npi_num").alias("npi"))
+    base = provider_ops.backfill_providers(providers, scope.unionByName(billers), as_of)
     details = registry.flatten_registry(registry_docs)
     return _snapshot(provider_ops.apply_enrichment(base, details, as_of), f"{out_dir}/providers")
 

@@ -57,21 +57,3 @@ def replace_model_flags(existing: DataFrame, model_flags: DataFrame) -> DataFram
     """The flags table with every earlier model flag replaced by ``model_flags``."""
     kept = existing.where(F.col("flag_type").isNull() | (F.col("flag_type") != F.lit(ML_FLAG)))
     return kept.select(*schemas.FLAG_COLUMNS).unionByName(model_flags.select(*schemas.FLAG_COLUMNS))
-
-
-def review_priorities_sql(flags_sql: str) -> str:
-    """Reference SQL for :func:`review_priorities` over the flags of ``flags_sql``."""
-    return f"""
-WITH flags AS ({flags_sql}),
-     fc AS (SELECT npi, COUNT(*) AS flag_count FROM flags GROUP BY 1),
-     sp AS (SELECT billing_provider_npi_num AS npi,
-                   CAST(SUM(CAST(round(total_paid * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS s
-            FROM payments GROUP BY 1),
-     board AS (
-       SELECT p.npi, p.name, p.taxonomy_desc, fc.flag_count, p.risk_score, COALESCE(sp.s, 0.0) AS total_spend
-       FROM fc JOIN providers p ON p.npi = fc.npi LEFT JOIN sp ON sp.npi = p.npi
-       ORDER BY fc.flag_count DESC, total_spend DESC, p.npi LIMIT 20)
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY flag_count DESC, total_spend DESC, npi) AS INTEGER) AS rank,
-       npi, name, taxonomy_desc, flag_count, risk_score, total_spend
-FROM board
-"""

@@ -42,7 +42,7 @@ def clean_paid(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
     The amount is trimmed before it is tested; commas, currency signs,
     words and blanks are not numbers. Zero and negative amounts stay.
     """
-    text = F.trim(F.col("total_paid"))
+    text = F.regexp_replace("total_paid", r"(?U)\A\s+|\s+\z", "")
     ok = F.coalesce(text.rlike(NUMBER_PATTERN), F.lit(False))
     marked = extract.withColumn("_ok", ok)
     kept = marked.where(F.col("_ok")).select(
@@ -67,22 +67,25 @@ def load_spend_extract(cleaned: DataFrame) -> DataFrame:
     )
 
 
-# Null marker of the entity CSV; empty text is written as a quoted "".
-CSV_NULL = "\\N"
+# Null marker of the entity CSV, a control character that text fields don't
+# hold; empty text is written as a quoted "".
+CSV_NULL = "\x01"
 
 
 def write_entities(entities: DataFrame, path: str) -> None:
     """Write entity rows (provider column names) as the seven-column entity CSV.
 
-    Nulls are written as ``\\N`` so that they stay distinct from empty text.
+    Nulls are written as ``CSV_NULL`` so that they stay distinct from any text;
+    padding, quotes and line breaks in fields are kept.
     """
     out = entities.select(*[F.col(src).alias(header) for header, src in schemas.ENTITY_HEADERS.items()])
-    out.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL).csv(path)
+    writer = out.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def read_entities(spark: SparkSession, path: str) -> DataFrame:
     """Read an entity CSV by header name into provider column names, all text."""
-    raw = spark.read.option("header", True).option("inferSchema", False).option("nullValue", CSV_NULL).csv(path)
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", CSV_NULL).csv(path)
     return raw.select(*[F.col(header).cast("string").alias(dst) for header, dst in schemas.ENTITY_HEADERS.items()])
 
 

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from claim_signals import schemas
 
-MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_PATTERN = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
+
+# A provider's rows are dealt out to so many parts for a join on its id.
+PROVIDER_PARTS = 16
 
 # Reference SQL (DuckDB) for the in-scope spend rows; query SQL builds on it.
 SCOPED_SPEND_SQL = """
@@ -59,16 +62,36 @@ def canonical_spend(payments: DataFrame, state: str | None = None, county: str |
     )
 
 
+def join_provider(spend: DataFrame, providers: DataFrame, how: str) -> DataFrame:
+    """Join spend rows with ``providers`` (unique ``_npi`` and attributes) on the billing id.
+
+    If the join has to shuffle, the rows of a provider go to ``PROVIDER_PARTS``
+    tasks, where the provider stands in each: one that bills a large share of
+    all rows does not end up in one task, and a later sum per provider is
+    formed in parts before its own shuffle.
+    """
+    part = F.pmod(F.xxhash64("hcpcs_code", "period", "servicing_npi", "total_paid"), F.lit(PROVIDER_PARTS)).cast("int")
+    each = providers.withColumn("_provider_part", F.explode(F.sequence(F.lit(0), F.lit(PROVIDER_PARTS - 1))))
+    match = (F.col("billing_npi") == F.col("_npi")) & (F.col("_part") == F.col("_provider_part"))
+    return spend.withColumn("_part", part).join(each, match, how).drop("_part", "_provider_part", "_npi")
+
+
+def checked_months(payments: DataFrame) -> DataFrame:
+    """``payments``, failing on any row whose month is not a valid ``YYYY-MM``.
+
+    The random term is always true; it keeps the check before a join that
+    would otherwise first remove rows.
+    """
+    valid = strict_month(F.col("claim_from_month")).isNotNull()
+    return payments.where((F.rand(0) >= 0) & valid)
+
+
 def scoped_spend(payments: DataFrame, providers: DataFrame, state: str | None = None, county: str | None = None) -> DataFrame:
     """Canonical spend of billing providers present in ``providers``.
 
-    A left semi join: it adds no columns and never multiplies rows. Spark
-    broadcasts the provider ids when they fit its broadcast threshold and
-    otherwise shuffles both sides (AQE splits a skewed hot provider).
+    A left semi join: it adds no columns and never multiplies rows.
     """
-    ids = providers.select(F.col("npi").alias("_npi"))
-    spend = canonical_spend(payments, state, county)
-    return spend.join(ids, spend["billing_npi"] == ids["_npi"], "left_semi")
+    return join_provider(canonical_spend(payments, state, county), providers.select(F.col("npi").alias("_npi")), "left_semi")
 
 
 def scope_labels(scope_zips: DataFrame) -> tuple[str, str]:
@@ -83,19 +106,24 @@ def scope_labels(scope_zips: DataFrame) -> tuple[str, str]:
 
 
 def ingest_spend(payments: DataFrame, providers: DataFrame, scope_zips: DataFrame) -> DataFrame:
-    """County spend from the national file, stamped with the county's labels."""
+    """County spend from the national file, stamped with the county's labels.
+
+    A bad month on any row, in scope or not, fails the load.
+    """
     state, county = scope_labels(scope_zips)
-    return scoped_spend(payments, providers, state, county)
+    return scoped_spend(checked_months(payments), providers, state, county)
 
 
 def write_spend(spend: DataFrame, path: str) -> None:
     """Replace the spend table at ``path``, partitioned by month.
 
-    No shuffle: each task sorts its own rows by month and provider, so it
-    writes one file per month it holds and files are clustered by NPI.
+    Rows are gathered by month first, a large month in several parts of the
+    advisory partition size, so the number of files follows the data. Within
+    files they are sorted by provider.
     """
     (
         spend.select(*schemas.SPEND_COLUMNS)
+        .hint("rebalance", F.col("period"))
         .sortWithinPartitions("period", "billing_npi", "hcpcs_code")
         .write.mode("overwrite")
         .partitionBy("period")

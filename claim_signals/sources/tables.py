@@ -44,6 +44,41 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder and read back: steps that use it share one computation,
+    and a lost executor does not repeat what came before it."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+TABLE_ROOT = "spark.claimSignals.tables"
+
+
+def _history(spark: SparkSession, table: str) -> str:
+    return f"{spark.conf.get(TABLE_ROOT, f'{storage_root(spark)}/tables').rstrip('/')}/{table}"
+
+
+def publish(df: DataFrame, table: str) -> DataFrame:
+    """Make ``df`` the current content of a stored table, and return it read back.
+
+    Each version is written whole to a folder of its own before the table's
+    history names it, so readers of the version before are not disturbed.
+    Tables stand in the folder that ``spark.claimSignals.tables`` names.
+    """
+    spark, home = df.sparkSession, _history(df.sparkSession, table)
+    path = f"{home}/versions/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(f"{home}/history")
+    return current(spark, table)
+
+
+def current(spark: SparkSession, table: str) -> DataFrame:
+    """The latest published version of a stored table."""
+    latest = spark.read.schema("path string").parquet(f"{_history(spark, table)}/history").agg({"path": "max"}).first()[0]
+    return spark.read.parquet(latest)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of a job."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

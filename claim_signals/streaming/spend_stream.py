@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claim_signals import schemas
-from claim_signals.sources.spend import scoped_spend, scope_labels
+from claim_signals.sources.spend import checked_months, scope_labels, scoped_spend
 
 
 def spend_stream(spark: SparkSession, landing_dir: str, providers: DataFrame, scope_zips: DataFrame,
@@ -25,7 +25,7 @@ def spend_stream(spark: SparkSession, landing_dir: str, providers: DataFrame, sc
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     payments = reader.parquet(landing_dir)
-    return scoped_spend(payments, providers, state, county).select(*schemas.SPEND_COLUMNS)
+    return scoped_spend(checked_months(payments), providers, state, county).select(*schemas.SPEND_COLUMNS)
 
 
 def start_spend_ingest(spark: SparkSession, landing_dir: str, providers: DataFrame, scope_zips: DataFrame,

@@ -33,12 +33,11 @@ def brute_force_flags(rows, rank_floor, paid_floor):
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.sampled_from(["A", "B", "C"]), st.sampled_from(["X1", "X2"]), AMOUNTS),
                 min_size=1, max_size=30),
-       st.booleans())
-def test_exact_percentile_matches_brute_force(spark, data, split):
+       st.sampled_from([1, 3, 128]))
+def test_exact_percentile_matches_brute_force(spark, data, buckets):
     p = providers(spark, [("A", "a", "Clinic"), ("B", "b", "Clinic"), ("C", "c", "Clinic")])
     s = spend(spark, [(npi, code, "2021-01", paid, 1, 1) for npi, code, paid in data])
-    params = ScreeningParams(percentile_rank=0.6, percentile_split_rows=1 if split else 1_000_000,
-                             percentile_split_buckets=3)
+    params = ScreeningParams(percentile_rank=0.6, percentile_split_buckets=buckets)
     got = sorted(
         (r["npi"], r["reason"].rsplit(" ", 1)[-1], r["flag_score"])
         for r in screens.percentile_outliers(s, p, params).collect()

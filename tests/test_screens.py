@@ -121,7 +121,7 @@ def test_split_ranking_of_hot_groups_is_exact(spark, data_root):
     t = Inputs(spark, f"{data_root}/sf0.01")
     usual = screens.percentile_outliers(t.all_spend, t.providers)
     split = screens.percentile_outliers(
-        t.all_spend, t.providers, ScreeningParams(percentile_split_rows=2, percentile_split_buckets=4)
+        t.all_spend, t.providers, ScreeningParams(percentile_split_buckets=4)
     )
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, usual.collect()))
     # groups with many tied amounts straddling bucket cuts
@@ -131,7 +131,7 @@ def test_split_ranking_of_hot_groups_is_exact(spark, data_root):
     s = spend(spark, rows)
     usual = screens.percentile_outliers(s, p, ScreeningParams(percentile_rank=0.9))
     split = screens.percentile_outliers(
-        s, p, ScreeningParams(percentile_rank=0.9, percentile_split_rows=5, percentile_split_buckets=8)
+        s, p, ScreeningParams(percentile_rank=0.9, percentile_split_buckets=8)
     )
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, usual.collect()))
     assert usual.count() > 0
