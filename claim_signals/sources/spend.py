@@ -70,7 +70,7 @@ def join_provider(spend: DataFrame, providers: DataFrame, how: str) -> DataFrame
     all rows does not end up in one task, and a later sum per provider is
     formed in parts before its own shuffle.
     """
-    part = F.pmod(F.xxhash64("hcpcs_code", "period", "servicing_npi", "total_paid"), F.lit(PROVIDER_PARTS)).cast("int")
+    part = F.pmod(F.xxhash64("hcpcs_code", "period"), F.lit(PROVIDER_PARTS)).cast("int")
     each = providers.withColumn("_provider_part", F.explode(F.sequence(F.lit(0), F.lit(PROVIDER_PARTS - 1))))
     match = (F.col("billing_npi") == F.col("_npi")) & (F.col("_part") == F.col("_provider_part"))
     return spend.withColumn("_part", part).join(each, match, how).drop("_part", "_provider_part", "_npi")

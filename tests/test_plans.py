@@ -6,6 +6,7 @@ import os
 import pytest
 
 from claim_signals import jobs
+from claim_signals.operators import benchmarks, screens
 
 QUERY_JOBS = [
     "peer_benchmarks", "code_benchmarks", "price_outliers", "concentration_flags", "new_entrants",
@@ -40,8 +41,13 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     assert "IsNotNull(total_unique_beneficiaries)" in scan or "GreaterThan(total_unique_beneficiaries,0)" in scan
 
 
-def test_only_the_forest_runs_python(spark, data_root):
-    scored = jobs.isolation_forest(spark, os.path.join(data_root, "sf0.001"))
-    plan = executed_plan(scored)
-    assert "MapInPandas" in plan
-    assert "BatchEvalPython" not in plan
+def test_the_forest_scores_rows_once_and_in_batches(spark, data_root):
+    plan = executed_plan(jobs.isolation_forest(spark, os.path.join(data_root, "sf0.001")))
+    assert "ExistingRDD" in plan  # the saved scores, for the cut and for the result
+    assert "MapInPandas" not in plan and "BatchEvalPython" not in plan
+
+
+def test_stored_results_come_from_plans_without_python(spark, data_root):
+    t = jobs.Inputs(spark, os.path.join(data_root, "sf0.001"))
+    for df in (benchmarks.peer_benchmarks(t.all_spend, t.providers), screens.screen_all(t.all_spend, t.providers, jobs.RUN_AS_OF)):
+        assert not [node for node in FORBIDDEN if node in executed_plan(df)]
