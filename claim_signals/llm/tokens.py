@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+import struct
 
 MEMORY = 1_000_000
+#: A comma or full stop that ends a word.
+_STOP = re.compile(r"[.,](?<=[^\W\d_][.,])(?=\s)")
 
 
 @functools.lru_cache(maxsize=1)
@@ -22,24 +26,23 @@ def encode(texts: list[str | None], path: str, end_id: int | None = None) -> lis
     """The ids of each text as little-endian unsigned 32-bit integers, then ``end_id`` if given.
 
     ``path`` names a tokenizer that drops white space and never joins what
-    white space separates, such as one with word ends: a text's ids are then
-    those of its parts between spaces and line breaks, so that a part seen
-    before is looked up. At most ``MEMORY`` parts are remembered. Texts that
+    white space separates, nor words with commas and full stops, such as one
+    with word ends: a text's ids are then those of its parts between these, so
+    that a part seen before is looked up. At most ``MEMORY`` parts are remembered. Texts that
     write out a special token are encoded as ordinary text. Null counts as empty.
     """
-    import numpy as np
-
     tokenizer, known = _encoder(path)
     end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
     found = []
     for text in texts:
-        parts = (text or "").replace("\n", " ").split(" ")
+        parts = _STOP.sub(r" \g<0>", text or "").replace("\n", " ").split(" ")
         if new := [x for x in set(parts) if x not in known]:
             if len(known) > MEMORY:
                 known.clear()
                 known[""] = b""
                 new = list(set(parts) - {""})
             for part, got in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[part] = np.array(got.ids, "<u4").tobytes()
+                ids = got.ids
+                known[part] = struct.pack(f"<{len(ids)}I", *ids)
         found.append(b"".join(map(known.__getitem__, parts)) + end)
     return found
