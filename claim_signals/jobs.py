@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from claim_signals import schemas
 from claim_signals.operators import benchmarks as bench_ops
-from claim_signals.operators import explore, features, forest, investigate, providers as provider_ops, registry, screens
+from claim_signals.operators import exclusions as exclusion_ops
+from claim_signals.operators import explore, features, forest, investigate, providers as provider_ops, registry, relations, screens
 from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
 from claim_signals.plans import maintenance, screening, studies
 from claim_signals.sources import files
@@ -504,3 +505,47 @@ def exclusion_reinstatements(spark, data_dir):
     """Exclusion marks whose listing carries a reinstatement or waiver date."""
     t = Inputs(spark, data_dir)
     return investigate.exclusion_reinstatements(t.providers, t.exclusions)
+
+
+# --------------------------------------------- national and follow-up reviews
+
+
+def national_screening(spark, data_dir):
+    """Every biller in the national file enriched, marked and screened; replaces the stored tables."""
+    t = Inputs(spark, data_dir)
+    return maintenance.national_screening(t.table("payments"), t.providers, t.table("registry"), t.table("exclusion_list"), RUN_AS_OF)
+
+
+def servicing_study(spark, data_dir):
+    """Who performs the billed work; the spend that names nobody is stored as ``unattributed_spend``."""
+    t = Inputs(spark, data_dir)
+    publish(relations.unattributed_spend(t.spend), "unattributed_spend")
+    return relations.servicing_study(t.spend, t.table("servicing_registry"), t.table("registry"))
+
+
+def paid_while_excluded(spark, data_dir):
+    """Money paid to excluded providers; listings without a valid date are stored as ``undated_listings``."""
+    t = Inputs(spark, data_dir)
+    publish(exclusion_ops.undated_listings(t.exclusions), "undated_listings")
+    return exclusion_ops.paid_while_excluded(t.spend, t.providers, t.exclusions)
+
+
+def flag_changes(spark, data_dir):
+    """Stored rule flags against those of a fresh run, which then replaces them."""
+    t = Inputs(spark, data_dir)
+    fresh = stored(screens.screen_all(t.all_spend, t.providers, RUN_AS_OF), "fresh_flags")
+    changes = stored(screening.flag_changes(t.flags, fresh), "flag_changes")
+    publish(fresh, "flags")
+    return changes
+
+
+def ownership_groups(spark, data_dir):
+    """Organisations that share a name, an official or an address, with each group's spending."""
+    t = Inputs(spark, data_dir)
+    return relations.ownership_groups(t.providers, t.all_spend)
+
+
+def exclusion_name_candidates(spark, data_dir):
+    """Providers that an exclusion entry without an NPI may mean, by name and state."""
+    t = Inputs(spark, data_dir)
+    return exclusion_ops.exclusion_name_candidates(t.providers, t.exclusions)

@@ -32,6 +32,7 @@ NEW_ENTRANT = "SUDDEN_UTILIZATION"
 VOLUME = "VOLUME_OUTLIER"
 PERCENTILE = "PERCENTILE_OUTLIER"
 DENSITY = "CLAIM_MILL_RATIO"
+RULE_FLAGS = (PRICE, CONCENTRATION, NEW_ENTRANT, VOLUME, PERCENTILE, DENSITY)
 
 
 def _flags(df: DataFrame, flag_type: str, score: Column, reason: Column) -> DataFrame:

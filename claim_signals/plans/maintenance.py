@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claim_signals import schemas
+from claim_signals.functions.exprs import money_sum
 from claim_signals.operators import benchmarks as bench_ops
 from claim_signals.operators import registry
 from claim_signals.operators import providers as provider_ops
@@ -22,8 +23,9 @@ from claim_signals.operators.screens import screen_all
 from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
 from claim_signals.plans.screening import ml_screening
 from claim_signals.sources import files
-from claim_signals.sources.spend import ingest_spend, read_spend, write_spend
+from claim_signals.sources.spend import canonical_spend, ingest_spend, read_spend, write_spend
 from claim_signals.sources.store import TABLE_SCHEMAS, save_table
+from claim_signals.sources.tables import publish, stored
 
 
 def _snapshot(df: DataFrame, path: str) -> DataFrame:
@@ -130,6 +132,31 @@ def run_screening(payments: DataFrame, providers: DataFrame, scope_zips: DataFra
     return ScreeningRun(spend, exclusions, marked, bench, flags)
 
 
+def national_screening(payments: DataFrame, providers: DataFrame, registry_docs: DataFrame, exclusion_list: DataFrame,
+                       as_of: dt.datetime, params: ScreeningParams = DEFAULT_PARAMS) -> DataFrame:
+    """Screen every biller of the national spend file, known to the county or not.
+
+    Unknown billers get stub rows, which the registry then fills in like all
+    others. Replaces the published tables ``providers``, ``spend``,
+    ``exclusions``, ``benchmarks`` and ``flags``; ``unresolved_billers`` lists
+    the billers that remain stubs. Returns each provider with its lifetime
+    paid and number of flags.
+    """
+    spend = publish(canonical_spend(payments), "spend")
+    exclusions = publish(files.ingest_exclusions(exclusion_list), "exclusions")
+    details = stored(registry.flatten_registry(registry_docs), "registry_details")
+    known = provider_ops.backfill_providers(providers, spend.select(F.col("billing_npi").alias("npi")), as_of)
+    current = publish(provider_ops.mark_excluded(provider_ops.apply_enrichment(known, details, as_of), exclusions), "providers")
+    stubs = current.select("npi").join(providers, "npi", "left_anti").join(details, "npi", "left_anti")
+    publish(stubs, "unresolved_billers")
+    bench = publish(bench_ops.peer_benchmarks(spend, current), "benchmarks")
+    flags = publish(screen_all(spend, current, as_of, bench, params), "flags")
+    paid = spend.groupBy(F.col("billing_npi").alias("npi")).agg(money_sum("total_paid").alias("total_paid"))
+    raised = flags.groupBy("npi").agg(F.count("*").alias("flag_count"))
+    return current.select("npi", "name", "taxonomy_desc", "is_excluded").join(paid, "npi", "left").join(raised, "npi", "left").fillna(
+        0, ["total_paid", "flag_count"])
+
+
 REFRESH_EXCLUSIONS_SQL = """
 SELECT (SELECT COUNT(*) FROM exclusion_list) AS listed_rows,
        (SELECT COUNT(*) FROM providers

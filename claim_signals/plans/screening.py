@@ -12,7 +12,7 @@ from claim_signals.functions.exprs import money_sum, run_time
 from claim_signals.operators import forest
 from claim_signals.operators.benchmarks import peer_benchmarks
 from claim_signals.operators.features import provider_features
-from claim_signals.operators.screens import screen_all
+from claim_signals.operators.screens import RULE_FLAGS, screen_all
 from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
 
 ML_FLAG = forest.ML_FLAG
@@ -57,3 +57,18 @@ def replace_model_flags(existing: DataFrame, model_flags: DataFrame) -> DataFram
     """The flags table with every earlier model flag replaced by ``model_flags``."""
     kept = existing.where(F.col("flag_type").isNull() | (F.col("flag_type") != F.lit(ML_FLAG)))
     return kept.select(*schemas.FLAG_COLUMNS).unionByName(model_flags.select(*schemas.FLAG_COLUMNS))
+
+
+def flag_changes(stored_flags: DataFrame, fresh_flags: DataFrame) -> DataFrame:
+    """Which flags of earlier runs a new run of the rule screens adds (``new``), keeps (``kept``) or no longer raises (``withdrawn``).
+
+    Flags are compared by provider and type; scores, reasons and run times
+    play no part. Stored flags without an NPI and those of other types, such
+    as the model's, are left out.
+    """
+    rules = stored_flags.where(F.col("npi").isNotNull() & F.col("flag_type").isin(*RULE_FLAGS))
+    both = rules.select("npi", "flag_type", F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
+        fresh_flags.select("npi", "flag_type", F.lit(0).alias("old"), F.lit(1).alias("new")))
+    counts = both.groupBy("npi", "flag_type").agg(F.sum("old").alias("stored_rows"), F.sum("new").alias("fresh_rows"))
+    change = F.when(F.col("stored_rows") == 0, "new").when(F.col("fresh_rows") == 0, "withdrawn").otherwise("kept")
+    return counts.withColumn("change", change)
