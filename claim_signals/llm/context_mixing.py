@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claim_signals.llm.graph import written
+from claim_signals.sources.tables import stored
 from claim_signals.llm.words import blocks, mix, word_hashes
 
 ORDERS = (1, 2, 3, 4, 6)
@@ -218,14 +218,14 @@ def language_model_scores(documents: DataFrame, held_out: Column, key: str = "do
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(text).alias("text"),
                             F.col(language).alias("language"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     common = rows.where("not held_out and language is not null").groupBy("language").count().orderBy(F.desc("count"), "language").limit(LANGUAGES).collect()
-    words = written(_word_counts(rows, [c["language"] for c in common]), "words")
+    words = stored(_word_counts(rows, [c["language"] for c in common]), "words")
     tokens, known, once, *by_language = words.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0), F.count_if(F.col("count") == 1),
         *[F.sum(f"count_{i}") for i in range(len(common))]).first()
     unseen = min(max(once, 1) / tokens, 0.5) if tokens else 1.0
     priors = np.array([*(c["count"] for c in common), 1], float)
     priors = np.log10(priors / priors.sum())
-    scored = written(_scored(words, _trained(words, _predictor_counts(words)), tokens, by_language, unseen), "word-scores")
+    scored = stored(_scored(words, _trained(words, _predictor_counts(words)), tokens, by_language, unseen), "word-scores")
     frequent = scored.where((F.col("count") >= FREQUENT * tokens) & (F.col("count") > 0) | (F.col("hash") == 0)).toArrow().sort_by("hash")
     hashes, counts = frequent.column("hash").to_numpy(), frequent.column("count").to_numpy()
     base = lambda c: np.log10((c + 0.1) / (tokens + 0.1 * (known + 1)))

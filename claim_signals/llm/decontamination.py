@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claim_signals.llm.graph import written
+from claim_signals.sources.tables import stored
 
 RUN, SPREAD = 3, 4
 BLOCK_WORDS = 2_000_000
@@ -167,7 +167,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.5
     """The documents, with all their columns, that hold no test item; see :func:`benchmark_leaks`."""
     for number, items in enumerate(_blocks(benchmark, item_key, item_text)):
         if number:
-            documents = written(documents, "clean")
+            documents = stored(documents, "clean")
 
         def clean(batches: Iterator[pa.RecordBatch], matcher: Matcher = _matcher(documents, items, text, least)) -> Iterator[pa.RecordBatch]:
             for batch in batches:

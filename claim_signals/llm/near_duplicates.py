@@ -10,9 +10,9 @@
    than its sketch, they lie within both sketches but for a chance below one in
    a million.)
 3. Each list is sorted by the value that follows the run, and each class is
-   linked with its neighbour and with the smallest class of the list. So a list of n
-   classes gives at most 2 n candidates, and large groups are linked through
-   many different lists.
+   linked with its neighbour and with a smallest class of the list. So a list of n
+   classes gives about 2 n candidates at most, and large groups are linked
+   through many different lists.
 4. The sketch of the union estimates the likeness and drops clear misses.
 5. The full sets confirm each link exactly.
 """
@@ -27,8 +27,9 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claim_signals.llm.graph import components, written
+from claim_signals.functions.graph import components
 from claim_signals.llm.words import mix, shingle_sets
+from claim_signals.sources.tables import stored
 
 KEPT = 64
 RUN = 3
@@ -76,14 +77,60 @@ def _lists(classes: DataFrame) -> DataFrame:
     return classes.select("id", "n_shingles", "sketch").mapInArrow(listed, f"list long, following long, id {id_type}, n_shingles long")
 
 
+def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs (``a``, ``b``) of sorted list rows: each with the one before it and with the smallest class of its list so far.
+
+    The rows at either end of the partition, and the smallest classes there,
+    come out as well, without ``b``: their lists may go on in the next partition.
+    """
+    def ends(rows: pa.RecordBatch) -> pa.RecordBatch:
+        none = pa.nulls(rows.num_rows, rows.column("id").type)
+        return pa.record_batch([*(rows.column(c) for c in ("list", "following", "n_shingles", "id")), none], names=names)
+
+    names, open_rows = ["list", "following", "n_shingles", "a", "b"], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        begins = open_rows is None
+        rows = batch if begins else pa.Table.from_batches([open_rows, batch]).combine_chunks().to_batches()[0]
+        lists, sizes, ids = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("list", "n_shingles", "id"))
+        new = np.concatenate(([True], lists[1:] != lists[:-1]))
+        stretch, rank = np.cumsum(new) - 1, np.unique(ids, return_inverse=True)[1]
+        order = np.lexsort((rank, stretch))
+        heads = order[np.flatnonzero(new)]
+        each = np.arange(len(lists))
+        one, other = np.tile(each, 2), np.concatenate((each - ~new, heads[stretch]))
+        fits = (rank[one] != rank[other]) & (100 * np.minimum(sizes[one], sizes[other]) >= percent * np.maximum(sizes[one], sizes[other]))
+        pairs = np.unique(np.sort(np.stack((rank[one[fits]], rank[other[fits]])), axis=0), axis=1)
+        place = np.zeros(len(ids), np.int64)
+        place[rank] = each
+        none = pa.nulls(pairs.shape[1], pa.int64())
+        yield pa.record_batch([none, none, none, *(rows.column("id").take(pa.array(place[side])) for side in pairs)], names=names)
+        if begins:
+            yield ends(rows.take(pa.array([0, heads[0]])))
+        open_rows = rows.take(pa.array([heads[-1], len(lists) - 1]))
+    if open_rows is not None:
+        yield ends(open_rows)
+
+
 def _candidates(lists: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of classes next to each other in a list, or with its smallest class, whose sizes allow the likeness."""
+    """Distinct pairs of classes next to each other in a list, or with a smallest class of it, whose sizes allow the likeness.
+
+    The sorted lists are cut into ranges of equal size, so one that holds a
+    large share of all documents is spread over many tasks. What is left to
+    link are the few rows at the ends of the ranges.
+    """
+    id_type = lists.schema["id"].dataType.simpleString()
+    place = ["list", "following", "id"]
+    found = stored(lists.repartitionByRange(*place).sortWithinPartitions(*place).mapInArrow(
+        lambda batches: _linked(batches, percent), f"list long, following long, n_shingles long, a {id_type}, b {id_type}"), "linked")
     whole = Window.partitionBy("list")
-    row = F.struct("id", "n_shingles")
-    near = lists.select("id", "n_shingles", F.lag(row).over(whole.orderBy("following", "id")).alias("before"), F.min(row).over(whole).alias("head"))
-    pairs = near.where("before is not null").select("id", "n_shingles", F.explode(F.array_distinct(F.array("before", "head"))).alias("other"))
+    row = F.struct(F.col("a").alias("id"), "n_shingles")
+    ends = found.where("b is null").select("a", "n_shingles", F.lag(row).over(whole.orderBy("following", "a")).alias("before"), F.min(row).over(whole).alias("head"))
+    across = ends.where("before is not null").select("a", "n_shingles", F.explode(F.array("before", "head")).alias("other")).where("a <> other.id")
     allowed = 100 * F.least("n_shingles", "other.n_shingles") >= percent * F.greatest("n_shingles", "other.n_shingles")
-    return pairs.where(allowed).select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
+    across = across.where(allowed).select(F.least("a", "other.id").alias("a"), F.greatest("a", "other.id").alias("b"))
+    return found.where("b is not null").select("a", "b").union(across).distinct()
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -134,7 +181,7 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
     id_type = documents.schema["id"].dataType.simpleString()
     named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     packed = documents.mapInArrow(squeeze, f"id {id_type}, text binary")  # texts are shuffled whatever the number of pairs
-    full = written(packed.join(named.hint("merge"), "id", "left_semi").mapInArrow(sets, f"id {id_type}, values binary").dropDuplicates(["id"]), "sets")
+    full = stored(packed.join(named.hint("merge"), "id", "left_semi").mapInArrow(sets, f"id {id_type}, values binary").dropDuplicates(["id"]), "sets")
     joined = pairs.join(full.toDF("a", "one"), "a").join(full.toDF("b", "other"), "b")
     return joined.mapInArrow(confirm, f"a {id_type}, b {id_type}")
 
@@ -154,12 +201,12 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key
     if percent < 75:
         raise ValueError("runs of three shared values are certain only for a likeness of 75 percent or more")
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sketched = written(_sketches(rows, width), "sketches")
+    sketched = stored(_sketches(rows, width), "sketches")
     equal = sketched.where("signature is not null").groupBy("signature").agg(F.min("id").alias("least"), F.count("*").alias("n"))
-    copies = written(equal.where("n > 1").drop("n"), "copies")
+    copies = stored(equal.where("n > 1").drop("n"), "copies")
     marked = sketched.where("signature is not null and id is not null").join(copies, "signature", "left")
-    classes = written(marked.where("least is null or least = id").select("id", "n_shingles", "sketch").dropDuplicates(["id"]), "classes")
-    pairs = written(_likely(_candidates(_lists(classes), percent), classes, percent), "pairs")
+    classes = stored(marked.where("least is null or least = id").select("id", "n_shingles", "sketch").dropDuplicates(["id"]), "classes")
+    pairs = stored(_likely(_candidates(_lists(classes), percent), classes, percent), "pairs")
     groups = components(_confirmed(pairs, rows, width, percent))
     found = sketched.join(copies, "signature", "left").withColumn("node", F.coalesce("least", "id")).join(groups, "node", "left")
     group = F.coalesce("component", "node")
@@ -173,7 +220,7 @@ def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int =
     """
     found = near_duplicates(documents, width, percent, key, text).where(F.col(key).isNotNull())
     marked = found.groupBy(key).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1")
-    marked = written(marked.select(F.col(key).alias("marked"), "kept"), "marked")
+    marked = stored(marked.select(F.col(key).alias("marked"), "kept"), "marked")
     match = documents[key] == F.col("marked")
     single = documents.join(marked.select("marked"), match, "left_anti")
     return single.unionByName(documents.join(marked.where("kept").select("marked"), match, "left_semi").dropDuplicates([key]))

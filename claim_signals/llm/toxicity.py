@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claim_signals.llm.graph import written
+from claim_signals.sources.tables import stored
 
 #: Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch euer tu te toi ton ta tes vous votre vos tú ti usted ustedes su vosotros".split())
@@ -118,13 +118,13 @@ class ToxicityModel:
         spread = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1_000_000))
         part = F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(10))
         sampled = marked.where(spread < int(1e6 * min(1.0, most_labelled / max(marked.count(), 1))))
-        labelled = written(documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(sampled, "id").withColumn("part", part), "labelled")
+        labelled = stored(documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(sampled, "id").withColumn("part", part), "labelled")
         kinds = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count_distinct(F.col("part") > 4).alias("n")).collect()}
         self.trees = None
         if kinds != {0: 2, 1: 2}:
             return
         self.lexicon = _lexicon(labelled.where("part <= 4"), LEAST, lexicon_size)
-        fitted = written(_with_features(labelled.where("part > 4"), self.lexicon).coalesce(4), "features")
+        fitted = stored(_with_features(labelled.where("part > 4"), self.lexicon).coalesce(4), "features")
         self.trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(fitted.where("part <= 7"))
         judged = self._raw(fitted).select("raw", F.col("toxic").cast("double").alias("toxic"))
         self.calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="calibrated").fit(judged)

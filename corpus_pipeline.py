@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claim_signals.llm import decontamination, near_duplicates, packing, toxicity
-from claim_signals.llm.graph import written
+from claim_signals.sources.tables import stored
 from claim_signals.llm.queries import word_tokenizer
 from claim_signals.sources.tables import read_table
 
@@ -42,5 +42,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, each stage's result written and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

@@ -45,6 +45,22 @@ def test_near_duplicate_groups_equal_brute_force(documents):
     assert all(x.kept == (x.doc_id == x.component_id) for x in got)
 
 
+def test_a_list_stays_linked_over_many_partitions_and_batches(spark):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "30"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    lists = spark.range(1000).selectExpr("id div 990 AS list", "id % 3 AS following", "id", "10L AS n_shingles")
+    pairs = near_duplicates._candidates(lists, 80).collect()
+    for name, value in before.items():
+        spark.conf.set(name, value)
+    assert len(pairs) <= 2 * 1000 and all(a < b and a // 990 == b // 990 for a, b in pairs)
+    group = list(range(1000))
+    for a, b in sorted(pairs) * 20:
+        group[a] = group[b] = min(group[a], group[b])
+    assert set(group) == {0, 990}
+
+
 def test_one_near_duplicate_stays_with_all_columns(documents):
     text = " ".join(words(1, 50))
     docs = documents(text, text, text.upper(), "another text altogether, in fact", None, text, ids=[7, 3, 9, 1, 2, 3])
