@@ -5,9 +5,15 @@ from __future__ import annotations
 import functools
 import os
 import re
-import struct
+
+import numpy as np
 
 MEMORY = 1_000_000
+#: Stands between words that are encoded in one go.
+MARK = "~"
+TOGETHER = 500
+#: Words of several texts that are split before the new ones among them are encoded.
+AHEAD = 100_000
 #: A comma or full stop that ends a word.
 _STOP = re.compile(r"[.,](?<=[^\W\d_][.,])(?=\s)")
 
@@ -22,6 +28,18 @@ def _encoder(path: str):
     return tokenizer, {"": b""}
 
 
+def _word_ids(tokenizer, words: list[str]) -> list[bytes]:
+    """The ids of each word. All are encoded as one text and cut apart at the marks between
+    them, which costs a third less than one by one; where a word has a mark of its own, that is the way."""
+    encode = lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    mark, ids = encode(MARK), encode(f" {MARK} ".join(words))
+    cuts = np.flatnonzero(ids == mark[0])
+    if len(mark) != 1 or len(cuts) != len(words) - 1:
+        return [encode(word).tobytes() for word in words]
+    raw, cuts = ids.tobytes(), (4 * cuts).tolist()
+    return [raw[start:end] for start, end in zip([0, *(c + 4 for c in cuts)], [*cuts, len(raw)])]
+
+
 def encode(texts: list[str | None], path: str, end_id: int | None = None) -> list[bytes]:
     """The ids of each text as little-endian unsigned 32-bit integers, then ``end_id`` if given.
 
@@ -33,16 +51,22 @@ def encode(texts: list[str | None], path: str, end_id: int | None = None) -> lis
     """
     tokenizer, known = _encoder(path)
     end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
-    found = []
-    for text in texts:
-        parts = _STOP.sub(r" \g<0>", text or "").replace("\n", " ").split(" ")
-        if new := [x for x in set(parts) if x not in known]:
+    found, split, ahead = [], [], 0
+
+    def look_up() -> None:
+        if new := list({x for parts in split for x in parts if x not in known}):
             if len(known) > MEMORY:
                 known.clear()
-                known[""] = b""
-                new = list(set(parts) - {""})
-            for part, got in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                ids = got.ids
-                known[part] = struct.pack(f"<{len(ids)}I", *ids)
-        found.append(b"".join(map(known.__getitem__, parts)) + end)
+                new = list({x for parts in split for x in parts})
+            for i in range(0, len(new), TOGETHER):
+                known.update(zip(new[i : i + TOGETHER], _word_ids(tokenizer, new[i : i + TOGETHER])))
+        found.extend(b"".join(map(known.__getitem__, parts)) + end for parts in split)
+
+    for text in texts:
+        split.append(_STOP.sub(r" \g<0>", text or "").replace("\n", " ").split(" "))
+        ahead += len(split[-1])
+        if ahead > AHEAD:
+            look_up()
+            split, ahead = [], 0
+    look_up()
     return found
