@@ -10,11 +10,15 @@
    than its sketch, they lie within both sketches but for a chance below one in
    a million.)
 3. Each list is sorted by the value that follows the run, and each class is
-   linked with its neighbour and with a smallest class of the list. So a list of n
-   classes gives about 2 n candidates at most, and large groups are linked
-   through many different lists.
-4. The sketch of the union estimates the likeness and drops clear misses.
-5. The full sets confirm each link exactly.
+   held against its neighbour and a smallest class of the list. The sketch of
+   the union drops clear misses and the full sets confirm each link exactly.
+   This joins most of what belongs together with about 2 n comparisons in a list
+   of n classes.
+4. Where a list still holds several groups, all their members are compared, by
+   their sketches. Groups that may have a link between them form a cluster, and
+   within a cluster the full sets of all members of different groups are
+   compared. Both steps work on blocks of bounded size, each against every other,
+   and give only as many links as it takes to join the groups.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ from claim_signals.sources.tables import stored
 KEPT = 64
 RUN = 3
 MARGIN = 0.25  # four standard errors of an estimate from 64 values
+BLOCK_VALUES = 1 << 17  # compared at once with as many others
 
 
 def _binary(values: np.ndarray) -> bytes:
@@ -82,10 +87,12 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
 
     The rows at either end of the partition, and the smallest classes there,
     come out as well, without ``b``: their lists may go on in the next partition.
+    So do, without ``following`` too, the rows of lists that have or may have more than two.
     """
-    def ends(rows: pa.RecordBatch) -> pa.RecordBatch:
+    def ends(rows: pa.RecordBatch, following: bool = True) -> pa.RecordBatch:
         none = pa.nulls(rows.num_rows, rows.column("id").type)
-        return pa.record_batch([*(rows.column(c) for c in ("list", "following", "n_shingles", "id")), none], names=names)
+        place = rows.column("following") if following else pa.nulls(rows.num_rows, pa.int64())
+        return pa.record_batch([rows.column("list"), place, rows.column("n_shingles"), rows.column("id"), none], names=names)
 
     names, open_rows = ["list", "following", "n_shingles", "a", "b"], None
     for batch in batches:
@@ -106,6 +113,9 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         place[rank] = each
         none = pa.nulls(pairs.shape[1], pa.int64())
         yield pa.record_batch([none, none, none, *(rows.column("id").take(pa.array(place[side])) for side in pairs)], names=names)
+        many = np.bincount(stretch) > 2
+        many[[0, -1]] = True  # may go on in the batches before and after
+        yield ends(rows.filter(pa.array(many[stretch] & (each >= rows.num_rows - batch.num_rows))), following=False)
         if begins:
             yield ends(rows.take(pa.array([0, heads[0]])))
         open_rows = rows.take(pa.array([heads[-1], len(lists) - 1]))
@@ -113,20 +123,27 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield ends(open_rows)
 
 
-def _candidates(lists: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of classes next to each other in a list, or with a smallest class of it, whose sizes allow the likeness.
+def _swept(lists: DataFrame, percent: int) -> DataFrame:
+    """What :func:`_linked` finds in all lists.
 
     The sorted lists are cut into ranges of equal size, so one that holds a
-    large share of all documents is spread over many tasks. What is left to
-    link are the few rows at the ends of the ranges.
+    large share of all documents is spread over many tasks.
     """
     id_type = lists.schema["id"].dataType.simpleString()
     place = ["list", "following", "id"]
-    found = stored(lists.repartitionByRange(*place).sortWithinPartitions(*place).mapInArrow(
+    return stored(lists.repartitionByRange(*place).sortWithinPartitions(*place).mapInArrow(
         lambda batches: _linked(batches, percent), f"list long, following long, n_shingles long, a {id_type}, b {id_type}"), "linked")
+
+
+def _candidates(lists: DataFrame, percent: int, swept: DataFrame | None = None) -> DataFrame:
+    """Distinct pairs of classes next to each other in a list, or with a smallest class of it, whose sizes allow the likeness.
+
+    What is left to link after :func:`_swept`, whose result can be given, are the few rows at the ends of its ranges.
+    """
+    found = _swept(lists, percent) if swept is None else swept
     whole = Window.partitionBy("list")
     row = F.struct(F.col("a").alias("id"), "n_shingles")
-    ends = found.where("b is null").select("a", "n_shingles", F.lag(row).over(whole.orderBy("following", "a")).alias("before"), F.min(row).over(whole).alias("head"))
+    ends = found.where("b is null and following is not null").select("a", "n_shingles", F.lag(row).over(whole.orderBy("following", "a")).alias("before"), F.min(row).over(whole).alias("head"))
     across = ends.where("before is not null").select("a", "n_shingles", F.explode(F.array("before", "head")).alias("other")).where("a <> other.id")
     allowed = 100 * F.least("n_shingles", "other.n_shingles") >= percent * F.greatest("n_shingles", "other.n_shingles")
     across = across.where(allowed).select(F.least("a", "other.id").alias("a"), F.greatest("a", "other.id").alias("b"))
@@ -154,8 +171,8 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(estimate, f"a {id_type}, b {id_type}")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs whose full sets have the likeness."""
+def _full_sets(named: DataFrame, documents: DataFrame, width: int) -> DataFrame:
+    """The whole set of each of the named documents (``id``, ``values``)."""
     def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
@@ -169,6 +186,13 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
                 texts = pa.array([unpacker.decompress(t).decode() for t in part.column(1).to_pylist()], pa.large_string())
                 yield pa.record_batch([part.column(0), pa.array([_binary(v) for v in shingle_sets(texts, width)], pa.binary())], names=["id", "values"])
 
+    id_type = documents.schema["id"].dataType.simpleString()
+    packed = documents.mapInArrow(squeeze, f"id {id_type}, text binary")  # texts are shuffled whatever the number of pairs
+    return stored(packed.join(named.hint("merge"), "id", "left_semi").mapInArrow(sets, f"id {id_type}, values binary").dropDuplicates(["id"]), "sets")
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs whose full sets have the likeness."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -179,13 +203,87 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     id_type = documents.schema["id"].dataType.simpleString()
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    packed = documents.mapInArrow(squeeze, f"id {id_type}, text binary")  # texts are shuffled whatever the number of pairs
-    full = stored(packed.join(named.hint("merge"), "id", "left_semi").mapInArrow(sets, f"id {id_type}, values binary").dropDuplicates(["id"]), "sets")
+    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), documents, width)
     joined = pairs.join(full.toDF("a", "one"), "a").join(full.toDF("b", "other"), "b")
     return joined.mapInArrow(confirm, f"a {id_type}, b {id_type}")
 
 
+def _spanning(groups: np.ndarray, sizes: np.ndarray, sets: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Rows whose links join all groups that have one between them, comparing every two rows of different groups.
+
+    Where a set is only a sketch (``sizes`` counts the whole), the link is one that the sketches allow.
+    """
+    lengths = np.array([len(s) // 8 for s in sets])
+    codes = np.unique(np.frombuffer(b"".join(sets), "<u8"), return_inverse=True)[1]
+    starts, held = np.cumsum(lengths) - lengths, np.zeros(len(codes), bool)
+    sketched = (lengths == KEPT) & (sizes > KEPT)
+    joined, links = groups.copy(), []
+    for i in np.flatnonzero(groups != np.bincount(groups).argmax()):  # rows of the largest group meet all others so
+        own = codes[starts[i] : starts[i] + lengths[i]]
+        held[own] = True
+        shared = np.add.reduceat(held[codes], starts, dtype=np.int64)
+        held[own] = False
+        union = lengths + lengths[i] - shared
+        near = np.where(sketched | sketched[i], shared >= (percent / 100 - MARGIN) * np.minimum(KEPT, union), 100 * shared >= percent * union)
+        near &= (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])) & (joined != joined[i])
+        if near.any():
+            found, first = np.unique(joined[near], return_index=True)
+            links += [(i, j) for j in np.flatnonzero(near)[first]]
+            joined[np.isin(joined, found)] = joined[i]
+            if (joined == joined[i]).all():
+                break
+    return links
+
+
+def _links_between(members: DataFrame, sets: DataFrame, most: int | None, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join the groups in each ``list`` of members (``id``, ``n_shingles``, ``group``), by their ``sets`` of ``most`` values each.
+
+    A long list is dealt out to blocks, and every two of them are compared in a task of their own.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(rows: pa.Table) -> pa.RecordBatch:
+            group = rows.column("group").combine_chunks()
+            found = _spanning(np.unique(group.to_numpy(zero_copy_only=False), return_inverse=True)[1], rows.column("n_shingles").to_numpy(), rows.column("values").to_pylist(), percent)
+            return pa.record_batch([group.take(pa.array([pair[side] for pair in found], pa.int64())) for side in (0, 1)], names=["a", "b"])
+
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            place = np.stack([held.column(c).to_numpy() for c in ("list", "one", "other")])
+            edges = [0, *(np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1)]
+            for first, last in zip(edges, edges[1:]):
+                yield links(held.slice(first, last - first))
+            held = held.slice(edges[-1])
+        if held is not None:
+            yield links(held)
+
+    id_type = members.schema["group"].dataType.simpleString()
+    amount = F.sum(F.least("n_shingles", F.lit(most)))  # a null is skipped
+    mixed = members.groupBy("list").agg(F.ceil(amount / BLOCK_VALUES).cast("int").alias("blocks"), F.min("group").alias("least"), F.max("group").alias("most"))
+    dealt = members.join(mixed.where("least <> most").select("list", "blocks"), "list").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    others = F.expr("CASE WHEN blocks = 1 THEN array(0) ELSE array_remove(sequence(0, blocks - 1), block) END")
+    met = dealt.join(sets, "id").withColumn("with", F.explode(others)).select(
+        "list", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "group", "n_shingles", "values")
+    place = ["list", "one", "other"]
+    return met.repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, f"a {id_type}, b {id_type}")
+
+
+def _joined(groups: DataFrame, swept: DataFrame, classes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """The groups (``node``, ``component``), joined where any member of a list has a link to one of another group."""
+    grouped = stored(classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("group")), "grouped")
+    crowded = swept.where("b is null and following is null").select("list", F.col("a").alias("id")).join(grouped, "id")
+    likely = _links_between(crowded, classes.select("id", F.col("sketch").alias("values")), KEPT, percent)
+    clusters = components(likely).toDF("group", "list")
+    clusters = clusters.union(clusters.select(F.col("list").alias("group"), "list").distinct())  # the smallest node is not listed under itself
+    members = stored(grouped.join(clusters, "group"), "members")
+    if members.isEmpty():
+        return groups
+    full = _full_sets(members.select("id"), documents, width)
+    return components(groups.toDF("a", "b").union(_links_between(members, full, None, percent)))
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The group of every document, linking sets of ``width``-word runs that share ``percent`` of their union, directly or through others.
 
@@ -206,8 +304,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key
     copies = stored(equal.where("n > 1").drop("n"), "copies")
     marked = sketched.where("signature is not null and id is not null").join(copies, "signature", "left")
     classes = stored(marked.where("least is null or least = id").select("id", "n_shingles", "sketch").dropDuplicates(["id"]), "classes")
-    pairs = stored(_likely(_candidates(_lists(classes), percent), classes, percent), "pairs")
-    groups = components(_confirmed(pairs, rows, width, percent))
+    lists = _lists(classes)
+    swept = _swept(lists, percent)
+    pairs = stored(_likely(_candidates(lists, percent, swept), classes, percent), "pairs")
+    groups = _joined(components(_confirmed(pairs, rows, width, percent)), swept, classes, rows, width, percent)
     found = sketched.join(copies, "signature", "left").withColumn("node", F.coalesce("least", "id")).join(groups, "node", "left")
     group = F.coalesce("component", "node")
     return found.select(F.col("id").alias(key), "n_shingles", group.alias("component_id"), F.col("id").eqNullSafe(group).alias("kept"))

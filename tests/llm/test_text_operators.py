@@ -45,6 +45,18 @@ def test_near_duplicate_groups_equal_brute_force(documents):
     assert all(x.kept == (x.doc_id == x.component_id) for x in got)
 
 
+def test_copies_that_resemble_only_their_original_are_one_group(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_VALUES", 4000)  # so that lists are compared in several blocks
+    r, original = random.Random(4), words(21, 400, 5000)
+    texts = []
+    for copy in range(150):
+        changed = {25 * copy % 50 + 50 * i + r.randrange(20) for i in range(8)}
+        texts.append(" ".join(f"new{copy}" if i in changed else w for i, w in enumerate(original)))
+    texts.insert(75, " ".join(original))
+    got = near_duplicates.near_duplicates(documents(*texts, " ".join(words(22, 400, 5000))), width=4)
+    assert {x.doc_id: x.component_id for x in got.collect()} == dict.fromkeys(range(151), 0) | {151: 151}
+
+
 def test_a_list_stays_linked_over_many_partitions_and_batches(spark):
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "30"}
     before = {name: spark.conf.get(name) for name in settings}
