@@ -1,15 +1,15 @@
 """Finding test items in training texts, also where they were edited or paraphrased.
 
-Of every ``SPREAD`` successive runs of ``RUN`` words in an item, the one that is
-rarest in the training texts is a seed. A text that holds a seed is compared
-with the item by a local (Smith-Waterman) alignment of their words around it.
+A text that holds any run of ``RUN`` words of an item is compared with the item by
+a local (Smith-Waterman) alignment of their words around it, unless too few of
+the item's words stand there for the score that is asked for.
 Items are taken in blocks of bounded size, each held against every text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claim_signals.sources.tables import stored
 
-RUN, SPREAD = 3, 4
+RUN = 3
 BLOCK_WORDS = 2_000_000
 _WORD = re.compile(r"\w+")
 
@@ -62,16 +62,12 @@ def alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 class Matcher:
     """Looks for one block of items in texts."""
 
-    def __init__(self, items: list[Item], seen: dict[tuple[str, ...], int], least: float):
+    def __init__(self, items: list[Item], least: float):
         self.items, self.least = items, least
         self.seeds: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
         for number, (_, words) in enumerate(items):
-            each = list(runs(words))
-            for first in range(max(1, len(each) - SPREAD + 1)):
-                if near := range(first, min(first + SPREAD, len(each))):
-                    rarest = min(near, key=lambda i: (seen.get(each[i], 0), i))
-                    if (number, rarest) not in self.seeds[each[rarest]][-1:]:
-                        self.seeds[each[rarest]].append((number, rarest))
+            for place, run in enumerate(runs(words)):
+                self.seeds[run].append((number, place))
         self.keys = frozenset(self.seeds)
 
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
@@ -90,14 +86,18 @@ class Matcher:
         found, spans = [], None
         for number, places in starts.items():
             name, item = self.items[number]
+            if sum(w in numbers for w in item) < self.least * len(item):
+                continue
             item_codes, slack = np.array([numbers.get(w, -1) for w in item]), len(item) // 2
             best, after = (0, 0, 0), -1
             for place in sorted(places):
                 if place <= after:
                     continue
                 after = place + slack // 2  # starts close to this one lie in the same stretch
-                first = max(0, place - slack)
-                score, begin, end = alignment(item_codes, codes[first : after + len(item) + slack])
+                first, last = max(0, place - slack), after + len(item) + slack
+                if sum(map(set(words[first:last]).__contains__, item)) < self.least * len(item):
+                    continue  # each point of the score takes a word of the item
+                score, begin, end = alignment(item_codes, codes[first:last])
                 best = max(best, (score, first + begin, first + end))
             if best[0] >= self.least * len(item):
                 spans = spans or [m.span() for m in _WORD.finditer(text.lower())]
@@ -120,22 +120,6 @@ def _blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[list[Item]]:
         yield block
 
 
-def _matcher(documents: DataFrame, items: list[Item], text: str, least: float) -> Matcher:
-    """A matcher whose seeds are the runs found in the fewest documents."""
-    each = sorted({run for _, words in items for run in runs(words)})
-    place = {run: i for i, run in enumerate(each)}
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, keys = Counter(), frozenset(place)
-        for batch in batches:
-            for content in batch.column(0):
-                seen.update(keys.intersection(runs(words_of(content.as_py()))))
-        yield pa.record_batch([pa.array([place[r] for r in seen], pa.int64()), pa.array(list(seen.values()), pa.int64())], names=["run", "n"])
-
-    counts = documents.select(text).mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    return Matcher(items, {each[r["run"]]: r["n"] for r in counts.collect()}, least)  # no more rows than the block has runs
-
-
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.5, key: str = "doc_id", text: str = "text",
                     item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """Documents that hold at least the share ``least`` of a test item, by the score of its best alignment.
@@ -144,14 +128,14 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0
     and ``end_char`` of the passage in the document, one row for each document and item.
 
     Null and empty texts hold nothing, and items of fewer than three words are
-    not looked for. Repeated rows, of documents or items, each count. Other
+    not looked for. A passage must have three successive words of the item unchanged. Repeated rows, of documents or items, each count. Other
     columns are ignored; with an empty table on either side there are no rows.
     """
     id_type = documents.schema[key].dataType.simpleString()
     schema = f"`{key}` {id_type}, item_id string, share double, start_char long, end_char long"
     out = documents.sparkSession.createDataFrame([], schema)
     for items in _blocks(benchmark, item_key, item_text):
-        def find(batches: Iterator[pa.RecordBatch], matcher: Matcher = _matcher(documents, items, text, least)) -> Iterator[pa.RecordBatch]:
+        def find(batches: Iterator[pa.RecordBatch], matcher: Matcher = Matcher(items, least)) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = [(i, *hit) for i, content in enumerate(batch.column(1)) for hit in matcher.find(content.as_py())]
                 if found:
@@ -169,7 +153,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.5
         if number:
             documents = stored(documents, "clean")
 
-        def clean(batches: Iterator[pa.RecordBatch], matcher: Matcher = _matcher(documents, items, text, least)) -> Iterator[pa.RecordBatch]:
+        def clean(batches: Iterator[pa.RecordBatch], matcher: Matcher = Matcher(items, least)) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.filter(pa.array([not matcher.find(content.as_py()) for content in batch.column(text)], pa.bool_()))
 

@@ -118,6 +118,15 @@ def test_leaks_are_found_when_edited_and_clean_texts_stay(spark, documents):
     assert decontamination.without_leaks(docs.limit(0), bench).count() == 0
 
 
+def test_leaks_are_found_when_every_sixth_word_is_replaced(spark, documents):
+    item = words(31, 30, 5000)
+    edited = [w if i % 6 != 5 else f"other{i}" for i, w in enumerate(item)]
+    docs = documents(" ".join(words(8, 60, 5000) + edited + words(9, 60, 5000)), " ".join(item))
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id: round(r.share, 2) for r in decontamination.benchmark_leaks(docs, bench).collect()} == {0: 0.7, 1: 1}
+    assert decontamination.without_leaks(docs, bench).count() == 0
+
+
 def test_alignment_equals_the_full_table():
     r = random.Random(2)
     for _ in range(60):
