@@ -21,12 +21,16 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claim_signals.functions.batches import stretches
+from claim_signals.functions.graph import components
 from claim_signals.llm.words import mix
+from claim_signals.sources.tables import stored
 
 SAMPLES = 32
 BANDS, BAND_WIDTH = 8, 4
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ-_"
 BLOCK_CHARS, BLOCK_TEXTS = 16_000_000, 8192
+BLOCK_PRINTS = 500  # of one band, compared at once with as many others
 
 _FIRST = SAMPLES.bit_length()  # every step before this power of two is kept
 
@@ -96,9 +100,10 @@ def likeness(one: str, other: str) -> float:
 def bands(fingerprint: str) -> list[int]:
     """Hashes of groups of ``BAND_WIDTH`` samples, ``BANDS`` from each of the last two full ranges of steps.
 
-    Texts are worth comparing if they share one.
+    Texts are worth comparing if they share one. A fingerprint that does not
+    fill a range is taken as if it went on with blanks; an empty one has none.
     """
-    read, found = np.frombuffer(fingerprint.encode(), np.uint8).astype(np.uint64), []
+    read, found = np.frombuffer(fingerprint.encode().ljust(SAMPLES if fingerprint else 0, b"\0"), np.uint8).astype(np.uint64), []
     shifts = np.arange(BAND_WIDTH, dtype=np.uint64) * np.uint64(8)
     for last in {len(read) // SAMPLES * SAMPLES, len(read) // SAMPLES * SAMPLES - SAMPLES} - {0, -SAMPLES}:
         picks = np.random.default_rng(last).integers(last - SAMPLES, last, (BANDS, BAND_WIDTH))
@@ -107,6 +112,78 @@ def bands(fingerprint: str) -> list[int]:
     return found
 
 
+def _compared(rows: pa.Table, least: float) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """For rows of one band and two blocks: how many texts each is linked with, and links that join all that are linked.
+
+    A pair counts only in the smallest band that it shares, and one of the same block only where no other block is.
+    """
+    prints, block, copies = rows.column("fingerprint").to_pylist(), rows.column("block").to_numpy(), rows.column("copies").to_numpy()
+    lengths = np.array([len(p) for p in prints])
+    read = np.frombuffer(b"".join(p.encode().ljust(lengths.max(), b"\0") for p in prints), np.uint8).reshape(len(prints), -1)
+    shared = np.array([np.resize(b, 2 * BANDS) for b in rows.column("bands").to_pylist()])
+    weights, band, across = WEIGHTS[: lengths.max()], rows.column("band")[0].as_py(), rows.column("one")[0].as_py() != rows.column("other")[0].as_py()
+    upto = np.concatenate(([0], np.cumsum(weights)))
+    counts, joined, links = np.zeros(len(prints), np.int64), np.arange(len(prints)), []
+    for i in range(len(prints) - 1):
+        whole = upto[np.maximum(lengths[i + 1 :], lengths[i])]
+        alike = (read[i + 1 :] == read[i]) @ weights - (upto[-1] - whole)  # without the steps after both ends
+        first = np.where(np.isin(shared[i + 1 :], shared[i]), shared[i + 1 :], np.iinfo(np.int64).max).min(axis=1)
+        near = i + 1 + np.flatnonzero((alike >= least * whole) & (first == band) & ((block[i + 1 :] != block[i]) | (not across)))
+        counts[i] += copies[near].sum()
+        counts[near] += copies[i]
+        for j in near:
+            if joined[j] != joined[i]:
+                links.append((i, j))
+                joined[joined == joined[j]] = joined[i]
+    return counts, links
+
+
+def near_copies(documents: DataFrame, least: float = 0.5, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The class of every document, linking texts that share a band and whose fingerprints have a likeness of ``least``.
+
+    Columns: the key, ``component_id`` (smallest key of the class) and
+    ``n_links`` (other documents that this one is linked with directly).
+
+    Null and empty texts are alike, and like no others. Rows that repeat a key
+    are texts of their own. Other columns are ignored; an empty table gives no rows.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
+                yield pa.record_batch([part.column(0), pa.array(fingerprints([t or "" for t in part.column(1).to_pylist()]), pa.string())], names=["id", "fingerprint"])
+
+    def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("bands", pa.array([bands(p) for p in batch.column("fingerprint").to_pylist()], pa.list_(pa.int64())))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in stretches(batches, place):
+            counts, links = _compared(rows, least)
+            node, some = rows.column("node").combine_chunks(), np.flatnonzero(counts)
+            a, b = (node.take(pa.array([pair[side] for pair in links], pa.int64())) for side in (0, 1))
+            yield pa.record_batch([pa.concat_arrays([a, node.take(pa.array(some))]), pa.concat_arrays([b, pa.nulls(len(some), pa.int64())]),
+                                   pa.array(np.concatenate((np.zeros(len(links), np.int64), counts[some])))], names=["a", "b", "n"])
+
+    place = ["band", "one", "other"]
+    id_type = documents.schema[key].dataType.simpleString()
+    prints = stored(documents.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(read, f"id {id_type}, fingerprint string"), "fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.count("*").alias("copies")).withColumn("node", F.monotonically_increasing_id()), "distinct")
+    banded = distinct.mapInArrow(band, "fingerprint string, copies long, node long, bands array<long>").withColumn("band", F.explode(F.array_distinct("bands")))
+    banded = stored(banded, "banded")
+    full = banded.groupBy("band").count().where("count > 1").select("band", F.ceil(F.col("count") / BLOCK_PRINTS).cast("int").alias("blocks"))
+    dealt = banded.join(full, "band").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    met = dealt.withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)"))).withColumn("one", F.least("block", "with")).withColumn("other", F.greatest("block", "with"))
+    met = met.select(*place, "block", "node", "copies", "fingerprint", "bands").repartition(*place).sortWithinPartitions(*place)
+    found = stored(met.mapInArrow(compare, "a long, b long, n long"), "links")
+    counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
+    groups = distinct.join(counts, "node", "left").join(components(found.where("b is not null").select("a", "b")), "node", "left")
+    groups = groups.select("fingerprint", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("group"))
+    marked = stored(prints.join(groups, "fingerprint").select("id", "n_links", "group"), "marked")
+    least_keys = marked.groupBy("group").agg(F.min("id").alias("component_id"))
+    return marked.join(least_keys, "group").select(F.col("id").alias(key), "component_id", "n_links")
+
+
 def half_replaced(text: str, following: str) -> str:
     """``text`` with its last half (rounded down) replaced by as many characters from the start of ``following``, or all it has."""
     half = len(text) // 2

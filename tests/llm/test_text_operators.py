@@ -95,6 +95,23 @@ def test_fingerprints_of_edited_texts(documents):
     assert fingerprints.edited_fingerprints(documents()).count() == 0
 
 
+def test_near_copies_are_found_by_bands(documents, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BLOCK_PRINTS", 3)  # so that bands are compared in several blocks
+    base = " ".join(words(41, 600))
+    texts = [base[: 300 * i] + "x" + base[300 * i :] for i in range(9)] + [base, base, "tiny", "tiny", "", None] + [" ".join(words(i, 300)) for i in range(50, 55)]
+    prints = fingerprints.fingerprints([t or "" for t in texts])
+    linked = lambda a, b: a == b or set(fingerprints.bands(a)) & set(fingerprints.bands(b)) and fingerprints.likeness(a, b) >= 0.5
+    group, links = list(range(len(texts))), [0] * len(texts)
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if linked(prints[a], prints[b]):
+            links[a], links[b] = links[a] + 1, links[b] + 1
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    got = fingerprints.near_copies(documents(*texts)).orderBy("doc_id").collect()
+    assert [(x.component_id, x.n_links) for x in got] == list(zip(group, links))
+    assert max(links) > 3 and fingerprints.bands(prints[11])
+
+
 def test_likeness_falls_with_the_edit_distance():
     text, r = " ".join(words(5, 2000)), random.Random(1)
     changed = ["".join("" if r.random() < rate else c for c in text) for rate in (0, 0.0005, 0.01, 0.3)]
