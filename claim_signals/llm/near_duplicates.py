@@ -31,6 +31,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claim_signals.functions.batches import stretches
 from claim_signals.functions.graph import components
 from claim_signals.llm.words import mix, shingle_sets
 from claim_signals.sources.tables import stored
@@ -246,19 +247,10 @@ def _links_between(members: DataFrame, sets: DataFrame, most: int | None, percen
             found = _spanning(np.unique(group.to_numpy(zero_copy_only=False), return_inverse=True)[1], rows.column("n_shingles").to_numpy(), rows.column("values").to_pylist(), percent)
             return pa.record_batch([group.take(pa.array([pair[side] for pair in found], pa.int64())) for side in (0, 1)], names=["a", "b"])
 
-        held = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            place = np.stack([held.column(c).to_numpy() for c in ("list", "one", "other")])
-            edges = [0, *(np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1)]
-            for first, last in zip(edges, edges[1:]):
-                yield links(held.slice(first, last - first))
-            held = held.slice(edges[-1])
-        if held is not None:
-            yield links(held)
+        for rows in stretches(batches, place):
+            yield links(rows)
 
+    place = ["list", "one", "other"]
     id_type = members.schema["group"].dataType.simpleString()
     amount = F.sum(F.least("n_shingles", F.lit(most)))  # a null is skipped
     mixed = members.groupBy("list").agg(F.ceil(amount / BLOCK_VALUES).cast("int").alias("blocks"), F.min("group").alias("least"), F.max("group").alias("most"))
@@ -266,7 +258,6 @@ def _links_between(members: DataFrame, sets: DataFrame, most: int | None, percen
     others = F.expr("CASE WHEN blocks = 1 THEN array(0) ELSE array_remove(sequence(0, blocks - 1), block) END")
     met = dealt.join(sets, "id").withColumn("with", F.explode(others)).select(
         "list", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "group", "n_shingles", "values")
-    place = ["list", "one", "other"]
     return met.repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, f"a {id_type}, b {id_type}")
 
 
@@ -316,8 +307,17 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key
 def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group, with all its columns; see :func:`near_duplicates`.
 
-    Of rows that repeat a key one stays. Rows without a key stay.
+    Rows that repeat a key are one document if their texts are equal, and
+    documents of their own if not. Rows without a key stay.
     """
+    signed = documents.withColumn("text signature", F.xxhash64(text))
+    texts = signed.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("text signature").alias("a"), F.max("text signature").alias("b"))
+    if not texts.where("a <> b").isEmpty():
+        each = signed.where(F.col(key).isNotNull()).select(F.col(key).alias("numbered key"), F.col("text signature").alias("numbered text")).distinct()
+        numbers = stored(each.orderBy("numbered key", "numbered text").select("*", F.monotonically_increasing_id().alias("document number")), "numbers")  # in the order of the keys
+        match = (F.col(key) == F.col("numbered key")) & (F.col("text signature") == F.col("numbered text"))
+        numbered = stored(signed.join(numbers, match, "left").select(*documents.columns, "document number"), "numbered")
+        return without_near_duplicates(numbered, width, percent, "document number", text).select(*documents.columns)
     found = near_duplicates(documents, width, percent, key, text).where(F.col(key).isNotNull())
     marked = found.groupBy(key).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1")
     marked = stored(marked.select(F.col(key).alias("marked"), "kept"), "marked")

@@ -95,6 +95,13 @@ def test_fingerprints_of_edited_texts(documents):
     assert fingerprints.edited_fingerprints(documents()).count() == 0
 
 
+def test_different_texts_with_one_key_are_judged_apart(documents):
+    one, two, three = (" ".join(words(i, 50)) for i in (61, 62, 63))
+    docs = documents(one, two, two, three, three, ids=[5, 5, 4, 6, 6])
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(4, two), (5, one), (6, three)] and kept.columns == docs.columns
+
+
 def test_near_copies_are_found_by_bands(documents, monkeypatch):
     monkeypatch.setattr(fingerprints, "BLOCK_PRINTS", 3)  # so that bands are compared in several blocks
     base = " ".join(words(41, 600))
