@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claim_signals.llm import (
-    context_mixing, decontamination, fingerprints, near_duplicates, packing, token_counts, token_files, toxicity, url_filter, warc,
+    context_mixing, decontamination, fingerprints, near_duplicates, packing, source_divergence, token_counts, token_files, toxicity, url_filter,
+    vector_codes, warc, whole_packing,
 )
-from claim_signals.sources.tables import new_run_dir, read_table
+from claim_signals.sources.tables import new_run_dir, read_table, stored
 
 VOCABULARY = 49_408
 #: Addresses to allow or block by host, with its subdomains, and path.
@@ -91,3 +93,25 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), path, word_tokenizer(), VOCABULARY)
     return token_files.read_token_files(spark, path).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of the vectors, with the error of each and of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.vector_codes(read_table(spark, folder, "embeddings"), keep=["label"])
+    coded = stored(coded, "vector_codes")
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    code = F.concat_ws("", F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_divergence_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words that mark each source."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def whole_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in training sequences that hold it whole, with a checksum of its ids."""
+    packed = whole_packing.pack_whole_documents(read_table(spark, folder, "documents"), word_tokenizer())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

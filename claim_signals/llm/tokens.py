@@ -5,10 +5,14 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
+from collections.abc import Iterator
 
 import numpy as np
 
-MEMORY = 1_000_000
+#: Parts of texts that are remembered, and the longest that is: together well under 100 MB.
+MEMORY = 300_000
+LONGEST = 48
 #: Stands between words that are encoded in one go.
 MARK = "~"
 TOGETHER = 500
@@ -28,7 +32,20 @@ def _encoder(path: str):
     return tokenizer, {"": b""}
 
 
-def _word_ids(tokenizer, words: list[str]) -> list[bytes]:
+def _word_ids(tokenizer, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    """Each word with its ids. Words of plain letters go straight to the tokenizer's model, in lower case."""
+    model, other = tokenizer.model, []
+    for word in words:
+        if word.isascii() and word.isalpha():
+            ids = [t.id for t in model.tokenize(word.lower())]
+            yield word, struct.pack(f"<{len(ids)}I", *ids)
+        else:
+            other.append(word)
+    for i in range(0, len(other), TOGETHER):
+        yield from zip(other[i : i + TOGETHER], _joined_ids(tokenizer, other[i : i + TOGETHER]))
+
+
+def _joined_ids(tokenizer, words: list[str]) -> list[bytes]:
     """The ids of each word. All are encoded as one text and cut apart at the marks between
     them, which costs a third less than one by one; where a word has a mark of its own, that is the way."""
     encode = lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -46,7 +63,7 @@ def encode(texts: list[str | None], path: str, end_id: int | None = None) -> lis
     ``path`` names a tokenizer that drops white space and never joins what
     white space separates, nor words with commas and full stops, such as one
     with word ends: a text's ids are then those of its parts between these, so
-    that a part seen before is looked up. At most ``MEMORY`` parts are remembered. Texts that
+    that a part seen before is looked up. Texts that
     write out a special token are encoded as ordinary text. Null counts as empty.
     """
     tokenizer, known = _encoder(path)
@@ -55,12 +72,14 @@ def encode(texts: list[str | None], path: str, end_id: int | None = None) -> lis
 
     def look_up() -> None:
         if new := list({x for parts in split for x in parts if x not in known}):
-            if len(known) > MEMORY:
+            if len(known) + len(new) > MEMORY:
                 known.clear()
                 new = list({x for parts in split for x in parts})
-            for i in range(0, len(new), TOGETHER):
-                known.update(zip(new[i : i + TOGETHER], _word_ids(tokenizer, new[i : i + TOGETHER])))
+            known.update(_word_ids(tokenizer, new))
         found.extend(b"".join(map(known.__getitem__, parts)) + end for parts in split)
+        for x in new:
+            if len(x) > LONGEST:
+                del known[x]
 
     for text in texts:
         split.append(_STOP.sub(r" \g<0>", text or "").replace("\n", " ").split(" "))

@@ -5,7 +5,7 @@ far more often than others. Trees then weigh how dense such words are, how close
 they stand to words that address the reader, and how a text uses capitals,
 punctuation and disguised spellings. Isotonic regression turns the trees'
 output into the share of toxic texts. Each step learns from labelled texts that
-the steps before it have not seen.
+the steps before it have not seen, unless there are too few of them.
 """
 
 from __future__ import annotations
@@ -33,6 +33,10 @@ STEM = range(3, 9)
 LEVELS = (1.5, 3.0)
 LEAST = 4  # toxic texts that use a stem of the lexicon
 
+#: All bytes but capital letters, and all but letters, of ASCII.
+NO_CAPITALS = bytes(b for b in range(256) if not 65 <= b <= 90)
+NO_LETTERS = bytes(b for b in range(256) if not 65 <= b & ~32 <= 90 or b > 127)
+
 _WORD = re.compile(r"[^\W_]+")
 _SIGN = re.compile(r"[@$!*013457][^\W\d_]")
 _DISGUISED = re.compile(r"[^\W\d_]+(?:[@$!*013457]+[^\W\d_]+)+")
@@ -52,7 +56,7 @@ class Features:
     def weight(self, word: str) -> float:
         """The greatest weight of the word's stems; 0 if none is in the lexicon."""
         if (found := self.known.get(word)) is None:
-            if len(self.known) > 500_000:
+            if len(self.known) > 150_000:
                 self.known.clear()
             found = self.known[word] = max((self.lexicon.get(s, 0.0) for s in _stems(word)), default=0.0)
         return found
@@ -67,11 +71,12 @@ class Features:
         close = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1]) for i in hits)
         strong = sum(weights[i] >= LEVELS[1] for i in hits)
         n, chars = len(words) + 10, len(text) + 50
-        letters = sum(map(text.count, "aeiouAEIOU")) + 10
+        data = text.encode()
+        capitals, letters = len(data.translate(None, NO_CAPITALS)), len(data.translate(None, NO_LETTERS)) + 20
         return [
             math.log1p(len(hits)), len(hits) / n, math.log1p(strong), strong / n,
             max(weights, default=0.0), sum(weights[i] for i in hits) / n, math.log1p(len({words[i] for i in hits})), close / n,
-            sum(map(text.count, "AEIOU")) / letters, (text.count("!") + text.count("?")) / chars,
+            capitals / letters, (text.count("!") + text.count("?")) / chars,
             sum(map(text.count, ".,;:*#$%&")) / chars, len(disguised) / n, math.log(n),
         ]
 
@@ -119,14 +124,15 @@ class ToxicityModel:
         part = F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(10))
         sampled = marked.where(spread < int(1e6 * min(1.0, most_labelled / max(marked.count(), 1))))
         labelled = stored(documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(sampled, "id").withColumn("part", part), "labelled")
-        kinds = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count_distinct(F.col("part") > 4).alias("n")).collect()}
+        steps = {r["toxic"]: set(r["steps"]) for r in labelled.groupBy("toxic").agg(F.collect_set(F.expr("int(part > 4) + int(part > 7)")).alias("steps")).collect()}
         self.trees = None
-        if kinds != {0: 2, 1: 2}:
+        if len(steps) < 2 or any(s in ({0}, {1}, {2}, {1, 2}) for s in steps.values()):
             return
+        both = set.intersection(*steps.values())  # the steps that have labels of both kinds
         self.lexicon = _lexicon(labelled.where("part <= 4"), LEAST, lexicon_size)
         fitted = stored(_with_features(labelled.where("part > 4"), self.lexicon).coalesce(4), "features")
-        self.trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(fitted.where("part <= 7"))
-        judged = self._raw(fitted).select("raw", F.col("toxic").cast("double").alias("toxic"))
+        self.trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(fitted.where("part <= 7") if 1 in both else fitted)
+        judged = self._raw(fitted.where("part > 7") if 2 in both else fitted).select("raw", F.col("toxic").cast("double").alias("toxic"))
         self.calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="calibrated").fit(judged)
 
     def _raw(self, featured: DataFrame) -> DataFrame:

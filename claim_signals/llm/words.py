@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(20_240_501)
 _LETTERS = _RANDOM.integers(1, 2**64 - 1, 256, dtype=np.uint64)
