@@ -22,7 +22,8 @@ from claim_signals.plans import maintenance, screening, studies
 from claim_signals.sources import files
 from claim_signals.sources.spend import ingest_spend as ingest_spend_op
 from claim_signals.sources.spend import canonical_spend, scoped_spend
-from claim_signals.sources.tables import new_run_dir, publish, read_table, stored
+from claim_signals.sources.store import replace_table
+from claim_signals.sources.tables import TABLE_ROOT, current, is_published, new_run_dir, publish, read_table, stored
 
 # Run time stamped on flags and provider updates by the jobs below, fixed so
 # that repeated runs over the same tables give the same rows.
@@ -81,7 +82,7 @@ class Inputs:
 def peer_benchmarks(spark, data_dir):
     """Price and volume benchmark of every peer group (taxonomy, month, code); replaces the stored benchmarks."""
     t = Inputs(spark, data_dir)
-    return publish(bench_ops.peer_benchmarks(t.all_spend, t.providers), "benchmarks")
+    return replace_table(bench_ops.peer_benchmarks(t.all_spend, t.providers), "benchmarks")
 
 
 def code_benchmarks(spark, data_dir):
@@ -140,7 +141,7 @@ def claim_density(spark, data_dir):
 def screen_all(spark, data_dir):
     """All six rule screens as one bag of flags stamped with the run time; replaces the stored flags."""
     t = Inputs(spark, data_dir)
-    return publish(screens.screen_all(t.all_spend, t.providers, RUN_AS_OF), "flags")
+    return replace_table(screens.screen_all(t.all_spend, t.providers, RUN_AS_OF), "flags")
 
 
 def review_priorities(spark, data_dir):
@@ -193,11 +194,12 @@ def ml_flags(spark, data_dir):
 
 
 def ml_screening(spark, data_dir):
-    """Model flags, written into a new flags snapshot that replaces earlier model flags."""
+    """Model flags; they replace the earlier ones in the stored flags, which begin as the folder's ``risk_flags``."""
     t = Inputs(spark, data_dir)
+    earlier = current(spark, "flags") if is_published(spark, "flags") else t.flags
     model = screening.ml_screening(t.spend, t.providers, RUN_AS_OF)
     model = stored(model, "ml_screening")
-    publish(screening.replace_model_flags(t.flags, model), "flags")
+    replace_table(screening.replace_model_flags(earlier, model), "flags")
     return model
 
 
@@ -381,11 +383,9 @@ def apply_enrichment(spark, data_dir):
 
 
 def enrich_providers_batch(spark, data_dir):
-    """Registry enrichment of the queued providers, written as a new snapshot."""
+    """Registry enrichment of the queued providers, written as a new version of the stored providers."""
     t = Inputs(spark, data_dir)
-    return maintenance.enrich_providers_batch(
-        t.providers, t.flags, t.table("registry"), RUN_AS_OF, new_run_dir(spark, "enrich_providers_batch")
-    ).select(*ENRICHED_COLUMNS)
+    return maintenance.enrich_providers_batch(t.providers, t.flags, t.table("registry"), RUN_AS_OF).select(*ENRICHED_COLUMNS)
 
 
 def upsert_providers(spark, data_dir):
@@ -413,47 +413,35 @@ def mark_excluded(spark, data_dir):
 
 
 def build_providers(spark, data_dir):
-    """Provider dimension built from registry answers, written as a new snapshot."""
+    """Provider dimension built from registry answers, written as a new version of the stored providers."""
     t = Inputs(spark, data_dir)
-    return maintenance.build_providers(
-        t.table("registry"), t.table("scope_zips"), t.table("payments"), t.providers, RUN_AS_OF,
-        new_run_dir(spark, "build_providers"),
-    )
+    return maintenance.build_providers(t.table("registry"), t.table("scope_zips"), t.table("payments"), t.providers, RUN_AS_OF)
 
 
 def migrate_extracts(spark, data_dir):
     """Entity file and text extract moved into the provider and spend tables."""
     t = Inputs(spark, data_dir)
-    return maintenance.migrate_extracts(
-        t.table("entity_extract"), t.table("payment_extract"), t.providers, RUN_AS_OF,
-        new_run_dir(spark, "migrate_extracts"),
-    )
+    return maintenance.migrate_extracts(t.table("entity_extract"), t.table("payment_extract"), t.providers, RUN_AS_OF)
 
 
 # ----------------------------------------------------- loads and files
 
 
 def ingest_spend(spark, data_dir):
-    """County spend loaded from the national file and written partitioned by month."""
+    """County spend loaded from the national file; replaces the stored spend table, which has a folder per month."""
     t = Inputs(spark, data_dir)
-    return maintenance.load_spend_table(
-        ingest_spend_op(t.table("payments"), t.table("providers"), t.table("scope_zips")),
-        new_run_dir(spark, "ingest_spend"),
-    )
+    return replace_table(ingest_spend_op(t.table("payments"), t.table("providers"), t.table("scope_zips")), "spend")
 
 
 def ingest_exclusions(spark, data_dir):
-    """Exclusion list loaded by column position and written as the exclusions table."""
-    t = Inputs(spark, data_dir)
-    out = new_run_dir(spark, "ingest_exclusions")
-    t.exclusions.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Exclusion list loaded by column position; replaces the stored exclusions."""
+    return replace_table(Inputs(spark, data_dir).exclusions, "exclusions")
 
 
 def refresh_exclusions(spark, data_dir):
     """Reloaded exclusion list and marked providers; reports the counts."""
     t = Inputs(spark, data_dir)
-    return maintenance.refresh_exclusions(t.table("exclusion_list"), t.providers, new_run_dir(spark, "refresh_exclusions"))
+    return maintenance.refresh_exclusions(t.table("exclusion_list"), t.providers)
 
 
 def clean_paid(spark, data_dir):
@@ -464,9 +452,9 @@ def clean_paid(spark, data_dir):
 
 
 def load_spend_extract(spark, data_dir):
-    """Cleaned extract written as the canonical spend table."""
+    """Cleaned extract as canonical spend; replaces the stored spend table."""
     kept, _ = files.clean_paid(Inputs(spark, data_dir).table("payment_extract"))
-    return maintenance.load_spend_table(files.load_spend_extract(kept), new_run_dir(spark, "load_spend_extract"))
+    return replace_table(files.load_spend_extract(kept), "spend")
 
 
 def entity_file_roundtrip(spark, data_dir):
@@ -486,7 +474,7 @@ def run_screening(spark, data_dir):
     t = Inputs(spark, data_dir)
     return maintenance.run_screening(
         t.table("payments"), t.table("providers"), t.table("scope_zips"), t.table("exclusion_list"),
-        RUN_AS_OF, new_run_dir(spark, "run_screening"),
+        RUN_AS_OF,
     ).flags
 
 
@@ -531,11 +519,16 @@ def paid_while_excluded(spark, data_dir):
 
 
 def flag_changes(spark, data_dir):
-    """Stored rule flags against those of a fresh run, which then replaces them."""
+    """Rule flags of earlier runs against those of a fresh one, which then replaces them.
+
+    Earlier runs are those in the folder's ``risk_flags``. Where the session names a lasting
+    folder for stored tables, the flags stored there are newer and take their place.
+    """
     t = Inputs(spark, data_dir)
+    earlier = current(spark, "flags") if spark.conf.get(TABLE_ROOT, None) and is_published(spark, "flags") else t.flags
     fresh = stored(screens.screen_all(t.all_spend, t.providers, RUN_AS_OF), "fresh_flags")
-    changes = stored(screening.flag_changes(t.flags, fresh), "flag_changes")
-    publish(fresh, "flags")
+    changes = stored(screening.flag_changes(earlier, fresh), "flag_changes")
+    replace_table(fresh, "flags")
     return changes
 
 

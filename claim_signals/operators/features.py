@@ -58,7 +58,7 @@ def provider_features(spend: DataFrame, providers: DataFrame, benchmarks: DataFr
     j = rows.join(benchmarks.select(*PEER_KEYS, "avg_price_per_claim"), PEER_KEYS, "inner")
     base = j.groupBy(F.col("billing_npi").alias("npi")).agg(
         money_sum("total_paid").alias("total_paid"),
-        F.count_distinct("period").cast("double").alias("active_months"),
+        F.size(F.collect_set("period")).cast("double").alias("active_months"),  # no more than the calendar has
         F.count_distinct("hcpcs_code").cast("double").alias("unique_codes"),
         safe_div(money_sum("total_paid"), F.sum("total_claims")).alias("avg_price_per_claim"),
         F.avg(safe_div(price(), F.col("avg_price_per_claim"))).alias("avg_peer_price_ratio"),

@@ -60,7 +60,7 @@ def ownership_groups(providers: DataFrame, spend: DataFrame) -> DataFrame:
     features = F.array(
         feature("name", _plain(F.col("name")), F.lit("")),
         feature("official", _plain(F.col("auth_official_name")), _plain(F.col("auth_official_phone"))),
-        feature("address", _plain(F.col("mailing_address")), F.substring(_plain(F.col("mailing_zip")), 1, 5)),
+        feature("address", _plain(F.col("mailing_address")), _plain(F.substring(F.regexp_replace("mailing_zip", r"(?U)\A\s+", ""), 1, 5))),
     )
     shared = orgs.select("npi", F.explode(features).alias("f")).select("npi", "f.*").where("one is not null and two is not null")
     heads = shared.groupBy("kind", "one", "two").agg(F.min("npi").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")

@@ -1,7 +1,7 @@
-"""Table-writing jobs: loads, provider maintenance and the full screening refresh.
+"""Table-writing jobs: provider maintenance and the full screening refresh.
 
-Each writes complete new snapshots into its own output folder and reads
-them back, which also cuts the lineage between steps: a lost executor only
+Each replaces stored tables by complete new versions and reads them back,
+which also cuts the lineage between steps: a lost executor only
 recomputes the step it was in.
 """
 
@@ -23,39 +23,19 @@ from claim_signals.operators.screens import screen_all
 from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
 from claim_signals.plans.screening import ml_screening
 from claim_signals.sources import files
-from claim_signals.sources.spend import canonical_spend, ingest_spend, read_spend, write_spend
-from claim_signals.sources.store import TABLE_SCHEMAS, save_table
-from claim_signals.sources.tables import publish, stored
+from claim_signals.sources.spend import canonical_spend, ingest_spend
+from claim_signals.sources.store import replace_table
+from claim_signals.sources.tables import new_run_dir, publish, stored
 
 
-def _snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` (named by its last segment) and read it back.
-
-    Canonical tables are conformed to their declared schema on the way out.
-    """
-    table = path.rstrip("/").rsplit("/", 1)[-1]
-    if table in TABLE_SCHEMAS:
-        save_table(df, table, path, "overwrite")
-    else:
-        df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def load_spend_table(spend: DataFrame, out_dir: str) -> DataFrame:
-    """Replace the spend table in ``out_dir/spend`` and return it."""
-    path = f"{out_dir}/spend"
-    write_spend(spend, path)
-    return read_spend(spend.sparkSession, path)
-
-
-def refresh_exclusions(exclusion_list: DataFrame, providers: DataFrame, out_dir: str) -> DataFrame:
+def refresh_exclusions(exclusion_list: DataFrame, providers: DataFrame) -> DataFrame:
     """Reload the exclusion list, mark listed providers and report the counts.
 
     The exclusions table is replaced, never appended to, so a re-run adds no
     duplicates.
     """
-    exclusions = _snapshot(files.ingest_exclusions(exclusion_list), f"{out_dir}/exclusions")
-    marked = _snapshot(provider_ops.mark_excluded(providers, exclusions), f"{out_dir}/providers")
+    exclusions = replace_table(files.ingest_exclusions(exclusion_list), "exclusions")
+    marked = replace_table(provider_ops.mark_excluded(providers, exclusions), "providers")
     return one_row(
         exclusions.agg(F.count(F.lit(1)).alias("listed_rows")),
         marked.agg(F.count_if(F.col("is_excluded")).alias("excluded_providers")),
@@ -63,16 +43,16 @@ def refresh_exclusions(exclusion_list: DataFrame, providers: DataFrame, out_dir:
 
 
 def enrich_providers_batch(providers: DataFrame, flags: DataFrame, registry_docs: DataFrame, as_of: dt.datetime,
-                           out_dir: str, params: ScreeningParams = DEFAULT_PARAMS) -> DataFrame:
+                           params: ScreeningParams = DEFAULT_PARAMS) -> DataFrame:
     """Fill registry details for the queued providers; writes a new provider snapshot."""
     queue = provider_ops.enrichment_queue(providers, flags, params)
     details = registry.flatten_registry(registry_docs.join(queue.select("npi"), "npi", "left_semi"))
     updated = provider_ops.apply_enrichment(providers, details, as_of)
-    return _snapshot(updated, f"{out_dir}/providers")
+    return replace_table(updated, "providers")
 
 
 def build_providers(registry_docs: DataFrame, scope_zips: DataFrame, payments: DataFrame, providers: DataFrame,
-                    as_of: dt.datetime, out_dir: str) -> DataFrame:
+                    as_of: dt.datetime) -> DataFrame:
     """Build the provider dimension from registry answers.
 
     County NPIs are found in the registry (written as JSON Lines), these and
@@ -81,16 +61,17 @@ def build_providers(registry_docs: DataFrame, scope_zips: DataFrame, payments: D
     official filled in.
     """
     scope = registry.scope_providers(registry_docs, scope_zips)
-    scope.write.mode("overwrite").json(f"{out_dir}/scope_npis")
-    scope = payments.sparkSession.read.schema("npi string").json(f"{out_dir}/scope_npis")
+    listed = new_run_dir(payments.sparkSession, "scope_npis")
+    scope.write.json(listed)
+    scope = payments.sparkSession.read.schema("npi string").json(listed)
     billers = payments.select(F.col("billing_provider_npi_num").alias("npi"))
     base = provider_ops.backfill_providers(providers, scope.unionByName(billers), as_of)
     details = registry.flatten_registry(registry_docs)
-    return _snapshot(provider_ops.apply_enrichment(base, details, as_of), f"{out_dir}/providers")
+    return replace_table(provider_ops.apply_enrichment(base, details, as_of), "providers")
 
 
 def migrate_extracts(entity_extract: DataFrame, payment_extract: DataFrame, providers: DataFrame,
-                     as_of: dt.datetime, out_dir: str) -> DataFrame:
+                     as_of: dt.datetime) -> DataFrame:
     """Move an entity file and a text spend extract into the canonical tables.
 
     Providers are upserted from the entity file by NPI; the extract is
@@ -99,10 +80,10 @@ def migrate_extracts(entity_extract: DataFrame, payment_extract: DataFrame, prov
     """
     upserted = provider_ops.upsert_providers(providers, entity_extract, as_of)
     kept, rejects = files.clean_paid(payment_extract)
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    spend = load_spend_table(files.load_spend_extract(kept), out_dir)
+    publish(rejects, "payment_rejects")
+    spend = replace_table(files.load_spend_extract(kept), "spend")
     billers = spend.select(F.col("billing_npi").alias("npi"))
-    return _snapshot(provider_ops.backfill_providers(upserted, billers, as_of), f"{out_dir}/providers")
+    return replace_table(provider_ops.backfill_providers(upserted, billers, as_of), "providers")
 
 
 class ScreeningRun(NamedTuple):
@@ -114,7 +95,7 @@ class ScreeningRun(NamedTuple):
 
 
 def run_screening(payments: DataFrame, providers: DataFrame, scope_zips: DataFrame, exclusion_list: DataFrame,
-                  as_of: dt.datetime, out_dir: str, params: ScreeningParams = DEFAULT_PARAMS) -> ScreeningRun:
+                  as_of: dt.datetime, params: ScreeningParams = DEFAULT_PARAMS) -> ScreeningRun:
     """Full refresh from the raw tables to flags.
 
     Loads county spend and the exclusion list, marks excluded providers,
@@ -122,13 +103,13 @@ def run_screening(payments: DataFrame, providers: DataFrame, scope_zips: DataFra
     writes all five tables. Rule flags replace every earlier flag; model
     flags are added after them.
     """
-    spend = load_spend_table(ingest_spend(payments, providers, scope_zips), out_dir)
-    exclusions = _snapshot(files.ingest_exclusions(exclusion_list), f"{out_dir}/exclusions")
-    marked = _snapshot(provider_ops.mark_excluded(providers, exclusions), f"{out_dir}/providers")
-    bench = _snapshot(bench_ops.peer_benchmarks(spend, marked), f"{out_dir}/benchmarks")
+    spend = replace_table(ingest_spend(payments, providers, scope_zips), "spend")
+    exclusions = replace_table(files.ingest_exclusions(exclusion_list), "exclusions")
+    marked = replace_table(provider_ops.mark_excluded(providers, exclusions), "providers")
+    bench = replace_table(bench_ops.peer_benchmarks(spend, marked), "benchmarks")
     rule_flags = screen_all(spend, marked, as_of, bench, params)
     model_flags = ml_screening(spend, marked, as_of, bench, params)
-    flags = _snapshot(rule_flags.unionByName(model_flags.select(*schemas.FLAG_COLUMNS)), f"{out_dir}/flags")
+    flags = replace_table(rule_flags.unionByName(model_flags.select(*schemas.FLAG_COLUMNS)), "flags")
     return ScreeningRun(spend, exclusions, marked, bench, flags)
 
 
@@ -142,15 +123,15 @@ def national_screening(payments: DataFrame, providers: DataFrame, registry_docs:
     the billers that remain stubs. Returns each provider with its lifetime
     paid and number of flags.
     """
-    spend = publish(canonical_spend(payments), "spend")
-    exclusions = publish(files.ingest_exclusions(exclusion_list), "exclusions")
+    spend = replace_table(canonical_spend(payments), "spend")
+    exclusions = replace_table(files.ingest_exclusions(exclusion_list), "exclusions")
     details = stored(registry.flatten_registry(registry_docs), "registry_details")
     known = provider_ops.backfill_providers(providers, spend.select(F.col("billing_npi").alias("npi")), as_of)
-    current = publish(provider_ops.mark_excluded(provider_ops.apply_enrichment(known, details, as_of), exclusions), "providers")
+    current = replace_table(provider_ops.mark_excluded(provider_ops.apply_enrichment(known, details, as_of), exclusions), "providers")
     stubs = current.select("npi").join(providers, "npi", "left_anti").join(details, "npi", "left_anti")
     publish(stubs, "unresolved_billers")
-    bench = publish(bench_ops.peer_benchmarks(spend, current), "benchmarks")
-    flags = publish(screen_all(spend, current, as_of, bench, params), "flags")
+    bench = replace_table(bench_ops.peer_benchmarks(spend, current), "benchmarks")
+    flags = replace_table(screen_all(spend, current, as_of, bench, params), "flags")
     paid = spend.groupBy(F.col("billing_npi").alias("npi")).agg(money_sum("total_paid").alias("total_paid"))
     raised = flags.groupBy("npi").agg(F.count("*").alias("flag_count"))
     return current.select("npi", "name", "taxonomy_desc", "is_excluded").join(paid, "npi", "left").join(raised, "npi", "left").fillna(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claim_signals.operators import explore, registry
 from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
 from claim_signals.sources import files
+from claim_signals.sources.tables import stored
 
 
 def write_reports(out_dir: str, **tables: DataFrame) -> None:
@@ -32,7 +33,7 @@ def outlier_cohort(spend: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) -
 def code_study(spend: DataFrame, providers: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) -> CodeStudy:
     """Signature codes of the spend outliers, largest paid first, and the two notable findings."""
     mix = explore.code_mix(spend, outlier_cohort(spend, params))
-    sig = explore.signature_codes(mix, providers, params)
+    sig = stored(explore.signature_codes(mix, providers, params), "signature_codes")
     ordered = sig.orderBy(F.col("total_paid").desc(), F.col("npi").asc(), F.col("hcpcs_code").asc())
     return CodeStudy(ordered, explore.notable_findings(sig))
 
@@ -86,9 +87,9 @@ def outlier_study(spend: DataFrame, providers: DataFrame, registry_docs: DataFra
     ``peak_spikes``) under ``out_dir`` and returns one summary row per
     distinct cohort NPI.
     """
-    entities = registry.cohort_entities(cohort, registry_docs)
-    sig = explore.signature_codes(explore.code_mix(spend, cohort), providers, params)
-    peaks = explore.peak_spikes(explore.spike_series(spend, cohort, params), providers, params)
+    entities = stored(registry.cohort_entities(cohort, registry_docs), "cohort_entities")
+    sig = stored(explore.signature_codes(explore.code_mix(spend, cohort), providers, params), "signature_codes")
+    peaks = stored(explore.peak_spikes(explore.spike_series(spend, cohort, params), providers, params), "peak_spikes")
     write_reports(out_dir, entities=entities, signature_codes=sig, peak_spikes=peaks)
 
     w = Window.partitionBy("npi").orderBy(F.col("total_paid").desc(), F.col("hcpcs_code").asc())

@@ -19,6 +19,9 @@ MONTH_PATTERN = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 # A provider's rows are dealt out to so many parts for a join on its id.
 PROVIDER_PARTS = 16
 
+# The spend table has a folder per month; its files are sorted by provider and code.
+SPEND_ORDER = ("period", "billing_npi", "hcpcs_code")
+
 # Reference SQL (DuckDB) for the in-scope spend rows; query SQL builds on it.
 SCOPED_SPEND_SQL = """
 WITH spend AS (
@@ -124,7 +127,7 @@ def write_spend(spend: DataFrame, path: str) -> None:
     (
         spend.select(*schemas.SPEND_COLUMNS)
         .hint("rebalance", F.col("period"))
-        .sortWithinPartitions("period", "billing_npi", "hcpcs_code")
+        .sortWithinPartitions(*SPEND_ORDER)
         .write.mode("overwrite")
         .partitionBy("period")
         .parquet(path)

@@ -4,7 +4,8 @@ A DataFrame is conformed to its table's declared schema first: columns it
 omits take the table's default (``is_excluded`` false, ``risk_score`` 0.0,
 time stamps the run time) or null, and every column is cast to its declared
 type. Tables are then replaced or appended to; the spend table is
-partitioned by month.
+partitioned by month. ``replace_table`` publishes a new version of a stored table,
+``save_table`` writes to a path of the caller's.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from claim_signals import schemas
 from claim_signals.functions.exprs import run_time
-from claim_signals.sources.spend import write_spend
+from claim_signals.sources.spend import SPEND_ORDER, write_spend
+from claim_signals.sources.tables import publish
 
 TABLE_SCHEMAS = {
     "spend": schemas.SPEND,
@@ -46,6 +48,11 @@ def conform(df: DataFrame, table: str, as_of: dt.datetime | None = None) -> Data
     return df.select(*cols)
 
 
+def replace_table(df: DataFrame, table: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Make ``df`` the current content of a canonical table, spend with a folder per month; returns it read back."""
+    return publish(conform(df, table, as_of), table, SPEND_ORDER if table == "spend" else ())
+
+
 def save_table(df: DataFrame, table: str, path: str, mode: str = "overwrite",
                as_of: dt.datetime | None = None) -> None:
     """Replace (``mode='overwrite'``) or extend (``mode='append'``) a table at ``path``.

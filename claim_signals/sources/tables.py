@@ -11,8 +11,11 @@ import datetime as dt
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -53,30 +56,72 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 TABLE_ROOT = "spark.claimSignals.tables"
+HISTORY = "version string, part string, path string"
 
 
-def _history(spark: SparkSession, table: str) -> str:
+def _home(spark: SparkSession, table: str) -> str:
     return f"{spark.conf.get(TABLE_ROOT, f'{storage_root(spark)}/tables').rstrip('/')}/{table}"
 
 
-def publish(df: DataFrame, table: str) -> DataFrame:
+def _folders(spark: SparkSession, table: str) -> dict[str, str]:
+    """The folder of each part of a stored table's latest version; none if nothing was published."""
+    try:
+        history = spark.read.schema(HISTORY).parquet(f"{_home(spark, table)}/history")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    latest = history.join(history.agg(F.max("version").alias("version")), "version")
+    return {r["part"]: r["path"] for r in latest.collect()}  # one row per part, such as a month
+
+
+def _write_version(df: DataFrame, table: str, by: Sequence[str], kept: dict[str, str]) -> DataFrame:
+    """Write ``df``, then name its folders and those in ``kept`` as the table's latest version."""
+    spark, home = df.sparkSession, _home(df.sparkSession, table)
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    path, folders = f"{home}/versions/{version}", dict(kept)
+    if by:
+        # Rows are gathered by part first, a large part in several files of the advisory size.
+        parts = df.withColumn("_part", F.col(by[0]).cast("string")).hint("rebalance", F.col("_part"))
+        parts.sortWithinPartitions("_part", *by).write.partitionBy("_part").parquet(path)
+        written = spark.read.schema("_part string").parquet(path).distinct().collect()
+        folders |= {r["_part"]: f"{path}/_part={r['_part']}" for r in written}
+    if not folders:
+        df.write.parquet(f"{path}/all")
+        folders = {"": f"{path}/all"}
+    rows = [(version, part, folder) for part, folder in folders.items()]
+    spark.createDataFrame(rows, HISTORY).coalesce(1).write.mode("append").parquet(f"{home}/history")
+    return current(spark, table)
+
+
+def publish(df: DataFrame, table: str, by: Sequence[str] = ()) -> DataFrame:
     """Make ``df`` the current content of a stored table, and return it read back.
 
     Each version is written whole to a folder of its own before the table's
     history names it, so readers of the version before are not disturbed.
-    Tables stand in the folder that ``spark.claimSignals.tables`` names.
+    Tables stand in the folder that ``spark.claimSignals.tables`` names. With
+    ``by``, each value of its first column, which must be few and never null,
+    has a folder to itself, and files are sorted by all of them.
     """
-    spark, home = df.sparkSession, _history(df.sparkSession, table)
-    path = f"{home}/versions/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(f"{home}/history")
-    return current(spark, table)
+    return _write_version(df, table, by, {})
+
+
+def publish_parts(df: DataFrame, table: str, by: Sequence[str], replaced: Iterable[str]) -> DataFrame:
+    """A new version of a table published with ``by``: ``df`` in place of the parts ``replaced``, all others with the files they have."""
+    replaced = set(replaced)
+    return _write_version(df, table, by, {part: path for part, path in _folders(df.sparkSession, table).items() if part and part not in replaced})
+
+
+def is_published(spark: SparkSession, table: str) -> bool:
+    return bool(_folders(spark, table))
 
 
 def current(spark: SparkSession, table: str) -> DataFrame:
     """The latest published version of a stored table."""
-    latest = spark.read.schema("path string").parquet(f"{_history(spark, table)}/history").agg({"path": "max"}).first()[0]
-    return spark.read.parquet(latest)
+    folders = _folders(spark, table)
+    if not folders:
+        raise LookupError(f"no version of {table} has been published")
+    return spark.read.parquet(*folders.values())
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

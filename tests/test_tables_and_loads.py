@@ -12,7 +12,7 @@ from claim_signals.operators import explore, features, investigate, registry, sc
 from claim_signals.plans import maintenance
 from claim_signals.sources import files
 from claim_signals.sources.spend import ingest_spend, write_spend
-from claim_signals.sources.tables import current, publish
+from claim_signals.sources.tables import current, publish, publish_parts
 
 ZIPS = "zip string, county string, state string"
 
@@ -51,13 +51,13 @@ def test_registry_document_with_a_repeated_key_is_usable(spark):
     assert [r.npi for r in registry.registry_quarantine(docs).collect()] == ["2"]
 
 
-def test_build_providers_has_every_biller(spark, scratch_dir):
+def test_build_providers_has_every_biller(spark):
     address = '"addresses": [{"address_purpose": "LOCATION", "city": "C", "state": "OR", "postal_code": "%s"}]'
     document = '{"results": [{"number": "%s", "basic": {"organization_name": "%s"}, ' + address + "}]}"
     docs = spark.createDataFrame([(n, document % (n, f"ORG {n}", z)) for n, z in (("A", "97301"), ("B", "97301"), ("Z", "10001"))], "npi string, payload string")
     zips = spark.createDataFrame([("97301", "MERIDIAN", "OR")], ZIPS)
     spend_file = payments(spark, [("Z", "X", "2021-01", 5, 1, 1), ("Y", "X", "2021-01", 5, 1, 1), ("Y", "X", "2021-02", 5, 1, 1)])
-    got = maintenance.build_providers(docs, zips, spend_file, providers(spark, [("A", "old", None), ("K", "kept", None)]), AS_OF, scratch_dir)
+    got = maintenance.build_providers(docs, zips, spend_file, providers(spark, [("A", "old", None), ("K", "kept", None)]), AS_OF)
     assert sorted((r.npi, r.name) for r in got.collect()) == [("A", "ORG A"), ("B", "ORG B"), ("K", "kept"), ("Y", None), ("Z", "ORG Z")]
 
 
@@ -70,6 +70,39 @@ def test_stored_tables_are_replaced_not_extended(spark, data_root):
     assert publish(current(spark, "numbers").where("id > 0"), "numbers").count() == 2
 
 
+def test_jobs_in_a_row_keep_the_stored_tables(spark, data_root, scratch_dir):
+    folder = f"{data_root}/sf0.001"
+    spark.conf.set("spark.claimSignals.tables", f"{scratch_dir}/tables")
+    try:
+        rules = jobs.screen_all(spark, folder).count()
+        model = jobs.ml_screening(spark, folder).count()
+        for _ in range(2):
+            jobs.ml_screening(spark, folder)
+        kinds = {r["flag_type"]: r["count"] for r in current(spark, "flags").groupBy("flag_type").count().collect()}
+        assert kinds.pop("ML_ISOLATION_FOREST") == model and sum(kinds.values()) == rules > 0
+        assert {r.change for r in jobs.flag_changes(spark, folder).collect()} == {"kept"}
+        for job, table in ((jobs.ingest_spend, "spend"), (jobs.ingest_exclusions, "exclusions")):
+            first = sorted(map(str, job(spark, folder).collect()))
+            assert first == sorted(map(str, job(spark, folder).collect())) == sorted(map(str, current(spark, table).collect()))
+        flags = jobs.run_screening(spark, folder)
+        assert flags.count() == rules + model == current(spark, "flags").count()
+        assert current(spark, "providers").where("is_excluded").count() == jobs.refresh_exclusions(spark, folder).first().excluded_providers
+    finally:
+        spark.conf.unset("spark.claimSignals.tables")
+
+
+def test_replaced_parts_leave_the_files_of_the_others(spark):
+    rows = lambda *r: spark.createDataFrame(r, "month string, n long")
+    publish(rows(("a", 1), ("b", 2), ("c", 3)), "parts", ["month"])
+    before = set(current(spark, "parts").inputFiles())
+    now = publish_parts(rows(("b", 5), ("d", 4)), "parts", ["month"], ["b", "c", "d"])
+    assert sorted(map(tuple, now.collect())) == [("a", 1), ("b", 5), ("d", 4)]
+    assert len(before & set(now.inputFiles())) == 1
+    assert publish_parts(rows(("x", 1)).limit(0), "parts", ["month"], ["a", "b", "d"]).count() == 0
+    with pytest.raises(LookupError):
+        current(spark, "never published")
+
+
 def test_sums_of_a_provider_are_formed_before_its_rows_are_shuffled(spark, data_root):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
