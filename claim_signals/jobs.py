@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from claim_signals import schemas
 from claim_signals.operators import benchmarks as bench_ops
 from claim_signals.operators import exclusions as exclusion_ops
-from claim_signals.operators import explore, features, forest, investigate, providers as provider_ops, registry, relations, screens
+from claim_signals.operators import explore, features, forest, history, investigate, networks, providers as provider_ops, registry, relations, screens
 from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
 from claim_signals.plans import maintenance, screening, studies
 from claim_signals.sources import files
@@ -542,3 +542,26 @@ def exclusion_name_candidates(spark, data_dir):
     """Providers that an exclusion entry without an NPI may mean, by name and state."""
     t = Inputs(spark, data_dir)
     return exclusion_ops.exclusion_name_candidates(t.providers, t.exclusions)
+
+
+def provider_risk_history(spark, data_dir):
+    """Flags, rank and lifetime paid of each provider over successive screening runs."""
+    t = Inputs(spark, data_dir)
+    return history.provider_risk_history(t.flags, t.all_spend, t.providers)
+
+
+def benchmark_sketches(spark, data_dir):
+    """Yearly price levels and provider counts per specialty and code, read from stored monthly sketches."""
+    t = Inputs(spark, data_dir)
+    return bench_ops.yearly_benchmarks(publish(bench_ops.benchmark_sketches(t.all_spend, t.providers), "benchmark_sketches"))
+
+
+def billing_rings(spark, data_dir):
+    """Core level, partners and money kept in the core of every provider in the billing network."""
+    return networks.billing_rings(Inputs(spark, data_dir).spend)
+
+
+def misspelt_exclusions(spark, data_dir):
+    """Providers whose name is one or two edits from that of an exclusion entry without an NPI."""
+    t = Inputs(spark, data_dir)
+    return exclusion_ops.misspelt_exclusions(t.providers, t.exclusions)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claim_signals.functions.exprs import cents
+from claim_signals.sources.tables import stored
 
 
 def _list_date(text: Column) -> Column:
@@ -58,17 +59,78 @@ def _letters(name: Column) -> Column:
     return F.nullif(F.regexp_replace(F.upper(name), "[^A-Z0-9]", ""), F.lit(""))
 
 
+def _unnumbered(exclusions: DataFrame) -> DataFrame:
+    """Listings without an NPI, equal ones once, with the name they list."""
+    person = F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))
+    business = F.when(F.col("bus_name").rlike(r"\S"), F.col("bus_name"))
+    return exclusions.where(~_names_an_id()).distinct().withColumn("listed_name", F.coalesce(business, person))
+
+
 def exclusion_name_candidates(providers: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Providers whose name and state are those of a listing without an NPI, for a person to confirm.
 
     Listings that are equal in every column count once. ``same_zip`` tells
     whether the first five characters of the ZIP codes agree as well.
     """
-    person = F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))
-    business = F.when(F.col("bus_name").rlike(r"\S"), F.col("bus_name"))
-    listings = exclusions.where(~_names_an_id()).distinct().select(
-        _letters(F.coalesce(business, person)).alias("_name"), F.col("state").alias("_state"), F.substring("zip", 1, 5).alias("_zip"), "excl_type", "excl_date")
+    listings = _unnumbered(exclusions).select(
+        _letters(F.col("listed_name")).alias("_name"), F.col("state").alias("_state"), F.substring("zip", 1, 5).alias("_zip"), "excl_type", "excl_date")
     match = (_letters(F.col("name")) == F.col("_name")) & (F.col("state") == F.col("_state"))
     same_zip = F.coalesce(F.substring("postal_code", 1, 5) == F.col("_zip"), F.lit(False))
     return providers.select("npi", "name", "state", "postal_code").join(listings, match).select(
         "npi", "name", "excl_type", "excl_date", same_zip.alias("same_zip"))
+
+
+# Names are compared if they have this many letters; shorter ones are too often within two edits of another.
+LEAST_LETTERS = 8
+MOST_EDITS = 2
+
+
+def _thirds() -> Column:
+    """The three parts of a name, with its length and their number: two edits leave one of them whole."""
+    size = "length(name) div 3"
+    part = f"substring(name, i * ({size}) + 1, if(i < 2, {size}, length(name)))"
+    return F.expr(f"transform(sequence(0, 2), i -> struct(length(name) as length, i as third, {part} as text))")
+
+
+def _thirds_it_may_share() -> Column:
+    """All texts of a name that may stand for a third of another one within reach: its length differs by two at most, and so does the place."""
+    size = "if(i < 2, l div 3, l - 2 * (l div 3))"
+    places = f"sequence(greatest(0, i * (l div 3) - {MOST_EDITS}), least(i * (l div 3) + {MOST_EDITS}, length(name) - {size}))"
+    texts = f"transform({places}, at -> struct(l as length, i as third, substring(name, at + 1, {size}) as text))"
+    lengths = f"sequence(greatest({LEAST_LETTERS}, length(name) - {MOST_EDITS}), length(name) + {MOST_EDITS})"
+    return F.array_distinct(F.expr(f"flatten(transform({lengths}, l -> flatten(transform(sequence(0, 2), i -> {texts}))))"))
+
+
+def misspelt_exclusions(providers: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Providers whose name is one or two edits away from that of a listing without an NPI in their state, for a person to confirm.
+
+    Case, spaces and punctuation play no part. An edit inserts, deletes or
+    replaces one character. Two edits change at most two thirds of a name, so only
+    names that share a third are compared; each distinct name is compared once,
+    however many providers bear it.
+    """
+    names = lambda rows, name: rows.select("state", _letters(name).alias("name")).where(F.length("name") >= LEAST_LETTERS).where("state is not null").distinct()
+    listings = stored(_unnumbered(exclusions), "unnumbered_listings")
+    ours = names(providers, F.col("name")).select("state", "name", F.explode(_thirds()).alias("key"))
+    theirs = names(listings, F.col("listed_name")).select("state", F.col("name").alias("other"), F.explode(_thirds_it_may_share()).alias("key"))
+    edits = F.levenshtein("name", "other", MOST_EDITS)
+    near = ours.join(theirs, ["state", "key"]).where(F.col("name") != F.col("other")).withColumn("edits", edits).where("edits > 0").select("state", "name", "other", "edits").distinct()
+    near = near.toDF("_state", "_name", "_other", "edits")
+    listed = listings.select("listed_name", "excl_type", "excl_date", F.col("state").alias("_listed_state"))
+    found = providers.select("npi", "name", "state").join(near, (_letters(F.col("name")) == F.col("_name")) & (F.col("state") == F.col("_state")))
+    return found.join(listed, (_letters(F.col("listed_name")) == F.col("_other")) & (F.col("_listed_state") == F.col("_state"))).select(
+        "npi", "name", "listed_name", "excl_type", "excl_date", "edits")
+
+
+MISSPELT_EXCLUSIONS_SQL = """
+WITH listings AS (
+  SELECT DISTINCT * FROM exclusion_list WHERE npi IS NULL OR regexp_full_match(npi, '\\s*0*\\s*')),
+named AS (
+  SELECT *, CASE WHEN regexp_matches(busname, '\\S') THEN busname
+                 ELSE COALESCE(firstname, '') || ' ' || COALESCE(lastname, '') END AS listed_name FROM listings),
+clean AS (SELECT *, regexp_replace(upper(listed_name), '[^A-Z0-9]', '', 'g') AS other FROM named),
+ours AS (SELECT npi, name, state, regexp_replace(upper(name), '[^A-Z0-9]', '', 'g') AS letters FROM providers)
+SELECT o.npi, o.name, c.listed_name, c.excltype AS excl_type, c.excldate AS excl_date, CAST(levenshtein(o.letters, c.other) AS INTEGER) AS edits
+FROM ours o JOIN clean c ON o.state = c.state
+WHERE length(o.letters) >= 8 AND length(c.other) >= 8 AND levenshtein(o.letters, c.other) BETWEEN 1 AND 2
+"""
