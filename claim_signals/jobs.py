@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from claim_signals import schemas
 from claim_signals.operators import benchmarks as bench_ops
 from claim_signals.operators import exclusions as exclusion_ops
-from claim_signals.operators import explore, features, forest, history, investigate, networks, providers as provider_ops, registry, relations, screens
+from claim_signals.operators import explore, features, forest, history, investigate, levels, networks, prices, profiles, providers as provider_ops, registry, relations, screens
 from claim_signals.params import DEFAULT_PARAMS, ScreeningParams
-from claim_signals.plans import maintenance, screening, studies
+from claim_signals.plans import backtest, maintenance, screening, studies
 from claim_signals.sources import files
 from claim_signals.sources.spend import ingest_spend as ingest_spend_op
 from claim_signals.sources.spend import canonical_spend, scoped_spend
@@ -565,3 +565,38 @@ def misspelt_exclusions(spark, data_dir):
     """Providers whose name is one or two edits from that of an exclusion entry without an NPI."""
     t = Inputs(spark, data_dir)
     return exclusion_ops.misspelt_exclusions(t.providers, t.exclusions)
+
+
+def small_group_prices(spark, data_dir):
+    """Rows priced far above their peers, small peer groups compared with the wider specialty or code."""
+    t = Inputs(spark, data_dir)
+    return prices.small_group_prices(t.all_spend, t.providers)
+
+
+def excess_payments(spark, data_dir):
+    """What each provider was paid beyond its peers' prices, with the code that contributes most."""
+    t = Inputs(spark, data_dir)
+    return prices.excess_payments(t.all_spend, t.providers)
+
+
+def specialty_mismatch(spark, data_dir):
+    """How like their own and the nearest other specialty providers bill."""
+    t = Inputs(spark, data_dir)
+    return profiles.specialty_mismatch(t.all_spend, t.providers)
+
+
+def code_bundles(spark, data_dir):
+    """Codes billed together by providers whose specialty hardly does."""
+    t = Inputs(spark, data_dir)
+    return profiles.code_bundles(t.all_spend, t.providers)
+
+
+def spend_change_points(spark, data_dir):
+    """The levels that each provider's monthly spending moved through."""
+    return levels.spend_change_points(Inputs(spark, data_dir).spend)
+
+
+def screening_backtest(spark, data_dir):
+    """Whether providers flagged on past spend were excluded later more often than others."""
+    t = Inputs(spark, data_dir)
+    return backtest.screening_backtest(t.all_spend, t.providers, t.exclusions)

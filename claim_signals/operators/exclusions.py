@@ -9,7 +9,7 @@ from claim_signals.functions.exprs import cents
 from claim_signals.sources.tables import stored
 
 
-def _list_date(text: Column) -> Column:
+def list_date(text: Column) -> Column:
     """The date of a ``YYYYMMDD`` text; null for anything else."""
     return F.when(text.rlike(r"\A[0-9]{8}\z"), F.try_to_timestamp(text, F.lit("yyyyMMdd")).cast("date"))
 
@@ -21,7 +21,7 @@ def _names_an_id() -> Column:
 
 def undated_listings(exclusions: DataFrame) -> DataFrame:
     """Listings with an NPI whose exclusion date is not a valid date, so that no month can be tested against them."""
-    return exclusions.where(_names_an_id() & _list_date(F.col("excl_date")).isNull())
+    return exclusions.where(_names_an_id() & list_date(F.col("excl_date")).isNull())
 
 
 def paid_while_excluded(spend: DataFrame, providers: DataFrame, exclusions: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def paid_while_excluded(spend: DataFrame, providers: DataFrame, exclusions: Data
         .where("npi is not null").groupBy("npi", "role", "period").agg(F.count("*").alias("n_rows"), F.sum("cents").alias("cents"))
     )
     listed = exclusions.where(_names_an_id()).select(
-        F.col("npi").alias("_npi"), _list_date(F.col("excl_date")).alias("_from"), _list_date(F.col("rein_date")).alias("_until"),
+        F.col("npi").alias("_npi"), list_date(F.col("excl_date")).alias("_from"), list_date(F.col("rein_date")).alias("_until"),
     ).where("_from is not null").distinct()
     covered = (F.col("npi") == F.col("_npi")) & (F.col("period") >= F.col("_from")) & (
         F.col("_until").isNull() | (F.last_day("period") < F.col("_until")))
