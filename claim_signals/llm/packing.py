@@ -1,16 +1,18 @@
 """Packing tokenised documents into training sequences of one length with next to no padding.
 
-Most documents stay whole. Lengths are counted in ``BINS`` classes; every
-combination of up to ``DEPTH`` classes that fills a window is a candidate, and
-non-negative least squares finds how often to use each so that together they
-use up the histogram. Repeat counts are rounded down. What is left over fills
-the remaining gaps greedily, cut where a gap ends.
+Most documents stay whole. Short ones are joined first, so that at most ``DEPTH``
+fill a window. Lengths are counted in ``BINS`` classes; every combination of up to
+``DEPTH`` classes that fills a window is a candidate, and non-negative least squares
+finds how often to use each so that together they use up the histogram. Repeat
+counts are rounded, and held to what there is. What is left over fills the
+remaining gaps greedily, cut where a gap ends.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,7 @@ DEPTH = 4
 BLOCK_TOKENS = 4_000_000
 
 Piece = tuple[int, int, int, int, int]  # document, start, length, sequence, offset
+Rest = tuple[int, int, int]  # document, start, length
 
 
 @functools.cache
@@ -57,6 +60,38 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
+def _bundles(rests: list[Rest], window: int) -> list[list[Rest]]:
+    """Rests of documents as they are if they are long, the short ones joined to fill the ``DEPTH``-th part of a window."""
+    room = window // DEPTH
+    short = deque(sorted((r for r in rests if r[2] < room), key=lambda r: r[2]))
+    bundles = [[r] for r in rests if r[2] >= room]
+    while short:
+        bundle, size = [], 0
+        for take, end in ((short.pop, -1), (short.popleft, 0)):  # the longest that fit, then the shortest
+            while short and size + short[end][2] <= room:
+                bundle.append(take())
+                size += bundle[-1][2]
+        bundles.append(bundle)
+    return bundles
+
+
+def plan_windows(rests: list[Rest], window: int) -> tuple[list[list[Rest]], list[Rest]]:
+    """Rests that together fill a window but for less than a length class each, and those that are left over.
+
+    No more of a class is planned than there is.
+    """
+    classes: list[list[list[Rest]]] = [[] for _ in range(BINS + 1)]
+    for bundle in _bundles(rests, window):
+        classes[-(-sum(n for _, _, n in bundle) * BINS // window)].append(bundle)
+    combinations, windows = _combinations(), []
+    repeats = non_negative_least_squares(combinations, np.array([len(c) for c in classes[1:]], float))
+    for which in np.argsort(-repeats, kind="stable"):
+        parts = np.repeat(np.arange(1, BINS + 1), combinations[:, which].astype(int)).tolist()
+        for _ in range(min(int(repeats[which] + 0.5), *(len(classes[c]) // parts.count(c) for c in parts))):
+            windows.append([rest for c in parts for rest in classes[c].pop()])
+    return windows, [rest for c in classes for bundle in c for rest in bundle]
+
+
 def pack_lengths(lengths: np.ndarray, window: int) -> list[Piece]:
     """Pieces of documents of the given token counts, arranged in sequences of exactly ``window`` tokens.
 
@@ -65,33 +100,22 @@ def pack_lengths(lengths: np.ndarray, window: int) -> list[Piece]:
     """
     pieces: list[Piece] = []
     sequence = 0
-    classes: list[list[int]] = [[] for _ in range(BINS + 1)]
+    rests: list[Rest] = []
     for doc, n in enumerate(lengths.tolist()):
         for start in range(0, n - window + 1, window):
             pieces.append((doc, start, window, sequence, 0))
             sequence += 1
         if n % window:
-            classes[-(-(n % window) * BINS // window)].append(doc)
-    counts = np.array([len(c) for c in classes[1:]], float)
-    windows: list[list[int]] = []
-    combinations = _combinations()
-    for which, times in enumerate(np.floor(non_negative_least_squares(combinations, counts) + 1e-6).astype(int)):
-        parts = np.repeat(np.arange(1, BINS + 1), combinations[:, which].astype(int)).tolist()
-        for _ in range(times):
-            if any(len(classes[c]) < parts.count(c) for c in set(parts)):
-                break
-            windows.append([classes[c].pop() for c in parts])
-
-    rest = lambda doc: (doc, int(lengths[doc] // window * window), int(lengths[doc] % window))
-    loose = [rest(doc) for c in classes for doc in c]  # the longest is taken first, from the end
+            rests.append((doc, n // window * window, n % window))
+    windows, loose = plan_windows(rests, window)
     while windows or loose:
         at = 0
-        for doc, start, n in map(rest, windows.pop(0) if windows else []):
+        for doc, start, n in windows.pop() if windows else []:
             pieces.append((doc, start, n, sequence, at))
             at += n
         while at < window and (loose or windows):
             if not loose:
-                loose = [rest(doc) for doc in windows.pop()]
+                loose = windows.pop()
             doc, start, n = loose.pop()
             taken = min(n, window - at)
             pieces.append((doc, start, taken, sequence, at))

@@ -68,6 +68,18 @@ def test_packing_places_every_id_once_without_padding(seed):
         assert size <= 4096 and size & (size - 1) == 0
 
 
+@pytest.mark.parametrize("typical", [80, 700, 2500])
+def test_most_sequences_are_planned(typical):
+    lengths = np.minimum(np.random.default_rng(typical).lognormal(np.log(typical), 1, 5000).astype(int) + 1, 4095)
+    windows, left = packing.plan_windows([(i, 0, int(n)) for i, n in enumerate(lengths)], 4096)
+    planned = [sum(n for _, _, n in held) for held in windows]
+    assert max(planned) <= 4096 and np.mean(planned) > 0.9 * 4096
+    assert sorted(doc for held in [*windows, left] for doc, _, _ in held) == list(range(5000))
+    assert len(windows) > 0.8 * lengths.sum() / 4096
+    pieces = packing.pack_lengths(lengths, 4096)
+    assert len({p[3] for p in pieces}) <= -(-lengths.sum() // 4096) + 12
+
+
 def test_packed_documents_hold_their_ids(documents, tokenizer):
     got = packing.pack_documents(documents(*TEXTS), tokenizer, window=16).orderBy("doc_id", "start").collect()
     found = {i: [] for i in range(len(TEXTS))}
