@@ -226,3 +226,26 @@ def test_automaton_equals_plain_matching():
     texts = ["".join(r.choice("ab") for _ in range(r.randrange(0, 14))) for _ in range(200)]
     got = url_filter.WildcardAutomaton(patterns).fits([t.encode() for t in texts])
     assert got.tolist() == [[fnmatch.fnmatchcase(t, p) for p in patterns] for t in texts]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_every_passage_of_the_score_is_found(spark, documents, seed):
+    """Against aligning every item with every text, with passages edited more and more."""
+    r = random.Random(seed)
+    items = [words(100 * seed + i, r.randrange(3, 45), 300) for i in range(25)]
+    items += [["a%d" % i for i in range(8)], ["b%d" % i for i in range(40)]]
+    texts = [["a0", "a1", "x", "a3", "a4", "y", "a6", "a7"], [w for i in range(0, 40, 2) for w in (f"b{i}", f"b{i + 1}", "new")]]
+    for i in range(150):
+        passage, rate = r.choice(items), r.choice([0, 0.1, 0.2, 0.3])
+        edited = [x for w in passage for x in r.choices([[w], [], [w, "new"], ["other"]], [1 - rate, rate / 3, rate / 3, rate / 3])[0]]
+        texts.append(words(i, 30, 300) + edited + words(-i, 30, 300))
+    bench = spark.createDataFrame([(i, " - ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = {(x.doc_id, int(x.item_id)): x.share for x in decontamination.benchmark_leaks(documents(*map(" ".join, texts)), bench).collect()}
+    numbers = {}
+    code = lambda ws: np.array([numbers.setdefault(w, len(numbers)) for w in ws])
+    want = {}
+    for (t, text), (i, item) in itertools.product(enumerate(texts), enumerate(items)):
+        score = decontamination.alignment(code(item), code(text))[0]
+        if score >= max(3, len(item) / 2):
+            want[t, i] = score / len(item)
+    assert got == pytest.approx(want) and {(0, 25), (1, 26)} <= set(want) and len(want) > 80
