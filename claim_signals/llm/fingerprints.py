@@ -138,21 +138,14 @@ def _compared(rows: pa.Table, least: float) -> tuple[np.ndarray, list[tuple[int,
     return counts, links
 
 
-def near_copies(documents: DataFrame, least: float = 0.5, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The class of every document, linking texts that share a band and whose fingerprints have a likeness of ``least``.
-
-    Columns: the key, ``component_id`` (smallest key of the class) and
-    ``n_links`` (other documents that this one is linked with directly).
+def with_near_copies(prints: DataFrame, least: float = 0.5, key: str = "doc_id") -> DataFrame:
+    """``prints``, which has a ``fingerprint`` column, with the class of every row.
 
-    Null and empty texts are alike, and like no others. Rows that repeat a key
-    are texts of their own. Other columns are ignored; an empty table gives no rows.
+    Links rows that share a band and whose fingerprints have a likeness of ``least``.
+    Further columns: ``component_id`` (smallest key of the class) and ``n_links``
+    (other rows that this one is linked with directly). ``prints`` should stand
+    in a written table, as it is read several times.
     """
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
-                yield pa.record_batch([part.column(0), pa.array(fingerprints([t or "" for t in part.column(1).to_pylist()]), pa.string())], names=["id", "fingerprint"])
-
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("bands", pa.array([bands(p) for p in batch.column("fingerprint").to_pylist()], pa.list_(pa.int64())))
@@ -166,8 +159,6 @@ def near_copies(documents: DataFrame, least: float = 0.5, key: str = "doc_id", t
                                    pa.array(np.concatenate((np.zeros(len(links), np.int64), counts[some])))], names=["a", "b", "n"])
 
     place = ["band", "one", "other"]
-    id_type = documents.schema[key].dataType.simpleString()
-    prints = stored(documents.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(read, f"id {id_type}, fingerprint string"), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.count("*").alias("copies")).withColumn("node", F.monotonically_increasing_id()), "distinct")
     banded = distinct.mapInArrow(band, "fingerprint string, copies long, node long, bands array<long>").withColumn("band", F.explode(F.array_distinct("bands")))
     banded = stored(banded, "banded")
@@ -179,9 +170,30 @@ def near_copies(documents: DataFrame, least: float = 0.5, key: str = "doc_id", t
     counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     groups = distinct.join(counts, "node", "left").join(components(found.where("b is not null").select("a", "b")), "node", "left")
     groups = groups.select("fingerprint", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("group"))
-    marked = stored(prints.join(groups, "fingerprint").select("id", "n_links", "group"), "marked")
-    least_keys = marked.groupBy("group").agg(F.min("id").alias("component_id"))
-    return marked.join(least_keys, "group").select(F.col("id").alias(key), "component_id", "n_links")
+    groups = stored(groups, "groups")
+    least_keys = prints.groupBy("fingerprint").agg(F.min(key).alias("least")).join(groups, "fingerprint").groupBy("group").agg(F.min("least").alias("component_id"))
+    classes = groups.join(least_keys, "group").select("fingerprint", "component_id", "n_links")
+    return prints.join(classes, "fingerprint").select(*prints.columns, "component_id", "n_links")
+
+
+def near_copies(documents: DataFrame, least: float = 0.5, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The class of every document, linking texts that share a band and whose fingerprints have a likeness of ``least``.
+
+    Columns: the key, ``component_id`` (smallest key of the class) and
+    ``n_links`` (other documents that this one is linked with directly).
+
+    Null and empty texts are alike, and like no others. Rows that repeat a key
+    are texts of their own. Other columns are ignored; an empty table gives no rows.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
+                yield pa.record_batch([part.column(0), pa.array(fingerprints([t or "" for t in part.column(1).to_pylist()]), pa.string())], names=["id", "fingerprint"])
+
+    id_type = documents.schema[key].dataType.simpleString()
+    prints = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(read, f"id {id_type}, fingerprint string")
+    return with_near_copies(stored(prints, "fingerprints"), least, "id").select(F.col("id").alias(key), "component_id", "n_links")
 
 
 def half_replaced(text: str, following: str) -> str:

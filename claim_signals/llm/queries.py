@@ -36,8 +36,9 @@ def _one_in(n: int) -> F.Column:
 
 
 def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of each document and of a copy half replaced by the next document."""
-    return fingerprints.edited_fingerprints(read_table(spark, folder, "documents"))
+    """Fingerprints of each document and of a copy half replaced by the next document, with the document's near copies."""
+    prints = fingerprints.edited_fingerprints(read_table(spark, folder, "documents"))
+    return fingerprints.with_near_copies(stored(prints, "fingerprints"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
