@@ -25,7 +25,7 @@ from claim_signals.sources.tables import stored
 BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SLICE_BYTES = 8 << 20
 HELD_COUNTS = 500_000
-SHARD_CELLS = 2_000_000
+SHARD_CELLS = 1 << 17
 #: The share of a term in billionths, counting ``smoothing`` more uses of every kept term.
 SHARE = "1 + (1000000000BD * (cast({n} as decimal(20, 0)) + {smoothing})) div (cast({total} as decimal(20, 0)) + {smoothing} * cast(n_terms as decimal(20, 0)))"
 GROUP = ["lang", "source"]
