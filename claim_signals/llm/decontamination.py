@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claim_signals.llm.memory import tidy
 from claim_signals.llm.words import blocks, mix, word_hashes
 from claim_signals.sources.tables import stored
 
@@ -178,7 +179,7 @@ def _matchers(documents: DataFrame, text: str, benchmark: DataFrame, least: floa
             seen = np.flatnonzero(uses)
             yield pa.record_batch([pa.array(seen), pa.array(uses[seen])], names=["pair", "uses"])
 
-        counted = documents.select(text).mapInArrow(count, "pair long, uses long").groupBy("pair").agg(F.sum("uses").alias("uses"))
+        counted = documents.select(text).mapInArrow(tidy(count), "pair long, uses long").groupBy("pair").agg(F.sum("uses").alias("uses"))
         uses = {int(lookup.hashes[r["pair"]]): r["uses"] for r in counted.collect()}  # at most one row for each word of the block
         yield Matcher(items, least, uses)
 
@@ -222,7 +223,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0
                     yield pa.record_batch([batch.column(0).take(pa.array(row)), pa.array(name), pa.array(share), pa.array(start), pa.array(end)],
                                           names=[key, "item_id", "share", "start_char", "end_char"])
 
-        out = out.unionByName(documents.select(key, text).mapInArrow(find, schema))
+        out = out.unionByName(documents.select(key, text).mapInArrow(tidy(find), schema))
     return out
 
 
@@ -239,5 +240,5 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.5
                 clean[[i for i, _ in matcher.matches(batch.column(text))]] = False
                 yield batch.filter(pa.array(clean))
 
-        kept = kept.mapInArrow(clean, documents.schema)
+        kept = kept.mapInArrow(tidy(clean), documents.schema)
     return kept

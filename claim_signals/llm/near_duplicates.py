@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from claim_signals.functions.batches import stretches
 from claim_signals.functions.graph import components
+from claim_signals.llm.memory import tidy
 from claim_signals.llm.words import mix, shingle_sets
 from claim_signals.sources.tables import stored
 
@@ -59,7 +60,7 @@ def _sketches(documents: DataFrame, width: int) -> DataFrame:
                                   names=["id", "n_shingles", "signature", "sketch"])
 
     id_type = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(sketch, f"id {id_type}, n_shingles long, signature binary, sketch binary")
+    return documents.mapInArrow(tidy(sketch), f"id {id_type}, n_shingles long, signature binary, sketch binary")
 
 
 def _lists(classes: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def _lists(classes: DataFrame) -> DataFrame:
                                   names=["list", "following", "id", "n_shingles"])
 
     id_type = classes.schema["id"].dataType.simpleString()
-    return classes.select("id", "n_shingles", "sketch").mapInArrow(listed, f"list long, following long, id {id_type}, n_shingles long")
+    return classes.select("id", "n_shingles", "sketch").mapInArrow(tidy(listed), f"list long, following long, id {id_type}, n_shingles long")
 
 
 def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -169,7 +170,7 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     sketches = classes.select("id", "sketch")
     id_type = classes.schema["id"].dataType.simpleString()
     joined = pairs.join(sketches.toDF("a", "one"), "a").join(sketches.toDF("b", "other"), "b")
-    return joined.mapInArrow(estimate, f"a {id_type}, b {id_type}")
+    return joined.mapInArrow(tidy(estimate), f"a {id_type}, b {id_type}")
 
 
 def _full_sets(named: DataFrame, documents: DataFrame, width: int) -> DataFrame:
@@ -188,8 +189,8 @@ def _full_sets(named: DataFrame, documents: DataFrame, width: int) -> DataFrame:
                 yield pa.record_batch([part.column(0), pa.array([_binary(v) for v in shingle_sets(texts, width)], pa.binary())], names=["id", "values"])
 
     id_type = documents.schema["id"].dataType.simpleString()
-    packed = documents.mapInArrow(squeeze, f"id {id_type}, text binary")  # texts are shuffled whatever the number of pairs
-    return stored(packed.join(named.hint("merge"), "id", "left_semi").mapInArrow(sets, f"id {id_type}, values binary").dropDuplicates(["id"]), "sets")
+    packed = documents.mapInArrow(tidy(squeeze), f"id {id_type}, text binary")  # texts are shuffled whatever the number of pairs
+    return stored(packed.join(named.hint("merge"), "id", "left_semi").mapInArrow(tidy(sets), f"id {id_type}, values binary").dropDuplicates(["id"]), "sets")
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -206,7 +207,7 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int)
     id_type = documents.schema["id"].dataType.simpleString()
     full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), documents, width)
     joined = pairs.join(full.toDF("a", "one"), "a").join(full.toDF("b", "other"), "b")
-    return joined.mapInArrow(confirm, f"a {id_type}, b {id_type}")
+    return joined.mapInArrow(tidy(confirm), f"a {id_type}, b {id_type}")
 
 
 def _spanning(groups: np.ndarray, sizes: np.ndarray, sets: list[bytes], percent: int) -> list[tuple[int, int]]:
@@ -258,7 +259,7 @@ def _links_between(members: DataFrame, sets: DataFrame, most: int | None, percen
     others = F.expr("CASE WHEN blocks = 1 THEN array(0) ELSE array_remove(sequence(0, blocks - 1), block) END")
     met = dealt.join(sets, "id").withColumn("with", F.explode(others)).select(
         "list", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "group", "n_shingles", "values")
-    return met.repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, f"a {id_type}, b {id_type}")
+    return met.repartition(*place).sortWithinPartitions(*place).mapInArrow(tidy(compare), f"a {id_type}, b {id_type}")
 
 
 def _joined(groups: DataFrame, swept: DataFrame, classes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:

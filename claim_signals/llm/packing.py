@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from claim_signals.llm.memory import tidy
 from claim_signals.llm.tokens import encode
 
 BINS = 32
@@ -201,4 +202,4 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = 4096, end
             yield from flush()
 
     return documents.select(key, text).mapInArrow(
-        pack, f"`{key}` {id_type}, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary")
+        tidy(pack), f"`{key}` {id_type}, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claim_signals.llm.files import locate, new_file
+from claim_signals.llm.memory import tidy
 from claim_signals.llm.tokens import encode
 
 BLOCK_IDS = 1 << 16
@@ -118,7 +119,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, vocabular
         yield pa.record_batch({"part": pa.array([part], pa.int64()), "file": [name], "ids": pa.array([total], pa.int64())})
 
     ordered = documents.select(key, text).repartitionByRange(F.col(key)).sortWithinPartitions(key, text)
-    ordered.mapInArrow(write, "part long, file string, ids long").write.parquet(f"{path}/index")
+    ordered.mapInArrow(tidy(write), "part long, file string, ids long").write.parquet(f"{path}/index")
 
 
 def read_token_files(spark: SparkSession, path: str, key_type: str = "long") -> DataFrame:
@@ -149,4 +150,4 @@ def read_token_files(spark: SparkSession, path: str, key_type: str = "long") ->
     index = spark.read.schema("part long, file string, ids long").parquet(f"{path}/index")
     before = F.sum("ids").over(Window.orderBy("part")) - F.col("ids")  # one row per file
     files = index.select("file", before.alias("before"))
-    return files.repartition(max(1, index.count())).mapInArrow(read, f"key {key_type}, start long, n_tokens long, ids binary")
+    return files.repartition(max(1, index.count())).mapInArrow(tidy(read), f"key {key_type}, start long, n_tokens long, ids binary")

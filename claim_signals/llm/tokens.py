@@ -10,8 +10,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-#: Parts of texts that are remembered, and the longest that is: together well under 100 MB.
-MEMORY = 300_000
+#: Parts of texts that are remembered, and the longest that is: together well under 50 MB.
+MEMORY = 150_000
 LONGEST = 48
 #: Stands between words that are encoded in one go.
 MARK = "~"

@@ -22,6 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claim_signals.llm.memory import tidy
 from claim_signals.sources.tables import stored
 
 #: Words that address the reader, in English, German, French and Spanish.
@@ -95,24 +96,25 @@ def _lexicon(labelled: DataFrame, least: int, size: int) -> dict[str, float]:
                                   names=["stem", "toxic", "clean"])
 
     toxic, clean = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
-    used = labelled.select("text", "toxic").mapInArrow(stems, "stem string, toxic long, clean long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    used = labelled.select("text", "toxic").mapInArrow(tidy(stems), "stem string, toxic long, clean long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     best = used.where(F.col("toxic") >= least).select("stem", weight.alias("weight")).where(F.col("weight") >= LEVELS[0]).orderBy(F.desc("weight"), "stem").limit(size)
     return {r["stem"]: r["weight"] for r in best.collect()}
 
 
-def _with_features(rows: DataFrame, lexicon: dict[str, float]) -> DataFrame:
-    """``rows`` without ``text``, with the features of it as a vector."""
+def _with_features(rows: DataFrame, lexicon: dict[str, float], inside: str | None = None) -> DataFrame:
+    """``rows`` without ``text``, with the features of it as a vector. The text may stand ``inside`` the column ``document``."""
     rest = [c for c in rows.columns if c != "text"]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = Features(lexicon)
         for batch in batches:
-            found = pa.array([features(t.as_py() or "") for t in batch.column("text")], pa.list_(pa.float64()))
+            texts = batch.column("document").field(inside) if inside else batch.column("text")
+            found = pa.array([features(t.as_py() or "") for t in texts], pa.list_(pa.float64()))
             yield pa.record_batch([*(batch.column(c) for c in rest), found], names=[*rest, "features"])
 
     schema = ", ".join([*(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in rest), "features array<double>"])
-    return rows.mapInArrow(extract, schema).withColumn("features", array_to_vector("features"))
+    return rows.mapInArrow(tidy(extract), schema).withColumn("features", array_to_vector("features"))
 
 
 class ToxicityModel:
@@ -138,12 +140,12 @@ class ToxicityModel:
     def _raw(self, featured: DataFrame) -> DataFrame:
         return self.trees.transform(featured).withColumn("raw", vector_to_array("probability")[1])
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with a ``score`` in place of ``text``."""
+    def score(self, rows: DataFrame, inside: str | None = None) -> DataFrame:
+        """``rows`` with a ``score``, and without ``text`` unless that stands ``inside`` the column ``document``."""
         rest = [c for c in rows.columns if c != "text"]
         if self.trees is None:
             return rows.select(*rest, F.lit(0.0).alias("score"))
-        scored = self.calibration.transform(self._raw(_with_features(rows, self.lexicon)).select(*rest, "raw"))
+        scored = self.calibration.transform(self._raw(_with_features(rows, self.lexicon, inside)).select(*rest, "raw"))
         score = 0.999 * F.col("calibrated") + 0.001 * F.col("raw")  # keeps the order where the calibration is level
         return scored.select(*rest, F.least(F.greatest(F.lit(0.0), score), F.lit(1.0)).alias("score"))
 
@@ -170,5 +172,5 @@ def without_toxic(documents: DataFrame, labels: DataFrame, most_labelled: int =
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents, with all their columns, whose score stays below 0.5; see :func:`toxicity_scores`."""
     model = ToxicityModel(documents, labels, most_labelled, lexicon_size, key, text)
-    scored = model.score(documents.select(F.struct("*").alias("document"), F.col(text).alias("text")))
+    scored = model.score(documents.select(F.struct("*").alias("document")), text)
     return scored.where("score < 0.5").select("document.*")

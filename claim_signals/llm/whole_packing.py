@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claim_signals.llm.memory import tidy
 from claim_signals.llm.tokens import encode
 from claim_signals.sources.tables import stored
 
@@ -161,7 +162,7 @@ def pack_whole_documents(documents: DataFrame, tokenizer: str, window: int = 409
         return pack
 
     tight = F.col("filled") >= window * (1 - LOOSE)
-    placed = stored(documents.select(key, text).mapInArrow(pack, schema), "packed")
+    placed = stored(documents.select(key, text).mapInArrow(tidy(pack), schema), "packed")
     done, tasks = [placed.where(tight)], None
     for number in range(1, 100):
         loose = placed.where(~tight)
@@ -171,7 +172,7 @@ def pack_whole_documents(documents: DataFrame, tokenizer: str, window: int = 409
             break
         tasks = fewer
         dealt = loose.select("key", "doc_tokens", "piece", "start", "ids").repartition(tasks)
-        placed = stored(dealt.mapInArrow(again(number), schema), "packed")
+        placed = stored(dealt.mapInArrow(tidy(again(number)), schema), "packed")
         done.append(placed.where(tight))
     done.append(placed.where(~tight))
     whole = done[0]
