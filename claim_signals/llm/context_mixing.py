@@ -1,15 +1,16 @@
 """Scoring texts with a language model of mixed bit predictors.
 
-A word is spelled bit by bit, ended by a space. For each bit several predictors
-look up how often it was 1 after the same last letters (hashed contexts of
-growing length). Their odds are combined by weights, which are learned online by
-logistic regression and gated by the longest context seen before; a table of
-observed rates then refines the mixed probability. A word that the training
-texts hold also has a probability by its count: the share of tokens seen only
-once (Good and Turing's estimate of what is still unseen) goes to spelling.
-Words are counted for each of the commonest languages of the training texts. A
-text's probability is the sum over these, weighted by how common each is, so
-its words decide which language counts, not its label.
+For each bit several predictors look up how often it was 1 after the same
+context (hashed). Their odds are combined by weights, which are learned online by
+logistic regression and gated by how many predictors know the context; a table
+of observed rates then refines the mixed probability.
+
+Running text is predicted word by word (see ``running_text``). A rarer word costs
+its share among all rarer words: by its count, or, where the training texts don't
+hold it, by its spelling, predicted letter by letter. The share of tokens seen
+only once (Good and Turing's estimate of what is still unseen) goes to spelling.
+Words are counted for each of the commonest languages of the training texts. The
+words of a text decide which language counts, not its label.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claim_signals.sources.tables import stored
+from claim_signals.llm.mixer import Mixer
+from claim_signals.llm.running_text import WordCodes, learned
 from claim_signals.llm.words import blocks, mix, word_hashes
 
 ORDERS = (1, 2, 3, 4, 6)
 SLOTS = 1 << 19
-CELLS = 24
 BATCH, LEARNED_AT_ONCE = 4000, 500  # words
 #: Words of at least this share of all tokens are looked up in each task; there are at most 500,000.
 FREQUENT = 2e-6
@@ -55,49 +57,10 @@ def _bits(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return slots, values.ravel().astype(np.int64), np.repeat(np.arange(len(words)), 8 * lengths)
 
 
-class Mixer:
-    """Weights by gate, and the rates observed by gate and mixed probability."""
-
-    def __init__(self, counts: np.ndarray, weights: np.ndarray | None = None, rates: np.ndarray | None = None):
-        gates = len(ORDERS) + 1
-        self.counts = counts  # by predictor, slot and value of the bit
-        self.odds: np.ndarray | None = None
-        self.weights = np.full((gates, len(ORDERS)), 1 / len(ORDERS), np.float32) if weights is None else weights.astype(np.float32)
-        self.rates = np.zeros((gates * CELLS, 2)) if rates is None else rates
-
-    @staticmethod
-    def _log_odds(counts: np.ndarray) -> np.ndarray:
-        """The log odds of a 1 after the given counts; 0 only where nothing was seen."""
-        odds = np.log((counts[..., 1] + np.float32(0.05)) / (counts[..., 0] + np.float32(0.05)))
-        return np.where((odds == 0) & (counts[..., 0] > 0), np.float32(1e-6), odds)
-
-    def mixed(self, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The mixed probability of a 1, its gate, and its cell in the table of rates."""
-        gate = np.count_nonzero(odds, axis=0)
-        total = sum(w[gate] * line for w, line in zip(self.weights.T, odds)).clip(-11.9, 11.9)
-        return 1 / (1 + np.exp(-total)), gate, gate * CELLS + ((total + 12) * (CELLS / 24)).astype(np.int64)
-
-    def learn(self, words: list[bytes], rate: float = 0.5) -> None:
-        """Predict the words' bits without their own counts, then correct the weights by the errors."""
-        slots, values, _ = _bits(words)
-        own = np.stack([values == 0, values == 1], axis=1)
-        odds = np.stack([self._log_odds(np.maximum(c[s] - own, 0).astype(np.float32)) for c, s in zip(self.counts, slots)])
-        p, gate, cell = self.mixed(odds)
-        self.rates[:, 0] += np.bincount(cell, values, len(self.rates))
-        self.rates[:, 1] += np.bincount(cell, minlength=len(self.rates))
-        many = np.maximum(1, np.bincount(gate, minlength=len(self.weights)))
-        for i, line in enumerate(odds):
-            self.weights[:, i] += rate * np.bincount(gate, (values - p) * line, len(self.weights)) / many
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word's spelling."""
-        if self.odds is None:
-            self.odds = self._log_odds(self.counts.astype(np.float32))
-        slots, values, word = _bits(words)
-        p, _, cell = self.mixed(np.stack([o[s] for o, s in zip(self.odds, slots)]))
-        ones, seen = self.rates[:, 0][cell], self.rates[:, 1][cell]
-        p = (p + (ones + 2 * p) / (seen + 2)) / 2
-        return np.bincount(word, np.log10(np.where(values == 1, p, 1 - p)), len(words))
+def _spelled(mixer: Mixer, words: list[bytes]) -> np.ndarray:
+    """The log10 probability of each word's spelling."""
+    slots, values, word = _bits(words)
+    return np.bincount(word, mixer.log10(slots, values), len(words))
 
 
 def _word_counts(rows: DataFrame, languages: list[str]) -> DataFrame:
@@ -165,7 +128,8 @@ def _trained(words: DataFrame, counts: np.ndarray) -> Mixer:
         for batch in batches:
             for i in range(0, batch.num_rows, LEARNED_AT_ONCE):
                 part = batch.column(0).slice(i, LEARNED_AT_ONCE).to_pylist()
-                mixer.learn(part)
+                slots, values, _ = _bits(part)
+                mixer.learn(slots, values, counted=True)
                 seen += len(part)
         if seen:
             yield pa.record_batch([pa.array([seen], pa.int64()), pa.array([mixer.weights.ravel().tolist()]), pa.array([mixer.rates.ravel().tolist()])],
@@ -189,7 +153,7 @@ def _scored(words: DataFrame, mixer: Mixer, tokens: int, by_language: list[int],
                 found = np.zeros(len(held), np.uint64)
                 found[[w != b"" for w in held]] = word_hashes(*_spaced(held))[0]
                 known = part.column(1).to_numpy() / max(1, tokens)
-                spelled = unseen * 10.0 ** np.maximum(mixer.log10(held), -290)
+                spelled = unseen * 10.0 ** np.maximum(_spelled(mixer, held), -290)
                 shares = [OWN * part.column(2 + g).to_numpy() / max(1, n) + (1 - OWN) * known for g, n in enumerate(by_language)]
                 yield pa.record_batch([pa.array(found.view(np.int64)), part.column(1), *(pa.array(np.log10((1 - unseen) * p + spelled)) for p in (*shares, known))],
                                       names=["hash", "count", *(f"log10_{g}" for g in range(len(shares) + 1))])
@@ -226,12 +190,17 @@ def language_model_scores(documents: DataFrame, held_out: Column, key: str = "do
     priors = np.array([*(c["count"] for c in common), 1], float)
     priors = np.log10(priors / priors.sum())
     scored = stored(_scored(words, _trained(words, _predictor_counts(words)), tokens, by_language, unseen), "word-scores")
-    frequent = scored.where((F.col("count") >= FREQUENT * tokens) & (F.col("count") > 0) | (F.col("hash") == 0)).toArrow().sort_by("hash")
+    frequent = scored.where((F.col("count") >= FREQUENT * tokens) & (F.col("count") > 1) | (F.col("hash") == 0)).toArrow().sort_by("hash")
     hashes, counts = frequent.column("hash").to_numpy(), frequent.column("count").to_numpy()
     base = lambda c: np.log10((c + 0.1) / (tokens + 0.1 * (known + 1)))
     scores = [f"log10_{g}" for g in range(len(priors))]
-    values = [(counts > 0).astype(float), base(counts), *(frequent.column(c).to_numpy() for c in scores)]
-    sums = ["n_known", "base_score", *scores]
+    by_word = np.stack([frequent.column(c).to_numpy() for c in scores], axis=1)
+    codes = WordCodes(hashes, counts, tokens, by_word, priors)
+    mixer = learned(rows.where("not held_out"), codes)
+    mixer.prepare()
+    others = np.log10(np.maximum(1 - (10.0**by_word).sum(axis=0), 1e-9))  # what each language leaves to all other words
+    values = [(counts > 0).astype(float), base(counts)]
+    sums = ["n_known", "base_score", "running", *scores]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each rarer word of a text; one of them, or one of no word, has the text's key and the sums over its frequent words."""
@@ -241,9 +210,10 @@ def language_model_scores(documents: DataFrame, held_out: Column, key: str = "do
                 found, at = word_hashes(data, ends)
                 found, n = found.view(np.int64), len(at) - 1
                 text_of = np.repeat(np.arange(n), np.diff(at))
-                place = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-                hit = hashes[place] == found
+                place = codes.places(found)
+                hit = place < len(hashes)
                 total = [np.bincount(text_of[hit], v[place[hit]], n) + v[end] for v in values]
+                total += [codes.log10(mixer, found, at), *(-np.bincount(text_of[~hit], minlength=n) * other for other in others)]
                 other, where = found[~hit], text_of[~hit]
                 _, one, times = np.unique(mix(where.astype(np.uint64)) ^ other.view(np.uint64), return_index=True, return_counts=True)
                 bare = np.setdiff1d(np.arange(n), where)
@@ -263,12 +233,12 @@ def language_model_scores(documents: DataFrame, held_out: Column, key: str = "do
     id_type = documents.schema[key].dataType.simpleString()
     parts = rows.drop("language").mapInArrow(look_up, f"row long, hash long, times long, id {id_type}, held_out boolean, n_tokens long, bytes long, " + ", ".join(f"{c} double" for c in sums))
     joined = parts.join(scored.select("hash", F.col("count").alias("seen"), *[F.col(c).alias(f"rare_{c}") for c in scores]), "hash", "left")
-    rare = {"n_known": (F.col("seen") > 0).cast("int"), "base_score": F.log10((F.col("seen") + 0.1) / (tokens + 0.1 * (known + 1))), **{c: F.col(f"rare_{c}") for c in scores}}
+    rare = {"n_known": (F.col("seen") > 0).cast("int"), "base_score": F.log10((F.col("seen") + 0.1) / (tokens + 0.1 * (known + 1))), "running": F.lit(None), **{c: F.col(f"rare_{c}") for c in scores}}
     summed = joined.groupBy("row").agg(
         F.max("id").alias("id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"), F.sum("bytes").alias("bytes"),
         *[F.sum(F.col(c) + F.coalesce(F.col("times") * rare[c], F.lit(0.0))).alias(c) for c in sums])
     each = [F.col(c) + float(p) for c, p in zip(scores, priors)]
     most = F.greatest(*each) if len(each) > 1 else each[0]
-    score = most + F.log10(sum((F.pow(F.lit(10.0), e - most) for e in each), F.lit(0.0)))
+    score = most + F.log10(sum((F.pow(F.lit(10.0), e - most) for e in each), F.lit(0.0))) + F.col("running")
     return summed.select(F.col("id").alias(key), "held_out", "n_tokens", F.round("n_known").cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
                          "base_score", score.alias("score"), (-score * math.log2(10) / F.greatest("bytes", F.lit(1))).alias("bits_per_byte"))
