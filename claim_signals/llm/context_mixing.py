@@ -196,7 +196,7 @@ def language_model_scores(documents: DataFrame, held_out: Column, key: str = "do
     scores = [f"log10_{g}" for g in range(len(priors))]
     by_word = np.stack([frequent.column(c).to_numpy() for c in scores], axis=1)
     codes = WordCodes(hashes, counts, tokens, by_word, priors)
-    mixer = learned(rows.where("not held_out"), codes)
+    mixer = learned(rows.where("not held_out"), codes, tokens)
     mixer.prepare()
     others = np.log10(np.maximum(1 - (10.0**by_word).sum(axis=0), 1e-9))  # what each language leaves to all other words
     values = [(counts > 0).astype(float), base(counts)]

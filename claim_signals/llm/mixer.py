@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 CELLS = 24
@@ -26,29 +28,32 @@ class Mixer:
         odds = np.log((counts[..., 1] + np.float32(0.05)) / (counts[..., 0] + np.float32(0.05)))
         return np.where((odds == 0) & (counts[..., 0] > 0), np.float32(1e-6), odds)
 
-    def mixed(self, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The mixed probability of a 1, its gate, and its cell in the table of rates."""
-        gate = np.count_nonzero(odds, axis=0)
-        total = sum(w[gate] * line for w, line in zip(self.weights.T, odds)).clip(-11.9, 11.9)
-        return 1 / (1 + np.exp(-total)), gate, gate * CELLS + ((total + 12) * (CELLS / 24)).astype(np.int64)
+    def mixed(self, odds: list[np.ndarray], gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mixed log odds of a 1, and its cell in the table of rates."""
+        total = sum(w.take(gate) * line for w, line in zip(self.weights.T.copy(), odds)).clip(-11.9, 11.9)
+        return total, gate * CELLS + ((total + np.float32(12)) * np.float32(CELLS / 24)).astype(np.int64)
 
-    def learn(self, slots: np.ndarray, values: np.ndarray, counted: bool, rate: float = 0.5) -> None:
+    def learn(self, slots: Sequence[np.ndarray], values: np.ndarray, counted: bool, rate: float = 0.5) -> None:
         """Predict bits, then correct the weights by the errors.
 
         Where the counts hold these bits already (``counted``), each is
         predicted without itself; else the bits are counted afterwards.
         """
-        seen = [c.view(np.int64)[:, 0][s].view(np.int32).reshape(-1, 2) for c, s in zip(self.counts, slots)]
-        if counted:
-            own = np.stack([values == 0, values == 1], axis=1)
-            seen = [np.maximum(c - own, 0) for c in seen]
-        odds = np.stack([self._log_odds(c.astype(np.float32)) for c in seen])
-        p, gate, cell = self.mixed(odds)
-        self.rates[:, 0] += np.bincount(cell, values, len(self.rates))
-        self.rates[:, 1] += np.bincount(cell, minlength=len(self.rates))
+        odds, gate = [], np.zeros(len(values), np.int64)
+        for c, s in zip(self.counts, slots):
+            seen = c.view(np.int64)[:, 0].take(s).view(np.int32).reshape(-1, 2)
+            zeros, ones = seen[:, 0], seen[:, 1]
+            if counted:
+                zeros, ones = np.maximum(zeros - (values == 0), 0), np.maximum(ones - values, 0).astype(np.int32)
+            gate += (zeros | ones) != 0
+            odds.append(np.log((ones.astype(np.float32) + np.float32(0.05)) / (zeros.astype(np.float32) + np.float32(0.05))))
+        total, cell = self.mixed(odds, gate)
+        by_value = np.bincount(cell * 2 + values, minlength=2 * len(self.rates)).reshape(-1, 2)
+        self.rates += np.stack([by_value[:, 1], by_value.sum(axis=1)], axis=1)
+        error = values.astype(np.float32) - 1 / (1 + np.exp(-total))
         many = np.maximum(1, np.bincount(gate, minlength=len(self.weights)))
         for i, line in enumerate(odds):
-            self.weights[:, i] += rate * np.bincount(gate, (values - p) * line, len(self.weights)) / many
+            self.weights[:, i] += rate * np.bincount(gate, error * line, len(self.weights)) / many
         if not counted:
             for c, s in zip(self.counts, slots):
                 np.add.at(c.reshape(-1), s * 2 + values, np.int32(1))
@@ -58,13 +63,16 @@ class Mixer:
         if self.odds is None:
             self.odds = np.stack([self._log_odds(c.astype(np.float32)) for c in self.counts])
 
-    def log10(self, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+    def log10(self, slots: Sequence[np.ndarray], values: np.ndarray) -> np.ndarray:
         """The log10 probability of each bit."""
         self.prepare()
-        p, _, cell = self.mixed(np.stack([o[s] for o, s in zip(self.odds, slots)]))
-        ones, seen = self.rates[:, 0][cell], self.rates[:, 1][cell]
-        p = (p + (ones + 2 * p) / (seen + 2)) / 2
-        return np.log10(np.where(values == 1, p, 1 - p))
+        odds = [o.take(s) for o, s in zip(self.odds, slots)]
+        total, cell = self.mixed(odds, sum((o != 0).astype(np.int64) for o in odds))
+        p = 1 / (1 + np.exp(np.where(values == 1, -total, total)))  # of the value that came
+        ones, seen = self.rates.T
+        kept = (0.5 + 1 / (seen + 2)).astype(np.float32)
+        observed = (np.stack([seen - ones, ones], axis=1) / (2 * seen + 4)[:, None]).astype(np.float32).ravel()
+        return np.log10(p * kept.take(cell) + observed.take(cell * 2 + values))
 
     def __getstate__(self) -> dict:
         """What tasks need: counts only where they are not yet turned into odds."""

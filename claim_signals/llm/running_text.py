@@ -9,6 +9,7 @@ the order of its words.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,8 @@ from claim_signals.llm.mixer import Mixer
 from claim_signals.llm.words import blocks, mix, word_hashes
 
 CONTEXTS, SLOTS = 4, 1 << 20
-AT_ONCE = 1 << 13  # words
+AT_ONCE = 1 << 12  # words
+TASK_WORDS = 1 << 22
 PART = 1 << 10  # counts in a row on their way to the sum
 
 
@@ -48,7 +50,7 @@ class WordCodes:
         known = self.hashes[np.minimum(place, len(self.hashes) - 1)] == hashes if len(self.hashes) else False
         return np.where(known, place, len(self.hashes))
 
-    def bits(self, hashes: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def bits(self, hashes: np.ndarray, at: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
         """For every bit of texts with the given words: its slot by predictor, its value, and the number of its text.
 
         ``at`` says how many words precede each text, as ``word_hashes`` does.
@@ -76,11 +78,11 @@ class WordCodes:
             sizes = self.sizes[place[part]]
             word = np.repeat(np.arange(len(sizes)), sizes)
             depth = np.arange(len(word), dtype=np.int32) - np.repeat(np.cumsum(sizes) - sizes, sizes).astype(np.int32)
-            left = sizes[word] - depth
-            code = self.codes[place[part]][word]
+            left = sizes.take(word) - depth
+            code = self.codes[place[part]].take(word)
             nodes = ((1 << depth) | (code >> left)).astype(np.uint32) * np.uint32(0x9E3779B1)
-            slots = np.stack([((c[part][word] ^ nodes) * np.uint32(0x85EBCA6B) >> np.uint32(33 - SLOTS.bit_length())).astype(np.int64) for c in contexts])
-            yield slots, (code >> (left - 1) & 1).astype(np.int64), text_of[part][word]
+            slots = [((c[part].take(word) ^ nodes) * np.uint32(0x85EBCA6B) >> np.uint32(33 - SLOTS.bit_length())).astype(np.int64) for c in contexts]
+            yield slots, (code >> (left - 1) & 1).astype(np.int64), text_of[part].take(word)
 
     def log10(self, mixer: Mixer, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The log10 probability of each text's codes."""
@@ -90,11 +92,13 @@ class WordCodes:
         return total
 
 
-def learned(texts: DataFrame, codes: WordCodes) -> Mixer:
+def learned(texts: DataFrame, codes: WordCodes, tokens: int = 0) -> Mixer:
     """A mixer that has read the column ``text`` of all rows.
 
     Each task learns online over its texts. Counts are then added up, and
-    weights averaged by the number of bits they were learned from.
+    weights averaged by the number of bits they were learned from. As each task
+    hands on a whole table of counts, small partitions are read together, up to
+    ``TASK_WORDS`` of all ``tokens`` in a task, as long as every core has one.
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, seen = Mixer(np.zeros((CONTEXTS, SLOTS, 2), np.int32)), 0
@@ -122,7 +126,8 @@ def learned(texts: DataFrame, codes: WordCodes) -> Mixer:
             yield pa.record_batch([pa.array([part], pa.int32()), pa.array([line.tobytes()])], names=["part", "numbers"])
 
     columns = "part int, numbers binary"
-    summed = texts.select("text").mapInArrow(tidy(learn), columns).repartition("part").mapInArrow(tidy(add), columns).toArrow()  # the size of one mixer
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(tokens / TASK_WORDS))
+    summed = texts.select("text").coalesce(tasks).mapInArrow(tidy(learn), columns).repartition("part").mapInArrow(tidy(add), columns).toArrow()  # the size of one mixer
     mixer = Mixer(np.zeros((CONTEXTS, SLOTS, 2), np.int32))
     lines = mixer.counts.reshape(-1, PART)
     for part, numbers in zip(summed.column(0).to_pylist(), summed.column(1)):
