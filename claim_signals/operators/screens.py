@@ -123,8 +123,12 @@ def _concentration(rows: DataFrame, p: ScreeningParams, rollup: DataFrame | None
 
 
 def concentration_flags(spend: DataFrame, providers: DataFrame, params: ScreeningParams = DEFAULT_PARAMS) -> DataFrame:
-    """Single rows that make up most of a large provider's lifetime paid."""
-    return _concentration(with_provider(spend, providers, ["taxonomy_desc", "name"]), params)
+    """Single rows that make up most of a large provider's lifetime paid.
+
+    Lifetime paid is summed before any join; only the few rows large enough to
+    qualify meet the provider table.
+    """
+    return _concentration(with_provider(spend, providers, ["taxonomy_desc", "name"]), params, _provider_rollup(spend))
 
 
 # ---------------------------------------------------------- new entrants

@@ -51,3 +51,10 @@ def test_stored_results_come_from_plans_without_python(spark, data_root):
     t = jobs.Inputs(spark, os.path.join(data_root, "sf0.001"))
     for df in (benchmarks.peer_benchmarks(t.all_spend, t.providers), screens.screen_all(t.all_spend, t.providers, jobs.RUN_AS_OF)):
         assert not [node for node in FORBIDDEN if node in executed_plan(df)]
+
+
+def test_providers_are_not_broadcast_once_for_each_part(spark, data_root):
+    t = jobs.Inputs(spark, os.path.join(data_root, "sf0.001"))
+    for df in (t.spend, benchmarks.with_provider(t.all_spend, t.providers)):
+        plan = executed_plan(df)
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
