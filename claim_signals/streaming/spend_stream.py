@@ -11,11 +11,15 @@ and started again with the same checkpoint neither skips nor repeats a row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claim_signals import schemas
 from claim_signals.sources.spend import checked_months, scope_labels, scoped_spend
 
+# Each batch adds at most so many files to a month's folder.
+FILES_PER_MONTH = 4
+
 
 def spend_stream(spark: SparkSession, landing_dir: str, providers: DataFrame, scope_zips: DataFrame,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,8 +41,9 @@ def start_spend_ingest(spark: SparkSession, landing_dir: str, providers: DataFra
     otherwise it polls on ``processing_time``.
     """
     stream = spend_stream(spark, landing_dir, providers, scope_zips, max_files_per_trigger)
+    part = F.pmod(F.xxhash64("billing_npi", "hcpcs_code"), F.lit(FILES_PER_MONTH))
     writer = (
-        stream.writeStream.format("parquet")
+        stream.repartition("period", part).writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
         .partitionBy("period")
