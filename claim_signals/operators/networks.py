@@ -16,19 +16,29 @@ def core_levels(links: DataFrame) -> DataFrame:
     largest k for which a node belongs to some set of nodes that all have k
     partners within the set. Every node starts at its number of partners. In each
     pass it sinks to the largest k for which k of its partners stand at k or
-    above, until none sinks any further. Partners are counted by their level
-    before they are shuffled, so a node with many is never gathered.
+    above, until none sinks any further. After the first pass only nodes that a
+    partner has sunk past are looked at again; the others keep their support.
+    Partners are counted by their level before they are shuffled, so a node with
+    many is never gathered. In the passes nodes are numbers, which are joined
+    faster than text.
     """
-    levels = stored(links.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("partners")).withColumn("core_level", F.col("partners")), "core_levels")
-    total = None
-    while (now := levels.agg(F.sum("core_level")).first()[0]) != total:  # levels only sink
-        total = now
-        own = levels.select(F.col("node").alias("a"), "partners", F.col("core_level").alias("own"))
+    nodes = stored(links.groupBy("a").agg(F.count("*").alias("partners")).withColumn("number", F.monotonically_increasing_id()), "linked_nodes")
+    first, second = (nodes.select(F.col("a").alias(end), F.col("number").alias(f"{end}_number")) for end in ("a", "b"))
+    links = stored(links.join(first, "a").join(second, "b").select(F.col("a_number").alias("a"), F.col("b_number").alias("b")), "numbered_links")
+    levels = nodes.select(F.col("number").alias("node"), F.col("partners").alias("core_level"))
+    open_ = levels.select(F.col("node").alias("a"), F.col("core_level").alias("own"))
+    above = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("level")))
+    while True:
         theirs = levels.select(F.col("node").alias("b"), F.col("core_level").alias("theirs"))
-        at = links.join(theirs, "b").join(own, "a").groupBy("a", "partners", F.least("own", "theirs").alias("level")).agg(F.count("*").alias("n"))
-        above = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("level")))
-        levels = stored(at.withColumn("k", F.least("level", above)).groupBy(F.col("a").alias("node"), "partners").agg(F.max("k").alias("core_level")), "core_levels")
-    return levels
+        at = links.join(open_, "a").join(theirs, "b").groupBy("a", "own", F.least("own", "theirs").alias("level")).agg(F.count("*").alias("n"))
+        sunk = stored(at.withColumn("k", F.least("level", above)).groupBy("a", "own").agg(F.max("k").alias("now")).where("now < own"), "sunk_nodes")
+        if sunk.isEmpty():
+            return nodes.join(levels, nodes["number"] == levels["node"]).select(F.col("a").alias("node"), "partners", "core_level")
+        levels = stored(levels.join(sunk.select(F.col("a").alias("node"), "now"), "node", "left").select(
+            "node", F.coalesce("now", "core_level").alias("core_level")), "core_levels")
+        theirs = levels.select(F.col("node").alias("b"), F.col("core_level").alias("theirs"))
+        passed = links.join(sunk, "a").join(theirs, "b").where("now < theirs and theirs <= own")
+        open_ = stored(passed.select(F.col("b").alias("a"), F.col("theirs").alias("own")).distinct(), "open_nodes")
 
 
 def billing_rings(spend: DataFrame) -> DataFrame:

@@ -117,6 +117,23 @@ def test_core_levels_equal_peeling(spark, seed):
     assert {x.node: (x.partners, x.core_level) for x in networks.core_levels(links).collect()} == want
 
 
+def test_settled_nodes_are_not_looked_at_again(spark, monkeypatch):
+    chain = [(i, i + 1) for i in range(5, 14)]  # sinks node by node, from its loose end
+    edges = [(a, b) for a in range(1, 6) for b in range(a + 1, 6)] + chain
+    looked_at, write = [], networks.stored
+
+    def counted(df, name):
+        out = write(df, name)
+        if name == "open_nodes":
+            looked_at.append(out.count())
+        return out
+
+    monkeypatch.setattr(networks, "stored", counted)
+    links = spark.createDataFrame([*edges, *((b, a) for a, b in edges)], "a long, b long")
+    assert {x.node: x.core_level for x in networks.core_levels(links).collect()} == {i: 4 if i < 6 else 1 for i in range(1, 15)}
+    assert len(looked_at) > 5 and max(looked_at) == 1
+
+
 def test_money_that_stays_in_a_ring(spark):
     bills = [("A", "C"), ("A", "D"), ("B", "C"), ("B", "D"), ("A", "E"), ("C", "A"), ("A", "A"), ("A", " "), ("A", None)]
     rows = [(b, "X", "2021-01", None if s == "E" else 10, 1, 1, s) for b, s in bills]
