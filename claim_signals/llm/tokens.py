@@ -10,16 +10,17 @@ from collections.abc import Iterator
 
 import numpy as np
 
-#: Parts of texts that are remembered, and the longest that is: together well under 50 MB.
-MEMORY = 150_000
+#: Parts of texts that are remembered, older ones included, and the longest that is: together well under 100 MB.
+MEMORY = 300_000
 LONGEST = 48
 #: Stands between words that are encoded in one go.
 MARK = "~"
 TOGETHER = 500
 #: Words of several texts that are split before the new ones among them are encoded.
 AHEAD = 100_000
-#: A comma or full stop that ends a word.
-_STOP = re.compile(r"[.,](?<=[^\W\d_][.,])(?=\s)")
+#: Punctuation between the last letter of a word and white space.
+_STOP = re.compile(r"[!-/:-@[-^`{-~](?<=[^\W\d_].)[!-/:-@[-^`{-~]*(?=\s)")
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 @functools.lru_cache(maxsize=1)
@@ -29,15 +30,17 @@ def _encoder(path: str):
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return tokenizer, {"": b""}
+    read = lambda letter: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))[0][0]
+    letters = {code: read(chr(code)) for code in range(256) if _LATIN.fullmatch(chr(code))}
+    return tokenizer, letters, {"": b""}, {}
 
 
-def _word_ids(tokenizer, words: list[str]) -> Iterator[tuple[str, bytes]]:
-    """Each word with its ids. Words of plain letters go straight to the tokenizer's model, in lower case."""
+def _word_ids(tokenizer, letters: dict[int, str], words: list[str]) -> Iterator[tuple[str, bytes]]:
+    """Each word with its ids. Words of Latin letters go straight to the tokenizer's model, each letter as the model reads it."""
     model, other = tokenizer.model, []
     for word in words:
-        if word.isascii() and word.isalpha():
-            ids = [t.id for t in model.tokenize(word.lower())]
+        if _LATIN.fullmatch(word):
+            ids = [t.id for t in model.tokenize(word.translate(letters))]
             yield word, struct.pack(f"<{len(ids)}I", *ids)
         else:
             other.append(word)
@@ -61,21 +64,24 @@ def encode(texts: list[str | None], path: str, end_id: int | None = None) -> lis
     """The ids of each text as little-endian unsigned 32-bit integers, then ``end_id`` if given.
 
     ``path`` names a tokenizer that drops white space and never joins what
-    white space separates, nor words with commas and full stops, such as one
+    white space separates, nor words with the punctuation behind them, such as one
     with word ends: a text's ids are then those of its parts between these, so
     that a part seen before is looked up. Texts that
     write out a special token are encoded as ordinary text. Null counts as empty.
     """
-    tokenizer, known = _encoder(path)
+    tokenizer, letters, known, older = _encoder(path)
     end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
     found, split, ahead = [], [], 0
 
     def look_up() -> None:
         if new := list({x for parts in split for x in parts if x not in known}):
-            if len(known) + len(new) > MEMORY:
+            if len(known) + len(new) > MEMORY // 2:  # parts that are not met again until the next time are forgotten
+                older.clear()
+                older.update(known)
                 known.clear()
                 new = list({x for parts in split for x in parts})
-            known.update(_word_ids(tokenizer, new))
+            known.update((x, older[x]) for x in new if x in older)
+            known.update(_word_ids(tokenizer, letters, [x for x in new if x not in older]))
         found.extend(b"".join(map(known.__getitem__, parts)) + end for parts in split)
         for x in new:
             if len(x) > LONGEST:

@@ -21,6 +21,21 @@ def test_ids_equal_those_of_whole_texts(tokenizer):
     assert [np.frombuffer(x, "<u4").tolist() for x in tokens.encode(TEXTS, tokenizer, 2)] == whole(TEXTS, tokenizer)
 
 
+def test_latin_letters_and_punctuation_are_read_as_in_the_whole_text(tokenizer):
+    texts = ["ÀÉÎÕÜß Straße ÿ×÷ ÞÐþð", "well*** (so!?) it's. don't' o'.s a.b., x²! e\u0301! _a_. b_! <|endoftext|> end", "".join(map(chr, range(33, 400))) + "! ", "tab.\tnew.\n\u00a0nbsp.\u00a0x"]
+    assert [np.frombuffer(x, "<u4").tolist() for x in tokens.encode(texts, tokenizer, 2)] == whole(texts, tokenizer)
+
+
+def test_words_in_use_stay_known_when_the_memory_fills(tokenizer, monkeypatch):
+    encoded, word_ids = [], tokens._word_ids
+    monkeypatch.setattr(tokens, "MEMORY", 40)
+    monkeypatch.setattr(tokens, "_word_ids", lambda *args: encoded.extend(args[-1]) or word_ids(*args))
+    tokens._encoder.cache_clear()
+    texts = [f"common {chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200)]
+    assert [np.frombuffer(tokens.encode([t], tokenizer, 2)[0], "<u4").tolist() for t in texts] == whole(texts, tokenizer)
+    assert encoded.count("common") == 1
+
+
 @pytest.mark.parametrize("bits", [1, 5, 8, 15, 16, 17, 32])
 def test_packed_ids_come_back(bits):
     ids = np.random.default_rng(1).integers(0, 2**bits, 1001).astype("<u4")
